@@ -84,9 +84,9 @@ def uuid_hex(raw: Column) -> Column:
 
 def uuid_text(hex32: Column) -> Column:
     """Lower-case hyphenated 8-4-4-4-12 form of 32 hex digits."""
-    return F.concat_ws("-", F.substring(hex32, 1, 8), F.substring(hex32, 9, 4),
-                       F.substring(hex32, 13, 4), F.substring(hex32, 17, 4),
-                       F.substring(hex32, 21, 12))
+    return F.when(hex32.isNotNull(), F.concat_ws(
+        "-", F.substring(hex32, 1, 8), F.substring(hex32, 9, 4), F.substring(hex32, 13, 4),
+        F.substring(hex32, 17, 4), F.substring(hex32, 21, 12)))
 
 
 def canonical_uuid(raw: Column) -> Column:
