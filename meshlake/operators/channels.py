@@ -149,11 +149,8 @@ def channel_release(requests: DataFrame, slots: DataFrame) -> DataFrame:
                       F.when(deleted, F.col("_slot")).alias("slot"))
 
 
-def channel_changes_apply(requests: DataFrame, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply creates and deletes to the snapshot; returns (new snapshot, outcomes)."""
-    created = channel_allocate(requests, slots)
-    deleted = channel_release(requests, slots)
-    outcomes = created.select("seq", "gateway_id", "outcome", "slot").unionByName(deleted)
+def snapshot_after(slots: DataFrame, created: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The slot snapshot after created and deleted outcomes; other slots unchanged."""
     changes = (created.filter(F.col("outcome") == "created")
                       .select("gateway_id", "slot", F.col("name").alias("_new_name"),
                               F.col("secret_hex").alias("_new_secret"))
@@ -163,11 +160,18 @@ def channel_changes_apply(requests: DataFrame, slots: DataFrame) -> tuple[DataFr
     snap = slots.dropDuplicates(["gateway_id", "slot"])
     out = snap.join(changes, ["gateway_id", "slot"], "left")
     changed = F.col("_new_secret").isNotNull()
-    new_snapshot = out.select(
+    return out.select(
         "gateway_id", "slot", "failed",
         F.when(changed, F.col("_new_name")).otherwise(F.col("channel_name")).alias("name"),
         F.when(changed, F.col("_new_secret")).otherwise(bytes_hex(F.col("channel_secret"))).alias("secret_hex"))
-    return new_snapshot, outcomes
+
+
+def channel_changes_apply(requests: DataFrame, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply creates and deletes to the snapshot; returns (new snapshot, outcomes)."""
+    created = channel_allocate(requests, slots)
+    deleted = channel_release(requests, slots)
+    outcomes = created.select("seq", "gateway_id", "outcome", "slot").unionByName(deleted)
+    return snapshot_after(slots, created, deleted), outcomes
 
 
 def snapshot_as_slots(snapshot: DataFrame) -> DataFrame:

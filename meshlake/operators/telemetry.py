@@ -156,20 +156,27 @@ def _next_within(left: DataFrame, left_keys: list[str], left_time: str, right: D
     """For each left row, the first right row with ``left_time <= right_time <= left_time + window``.
 
     An as-of style join on ``keys`` made an equi-join by time buckets as wide
-    as the window.  ``left_keys`` identify a left row.  Returns the left rows
-    with a ``_next`` struct (``t``, ``id``) or null.
+    as the window: each left row looks in its own bucket and the next one.
+    The left row travels through the join as one struct and is restored by
+    the aggregation, so no second join is needed.  ``left_keys`` identify a
+    left row.  Returns the left rows with a ``_next`` struct (``t``, ``id``),
+    null when nothing falls in the window.
     """
-    lt, rt = F.col(left_time), F.col(right_time)
-    lb = left.select(*left_keys, *[k for k in keys if k not in left_keys], lt.alias("_lt")) \
-             .withColumn("_b", F.explode(F.array(_bucket(F.col("_lt"), window_seconds),
-                                                 _bucket(F.col("_lt"), window_seconds) + 1)))
-    rb = right.select(*keys, _bucket(rt, window_seconds).alias("_b"),
-                      F.struct(rt.alias("t"), F.col(pick).alias("id")).alias("_r"))
-    hits = (lb.join(rb, ["_b", *keys])
-              .filter((F.col("_r.t") >= F.col("_lt")) &
-                      (F.col("_r.t") <= F.col("_lt") + F.make_dt_interval(secs=F.lit(window_seconds))))
-              .groupBy(*left_keys).agg(F.min("_r").alias("_next")))
-    return left.join(hits, left_keys, "left")
+    lt = F.col(left_time)
+    lb = (left.withColumn("_left", F.struct(*left.columns))
+              .select("_left", *left_keys, *[k for k in keys if k not in left_keys], lt.alias("_lt"))
+              .withColumn("_b", F.explode(F.array(_bucket(F.col("_lt"), window_seconds),
+                                                  _bucket(F.col("_lt"), window_seconds) + 1))))
+    rb = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                      _bucket(F.col(right_time), window_seconds).alias("_rb"),
+                      F.struct(F.col(right_time).alias("t"), F.col(pick).alias("id")).alias("_r"))
+    cond = [lb["_b"] == rb["_rb"], *[lb[k] == rb[f"_r_{k}"] for k in keys],
+            rb["_r.t"] >= lb["_lt"],
+            rb["_r.t"] <= lb["_lt"] + F.make_dt_interval(secs=F.lit(window_seconds))]
+    joined = lb.join(rb, cond, "left")
+    found = joined.groupBy(*[F.col(k) for k in left_keys]).agg(
+        F.first("_left").alias("_left"), F.min("_r").alias("_next"))
+    return found.select("_left.*", "_next")
 
 
 def _targets(repeaters: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -183,22 +190,27 @@ def _targets(repeaters: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def collected_readings(repeaters: DataFrame, contacts: DataFrame, attempts: DataFrame,
                        responses: DataFrame) -> DataFrame:
-    """One row per reading: repeater, receive time, status fields and sensor values."""
+    """One row per reading: repeater, receive time, battery and sensor values.
+
+    The correlated requests of the targets feed both sides of the
+    next-sensor-request lookup, which carries the sensor request's response
+    with it, so the correlation is planned once.
+    """
     targets = _targets(repeaters, contacts)
     corr = response_correlate(attempts, responses).withColumn(
         "_lkey", F.lower(F.coalesce("public_key", F.lit(""))))
-    per_repeater = corr.join(targets, ["gateway_id", "_lkey"])
+    per_repeater = corr.join(targets, ["gateway_id", "_lkey"]).select(
+        "repeater_id", "repeater_name", "request_id", "kind", "answered", "response_seq", "response_at",
+        "first_sent_at")
     status_req = per_repeater.filter((F.col("kind") == "STATUS") & F.col("answered"))
     sensor_req = per_repeater.filter(F.col("kind") == "TELEMETRY").select(
-        "repeater_id", "first_sent_at", F.col("request_id").alias("rq"))
+        "repeater_id", "first_sent_at", F.struct("request_id", "response_seq").alias("rq"))
     with_next = _next_within(status_req, ["request_id", "repeater_id"], "response_at", sensor_req,
                              "first_sent_at", ["repeater_id"], SENSOR_WINDOW_SECONDS, "rq")
-    sensor_answer = corr.filter(F.col("kind") == "TELEMETRY").select(
-        F.col("request_id").alias("_sensor_request"), F.col("response_seq").alias("_sensor_seq"))
-    readings = (with_next.withColumn("_sensor_request", F.col("_next.id"))
-                         .join(sensor_answer, "_sensor_request", "left"))
-    status = status_responses(responses).select(F.col("seq").alias("response_seq"), "status")
-    sensors = sensor_responses(responses).select(F.col("seq").alias("_sensor_seq"), "lpp")
+    readings = with_next.withColumn("_sensor_seq", F.col("_next.id.response_seq"))
+    answers = distinct_responses(responses).select("seq", "kind", "status", "lpp")
+    status = answers.filter(F.col("kind") == "STATUS").select(F.col("seq").alias("response_seq"), "status")
+    sensors = answers.filter(F.col("kind") == "TELEMETRY").select(F.col("seq").alias("_sensor_seq"), "lpp")
     readings = readings.join(status, "response_seq", "left").join(sensors, "_sensor_seq", "left")
     mv = F.col("status.bat")
     values = {"battery_voltage": battery_volts(mv), "battery_percentage": battery_percentage(mv)}

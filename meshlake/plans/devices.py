@@ -44,21 +44,24 @@ def _requests(spark, root):
 def channel_allocate(spark: SparkSession, root: str) -> DataFrame:
     """Place new channels in free slots; writes the new slot snapshot."""
     slots = _read(spark, root, "channel_slots")
-    out = ch.channel_allocate(_requests(spark, root), slots).cache()
-    snapshot, _ = ch.channel_changes_apply(
-        _requests(spark, root).filter(F.col("route") == "channel_create"), slots)
-    write_new(snapshot, new_work_dir(spark, "channel-slots"))
-    return out
+    out = new_work_dir(spark, "channel-allocate")
+    write_new(ch.channel_allocate(_requests(spark, root), slots), f"{out}/outcomes")
+    created = spark.read.parquet(f"{out}/outcomes")
+    write_new(ch.snapshot_after(slots, created, created.limit(0)), f"{out}/slots")
+    return created
 
 
 def channel_release(spark: SparkSession, root: str) -> DataFrame:
     """Clear the slots of deleted channels; writes the new slot snapshot."""
     slots = _read(spark, root, "channel_slots")
-    out = ch.channel_release(_requests(spark, root), slots).cache()
-    snapshot, _ = ch.channel_changes_apply(
-        _requests(spark, root).filter(F.col("route") == "channel_delete"), slots)
-    write_new(snapshot, new_work_dir(spark, "channel-slots"))
-    return out
+    out = new_work_dir(spark, "channel-release")
+    write_new(ch.channel_release(_requests(spark, root), slots), f"{out}/outcomes")
+    deleted = spark.read.parquet(f"{out}/outcomes")
+    nothing_created = deleted.select("gateway_id", "slot", F.lit(None).cast("string").alias("outcome"),
+                                     F.lit(None).cast("string").alias("name"),
+                                     F.lit(None).cast("string").alias("secret_hex")).limit(0)
+    write_new(ch.snapshot_after(slots, nothing_created, deleted), f"{out}/slots")
+    return deleted
 
 
 def channel_changes_apply(spark: SparkSession, root: str) -> DataFrame:

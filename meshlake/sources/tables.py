@@ -93,12 +93,13 @@ def month_key(ts: Column) -> Column:
 
 
 def _write_loads(df: DataFrame, path: str, sort_cols: list[str]) -> None:
-    # Range partitioning on (month, sort key) gives balanced write tasks even
-    # when one gateway or repeater dominates, and files that are clustered by
-    # month and sorted by the key.  Dynamic partition overwrite makes a load
+    # A rebalance on the month lets adaptive execution split a month that one
+    # gateway or repeater dominates into several write tasks and merge small
+    # ones, without the extra sampling pass of a range partitioning; files are
+    # sorted by the key inside.  Dynamic partition overwrite makes a load
     # rewrite only the (ym, load_id) partitions it produces, so replays are
     # idempotent and an empty batch writes no partition at all.
-    (df.repartitionByRange("ym", *sort_cols)
+    (df.hint("rebalance", "ym")
        .sortWithinPartitions("ym", *sort_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
