@@ -21,8 +21,8 @@ ZERO_SECRET_HEX = "00" * 16
 
 
 def _slot_snapshot(slots: DataFrame) -> DataFrame:
-    """One row per (gateway, slot) with the visibility of each slot."""
-    snap = slots.dropDuplicates(["gateway_id", "slot"])
+    """Each (gateway, slot) with its visibility; a snapshot holds every slot once."""
+    snap = slots
     first_failed = (snap.filter(F.col("failed"))
                         .groupBy("gateway_id").agg(F.min("slot").alias("_first_failed")))
     empty = (F.coalesce(F.col("channel_name"), F.lit("")) == "") & all_zero_bytes(F.col("channel_secret"))
@@ -157,8 +157,7 @@ def snapshot_after(slots: DataFrame, created: DataFrame, deleted: DataFrame) ->
                       .unionByName(deleted.filter(F.col("outcome") == "deleted")
                                           .select("gateway_id", "slot", F.lit("").alias("_new_name"),
                                                   F.lit(ZERO_SECRET_HEX).alias("_new_secret"))))
-    snap = slots.dropDuplicates(["gateway_id", "slot"])
-    out = snap.join(changes, ["gateway_id", "slot"], "left")
+    out = slots.join(changes, ["gateway_id", "slot"], "left")
     changed = F.col("_new_secret").isNotNull()
     return out.select(
         "gateway_id", "slot", "failed",

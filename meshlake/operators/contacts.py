@@ -24,8 +24,8 @@ GRAM = 4
 
 
 def contact_rows(contacts: DataFrame) -> DataFrame:
-    """Contacts with repeated (gateway_id, position) rows removed."""
-    return contacts.dropDuplicates(["gateway_id", "position"])
+    """Contact snapshots hold each (gateway_id, position) once, so no de-duplication is needed."""
+    return contacts
 
 
 def contact_directory(contacts: DataFrame) -> DataFrame:

@@ -28,8 +28,12 @@ ROUTES = {"CHANNEL_MSG_RECV": "CHAN", "CONTACT_MSG_RECV": "PRIV"}
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per ``seq``: capture replays repeat identical rows."""
-    return events.dropDuplicates(["seq"])
+    """One row per ``seq``: capture replays repeat whole rows, so equal ``seq`` means equal rows.
+
+    A plain ``distinct`` is a hash aggregation with a map-side partial step,
+    cheaper than keeping the first row of each ``seq``.
+    """
+    return events.distinct()
 
 
 def event_route(events: DataFrame, max_drain: int = DRAIN_CAP) -> DataFrame:

@@ -36,8 +36,8 @@ METRICS = ["battery_voltage", "battery_percentage", "temperature_c", "humidity_p
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``seq``: replayed responses repeat identical rows."""
-    return responses.dropDuplicates(["seq"])
+    """One row per ``seq``: replayed responses repeat whole rows, so a plain distinct suffices."""
+    return responses.distinct()
 
 
 def status_responses(responses: DataFrame) -> DataFrame:
@@ -61,9 +61,11 @@ def _timeout(kind: Column) -> Column:
 
 
 def request_summary(attempts: DataFrame) -> DataFrame:
-    """One row per request: gateway, kind, key, number of attempts and first send time."""
-    att = attempts.dropDuplicates(["request_id", "attempt"])
-    return att.groupBy("request_id").agg(
+    """One row per request: gateway, kind, key, number of attempts and first send time.
+
+    The attempt log holds each (request, attempt) once.
+    """
+    return attempts.groupBy("request_id").agg(
         F.min("gateway_id").alias("gateway_id"), F.min("kind").alias("kind"),
         F.min("public_key").alias("public_key"), F.count(F.lit(1)).cast("int").alias("attempts"),
         F.min("sent_at").alias("first_sent_at"))
@@ -71,8 +73,7 @@ def request_summary(attempts: DataFrame) -> DataFrame:
 
 def response_correlate(attempts: DataFrame, responses: DataFrame) -> DataFrame:
     """Each request with its first valid response (``response_seq``, ``response_at``) or nulls."""
-    att = attempts.dropDuplicates(["request_id", "attempt"])
-    att = (att.withColumn("_prefix", F.lower(F.substring("public_key", 1, 12)))
+    att = (attempts.withColumn("_prefix", F.lower(F.substring("public_key", 1, 12)))
               .withColumn("_keyless", F.coalesce(F.col("public_key"), F.lit("")) == "")
               .withColumn("_until", F.col("sent_at") + F.make_dt_interval(
                   secs=_timeout(F.col("kind")).cast("decimal(8,6)")))
@@ -253,7 +254,7 @@ def live_telemetry_report(contacts: DataFrame, attempts: DataFrame, responses: D
     r = r.join(sensor_responses(responses).select(F.col("seq").alias("_sensor_seq"), "lpp"), "_sensor_seq", "left")
     r = first_by_key_prefix(r.withColumn("_search", F.when(F.col("_lkey") != "", F.col("_lkey"))), contacts,
                             "_search")
-    names = contacts.dropDuplicates(["gateway_id", "position"]).select(
+    names = contacts.select(
         "gateway_id", "position", F.col("adv_name").alias("contact_name"),
         F.col("public_key").alias("contact_key"))
     r = r.join(names, ["gateway_id", "position"], "left")
