@@ -11,7 +11,7 @@ from meshlake.operators import registry as rg
 from meshlake.operators import sessions as ss
 from meshlake.operators.registry import REPEATER_COLUMNS
 from meshlake.plans.messages import sql_strip
-from meshlake.session import new_work_dir, use_utc
+from meshlake.session import new_work_dir, shared_dir, use_utc
 from meshlake.sources.tables import read_table, version_append, write_new
 
 UTC = timezone.utc
@@ -103,6 +103,16 @@ def repeater_changes_apply(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outcomes").select("seq", "route", "outcome", "id")
 
 
+def repeater_change_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the whole repeater change history one request at a time; writes the final log."""
+    shared_dir(spark)
+    outcomes, log = rg.repeater_change_replay(_read(spark, root, "api_requests"), _read(spark, root, "repeaters"))
+    out = new_work_dir(spark, "repeater-replay")
+    write_new(log, f"{out}/repeaters")
+    write_new(outcomes, f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes").select("seq", "route", "outcome", "id")
+
+
 def version_log_compact(spark: SparkSession, root: str) -> DataFrame:
     """Keep only the current version of each repeater, user and token; one folder per log."""
     logs = {"repeaters": ("id", "created_at"), "users": ("email", "updated_at"),
