@@ -217,7 +217,7 @@ def collected_readings(repeaters: DataFrame, contacts: DataFrame, attempts: Data
     values = {"battery_voltage": battery_volts(mv), "battery_percentage": battery_percentage(mv)}
     values.update(sensor_values())
     out = readings.select("repeater_id", "repeater_name", "request_id",
-                          to_millis(F.col("response_at")).alias("recorded_at"),
+                          F.col("response_at").alias("recorded_at"),
                           *[v.cast("double").alias(k) for k, v in values.items()])
     # Two requests answered by the same response describe the same reading.
     return latest_per_key(out, ["repeater_id", "recorded_at"], [F.col("request_id").asc()])

@@ -231,3 +231,76 @@ SELECT gateway_id, kind, count(*) AS requests, count(*) FILTER (WHERE answered)
               FILTER (WHERE answered) AS BIGINT) AS median_delay_ms
 FROM c JOIN f USING (request_id) GROUP BY 1, 2
 """
+
+SENSOR_READINGS_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, lpp FROM device_responses WHERE kind = 'TELEMETRY'),
+e AS (SELECT seq, unnest(lpp) AS e, generate_subscripts(lpp, 1) AS i FROM r),
+p AS (
+  SELECT seq, i,
+         CASE WHEN starts_with(trim(e.type), '{') THEN json_extract_string(trim(e.type), '$.name')
+              ELSE e.type END AS t,
+         CASE WHEN starts_with(trim(e.value), '"')
+                THEN TRY_CAST(trim(json_extract_string('[' || trim(e.value) || ']', '$[0]')) AS DOUBLE)
+              WHEN trim(e.value) = 'true' THEN 1.0
+              WHEN trim(e.value) = 'false' THEN 0.0
+              WHEN regexp_matches(trim(e.value), '^[\[{]') THEN NULL
+              ELSE TRY_CAST(trim(e.value) AS DOUBLE) END AS v
+  FROM e),
+f AS (SELECT seq, t, arg_min(v, i) AS v FROM p WHERE v IS NOT NULL GROUP BY 1, 2)
+SELECT r.seq,
+       CAST(printf('%.2f', max(f.v) FILTER (WHERE f.t = 'temperature')) AS DOUBLE) AS temperature_c,
+       CAST(printf('%.2f', max(f.v) FILTER (WHERE f.t = 'humidity')) AS DOUBLE) AS humidity_pct,
+       CAST(printf('%.2f', max(f.v) FILTER (WHERE f.t = 'barometer')) AS DOUBLE) AS pressure_hpa
+FROM r LEFT JOIN f USING (seq) GROUP BY r.seq
+"""
+
+STATUS_REPORTS_SQL = """
+WITH s AS (SELECT DISTINCT ON (seq) seq, status FROM device_responses WHERE kind = 'STATUS'),
+z AS (SELECT seq, coalesce(status.bat, 0) AS bat, coalesce(status.uptime, 0) AS up, status FROM s)
+SELECT seq,
+  {'mv': bat, 'v': round(bat / 1000.0, 3),
+   'percentage': CASE WHEN bat <= 0 THEN 0.0 ELSE round(least(greatest((bat - 3200) / 1000.0 * 100, 0), 100), 1) END}
+    AS battery,
+  {'seconds': up, 'days': up // 86400, 'hours': (up % 86400) // 3600, 'minutes': (up % 3600) // 60,
+   'seconds_rem': up % 60} AS uptime,
+  {'noise_floor': coalesce(status.noise_floor, 0), 'last_rssi': coalesce(status.last_rssi, 0),
+   'last_snr': CAST(printf('%.2f', coalesce(status.last_snr, 0.0)) AS DOUBLE),
+   'tx_queue': coalesce(status.tx_queue_len, 0), 'queue_full_events': coalesce(status.full_evts, 0)} AS radio,
+  {'sent': {'total': coalesce(status.nb_sent, 0), 'flood': coalesce(status.sent_flood, 0),
+            'direct': coalesce(status.sent_direct, 0)},
+   'received': {'total': coalesce(status.nb_recv, 0), 'flood': coalesce(status.recv_flood, 0),
+                'direct': coalesce(status.recv_direct, 0)},
+   'duplicates': {'direct': coalesce(status.direct_dups, 0), 'flood': coalesce(status.flood_dups, 0)}} AS packets,
+  {'tx': coalesce(status.airtime, 0), 'rx': coalesce(status.rx_airtime, 0)} AS airtime,
+  status.pubkey_pre AS pubkey_prefix
+FROM z
+"""
+
+COLLECTED_METRICS_SQL = f"""
+WITH cur AS (SELECT * FROM repeaters
+             QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC, seq DESC) = 1),
+tg AS (SELECT c.id, c.name, c.gateway_id, lower(coalesce(c.public_key, '')) AS lkey FROM cur c
+       WHERE c.enabled AND EXISTS (SELECT 1 FROM contacts k WHERE k.gateway_id = c.gateway_id
+                                   AND starts_with(lower(k.public_key), lower(coalesce(c.public_key, ''))))),
+corr AS ({CORRELATED_REQUESTS_SQL}),
+att AS (SELECT request_id, min(public_key) AS public_key, min(sent_at) AS first_sent FROM request_attempts GROUP BY 1),
+pr AS (SELECT corr.*, att.first_sent, tg.id AS repeater_id, tg.name AS repeater_name
+       FROM corr JOIN att USING (request_id)
+       JOIN tg ON tg.gateway_id = corr.gateway_id AND tg.lkey = lower(coalesce(att.public_key, ''))),
+st AS (SELECT * FROM pr WHERE kind = 'STATUS' AND answered),
+nx AS (SELECT st.request_id, st.repeater_id, st.repeater_name, st.response_at, st.response_seq,
+              min({{'t': t.first_sent, 'r': t.request_id, 's': t.response_seq}}) AS nxt
+       FROM st LEFT JOIN pr t ON t.repeater_id = st.repeater_id AND t.kind = 'TELEMETRY'
+                              AND t.first_sent BETWEEN st.response_at AND st.response_at + INTERVAL 60 SECOND
+       GROUP BY ALL),
+one AS (SELECT * FROM nx QUALIFY row_number() OVER (PARTITION BY repeater_id, response_at ORDER BY request_id) = 1),
+b AS (SELECT seq, battery FROM ({STATUS_REPORTS_SQL})),
+sn AS ({SENSOR_READINGS_SQL}),
+w AS (SELECT one.repeater_id, one.repeater_name, one.response_at AS recorded_at,
+             b.battery.v AS battery_voltage, b.battery.percentage AS battery_percentage,
+             sn.temperature_c, sn.humidity_pct, sn.pressure_hpa
+      FROM one LEFT JOIN b ON b.seq = one.response_seq LEFT JOIN sn ON sn.seq = one.nxt.s)
+SELECT recorded_at, repeater_id, repeater_name, metric_key, metric_value
+FROM (UNPIVOT w ON battery_voltage, battery_percentage, temperature_c, humidity_pct, pressure_hpa
+      INTO NAME metric_key VALUE metric_value)
+"""

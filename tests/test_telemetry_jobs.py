@@ -26,3 +26,21 @@ def test_job_matches_reference_sql(spark, sf001, duck001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_same(job(spark, odd), duck_odd, sql, job.__name__)
+
+
+DERIVED = [
+    (T.sensor_extract, T.SENSOR_READINGS_SQL),
+    (T.status_report, T.STATUS_REPORTS_SQL),
+    (T.status_json_export, T.STATUS_REPORTS_SQL),
+    (T.telemetry_collect, T.COLLECTED_METRICS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", DERIVED, ids=[c[0].__name__ for c in DERIVED])
+def test_derived_metrics_match_reference_sql(spark, sf001, duck001, job, sql):
+    assert_same(job(spark, sf001), duck001, sql, job.__name__)
+
+
+@pytest.mark.parametrize("job,sql", DERIVED, ids=[c[0].__name__ for c in DERIVED])
+def test_derived_metrics_match_reference_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
+    assert_same(job(spark, odd), duck_odd, sql, job.__name__)
