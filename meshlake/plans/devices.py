@@ -169,3 +169,59 @@ g AS (SELECT gateway_id, prefix, count(*) AS contacts, list(coalesce(adv_name, '
 SELECT g.gateway_id, g.prefix, g.contacts, g.names, i.name AS chosen
 FROM g LEFT JOIN ({CONTACT_INDEX_SQL}) i USING (gateway_id, prefix)
 """
+
+CHANNEL_ALLOCATION_SQL = f"""
+WITH ff AS (SELECT gateway_id, min(slot) AS f FROM channel_slots WHERE failed GROUP BY 1),
+v AS (SELECT s.*, (s.slot BETWEEN 0 AND 7 AND (ff.f IS NULL OR s.slot < ff.f)) AS readable,
+             (coalesce(s.channel_name, '') = '' AND regexp_matches(coalesce(hex(s.channel_secret), ''), '^(00)*$'))
+               AS empty
+      FROM channel_slots s LEFT JOIN ff USING (gateway_id)),
+listed AS (SELECT DISTINCT gateway_id, lower(coalesce(channel_name, '')) AS ln FROM v WHERE readable AND NOT empty),
+free AS (SELECT gateway_id, slot, row_number() OVER (PARTITION BY gateway_id ORDER BY slot) AS k
+         FROM v WHERE readable AND empty),
+r AS (SELECT seq, gateway_id, {sql_strip("name")} AS nm, password,
+             coalesce({sql_strip("name")}, '') = '' AS blank
+      FROM api_requests WHERE route = 'channel_create'),
+c AS (SELECT r.*, lower(r.nm) AS ln, l.ln IS NOT NULL AS listed
+      FROM r LEFT JOIN listed l ON l.gateway_id = r.gateway_id AND l.ln = lower(r.nm)),
+firsts AS (SELECT seq, gateway_id, ln, row_number() OVER (PARTITION BY gateway_id ORDER BY seq) AS k
+           FROM c WHERE NOT blank AND NOT listed
+           QUALIFY row_number() OVER (PARTITION BY gateway_id, ln ORDER BY seq) = 1),
+alloc AS (SELECT f.seq, f.gateway_id, f.ln, fr.slot FROM firsts f
+          LEFT JOIN free fr ON fr.gateway_id = f.gateway_id AND fr.k = f.k),
+o AS (SELECT c.*, a.slot,
+             CASE WHEN blank THEN 'blank_name' WHEN listed THEN 'duplicate'
+                  WHEN a.slot IS NOT NULL THEN 'created'
+                  WHEN a.seq IS NULL AND EXISTS (SELECT 1 FROM alloc a2 WHERE a2.gateway_id = c.gateway_id
+                                                 AND a2.ln = c.ln AND a2.slot IS NOT NULL) THEN 'duplicate'
+                  ELSE 'full' END AS outcome
+      FROM c LEFT JOIN alloc a USING (seq))
+SELECT seq, gateway_id, outcome, CASE WHEN outcome = 'created' THEN slot END AS slot, nm AS name,
+       CASE WHEN outcome = 'created' THEN substr(sha256(CASE WHEN coalesce(password, '') <> '' THEN password
+                                                             ELSE nm END), 1, 32) END AS secret_hex
+FROM o
+"""
+
+CHANNEL_RELEASES_SQL = f"""
+WITH cl AS ({LISTED_CHANNELS_SQL}),
+t AS (SELECT gateway_id, lower(name) AS ln, min(slot) AS slot FROM cl GROUP BY 1, 2),
+m AS (SELECT r.seq, r.gateway_id,
+             CASE WHEN coalesce({sql_strip("r.name")}, '') <> '' THEN t.slot END AS slot
+      FROM api_requests r LEFT JOIN t ON t.gateway_id = r.gateway_id AND t.ln = lower({sql_strip("r.name")})
+      WHERE r.route = 'channel_delete'),
+n AS (SELECT *, row_number() OVER (PARTITION BY gateway_id, slot ORDER BY seq) AS rn FROM m)
+SELECT seq, gateway_id, CASE WHEN slot IS NOT NULL AND rn = 1 THEN 'deleted' ELSE 'not_found' END AS outcome,
+       CASE WHEN slot IS NOT NULL AND rn = 1 THEN slot END AS slot
+FROM n
+"""
+
+SLOTS_AFTER_CHANGES_SQL = f"""
+WITH a AS ({CHANNEL_ALLOCATION_SQL}), d AS ({CHANNEL_RELEASES_SQL}),
+ch AS (SELECT gateway_id, slot, name AS nn, secret_hex AS ns FROM a WHERE outcome = 'created'
+       UNION ALL
+       SELECT gateway_id, slot, '', '00000000000000000000000000000000' FROM d WHERE outcome = 'deleted')
+SELECT s.gateway_id, s.slot, s.failed,
+       CASE WHEN ch.ns IS NOT NULL THEN ch.nn ELSE s.channel_name END AS name,
+       CASE WHEN ch.ns IS NOT NULL THEN ch.ns ELSE lower(hex(s.channel_secret)) END AS secret_hex
+FROM channel_slots s LEFT JOIN ch USING (gateway_id, slot)
+"""

@@ -332,3 +332,119 @@ SELECT u.email, count(v.token) AS sessions, max(v.expires_at) AS latest_expiry
 FROM ({CURRENT_USERS_SQL}) u LEFT JOIN ({VALID_TOKENS_SQL}) v ON v.email = u.email
 WHERE u.active GROUP BY u.email
 """
+
+_RID = (f"CASE WHEN regexp_full_match({_UUID_HEX}, '[0-9a-fA-F]{{32}}') THEN "
+        f"substr(lower({_UUID_HEX}), 1, 8) || '-' || substr(lower({_UUID_HEX}), 9, 4) || '-' || "
+        f"substr(lower({_UUID_HEX}), 13, 4) || '-' || substr(lower({_UUID_HEX}), 17, 4) || '-' || "
+        f"substr(lower({_UUID_HEX}), 21, 12) END")
+
+_REQUESTS = f"""
+SELECT seq, route, requested_at, gateway_id, repeater_id, name, public_key, password,
+       {sql_strip("name")} AS nm, {sql_strip("public_key")} AS k, {_RID} AS rid,
+       CASE WHEN route = 'repeater_add' THEN
+              CASE WHEN {_blank('name')} THEN 'blank_name' WHEN {_blank('public_key')} THEN 'blank_key' END
+            WHEN route = 'repeater_patch' THEN
+              CASE WHEN {_RID} IS NULL THEN 'bad_id'
+                   WHEN name IS NULL AND public_key IS NULL AND password IS NULL THEN 'no_fields'
+                   WHEN name IS NOT NULL AND {_blank('name')} THEN 'blank_name'
+                   WHEN public_key IS NOT NULL AND {_blank('public_key')} THEN 'blank_key' END
+            ELSE CASE WHEN {_RID} IS NULL THEN 'bad_id' END END AS rule
+FROM api_requests WHERE route LIKE 'repeater\\_%' ESCAPE '\\'
+"""
+
+KEY_CONFLICTS_SQL = f"""
+WITH cur AS ({CURRENT_REPEATERS_SQL}),
+r AS (SELECT * FROM ({_REQUESTS}) WHERE route IN ('repeater_add', 'repeater_patch') AND coalesce(k, '') <> ''),
+x AS (SELECT r.*, c.public_key AS own_key FROM r LEFT JOIN cur c ON c.id = r.rid AND r.route = 'repeater_patch')
+SELECT seq, k AS public_key,
+       CASE WHEN route = 'repeater_patch' AND own_key = k THEN false
+            ELSE EXISTS (SELECT 1 FROM cur c2 WHERE c2.public_key = x.k
+                         AND (x.route <> 'repeater_patch' OR x.rid IS NULL OR c2.id <> x.rid)) END AS conflict
+FROM x
+"""
+
+CONTACT_RESOLUTION_SQL = f"""
+WITH cur AS ({CURRENT_REPEATERS_SQL}),
+t AS (SELECT id, gateway_id, {sql_strip("name")} AS nm, {sql_strip("public_key")} AS k FROM cur),
+bn AS (SELECT t.id, min(c.position) AS p FROM t JOIN contacts c ON c.gateway_id = t.gateway_id
+       AND coalesce(c.adv_name, '') <> '' AND coalesce(t.nm, '') <> '' AND contains(lower(c.adv_name), lower(t.nm))
+       GROUP BY 1),
+bk AS (SELECT t.id, min(c.position) AS p FROM t JOIN contacts c ON c.gateway_id = t.gateway_id
+       AND coalesce(t.k, '') <> '' AND starts_with(lower(c.public_key), lower(t.k)) GROUP BY 1)
+SELECT t.id,
+       CASE WHEN coalesce(nm, '') = '' AND coalesce(k, '') = '' THEN 'invalid'
+            WHEN bn.p IS NOT NULL THEN 'by_name' WHEN bk.p IS NOT NULL THEN 'by_key' ELSE 'not_found' END AS outcome,
+       coalesce(bn.p, bk.p) AS position
+FROM t LEFT JOIN bn USING (id) LEFT JOIN bk USING (id)
+"""
+
+REGISTERED_REPEATERS_SQL = f"""
+WITH cur AS ({CURRENT_REPEATERS_SQL}),
+v AS (SELECT r.*, EXISTS (SELECT 1 FROM cur WHERE cur.public_key = r.k) AS held
+      FROM ({_REQUESTS}) r WHERE route = 'repeater_add'),
+w AS (SELECT k, min(seq) AS first FROM v WHERE rule IS NULL AND NOT held GROUP BY k),
+o AS (SELECT v.*, coalesce(rule, CASE WHEN held OR seq <> w.first THEN 'conflict' ELSE 'created' END) AS outcome
+      FROM v LEFT JOIN w USING (k))
+SELECT seq, outcome,
+       CASE WHEN outcome = 'created' THEN nm END AS name,
+       CASE WHEN outcome = 'created' THEN k END AS public_key,
+       CASE WHEN outcome = 'created' THEN coalesce(password, '') END AS password,
+       CASE WHEN outcome = 'created' THEN true END AS enabled,
+       CASE WHEN outcome = 'created' THEN requested_at END AS created_at
+FROM o
+"""
+
+TOGGLED_REPEATERS_SQL = f"""
+WITH cur AS ({CURRENT_REPEATERS_SQL}),
+o AS (SELECT r.*, c.name AS cname,
+             coalesce(rule, CASE WHEN c.id IS NULL THEN 'not_found' ELSE 'done' END) AS outcome
+      FROM ({_REQUESTS}) r LEFT JOIN cur c ON c.id = r.rid
+      WHERE route IN ('repeater_enable', 'repeater_disable'))
+SELECT seq, outcome, rid AS id, CASE WHEN outcome = 'done' THEN cname END AS name,
+       CASE WHEN outcome = 'done' THEN route = 'repeater_enable' END AS enabled,
+       CASE WHEN outcome = 'done' THEN requested_at END AS created_at
+FROM o
+"""
+
+_JUDGED = f"""
+cur AS ({CURRENT_REPEATERS_SQL}),
+v AS (SELECT r.*, c.id IS NOT NULL AS found, c.name AS cname, c.public_key AS ckey, c.password AS cpw,
+             c.enabled AS cen,
+             (r.k IS NOT NULL AND (c.public_key IS NULL OR c.public_key <> r.k)) AS changes,
+             EXISTS (SELECT 1 FROM cur c2 WHERE c2.public_key = r.k
+                     AND (r.route = 'repeater_add' OR c2.id <> r.rid)) AS held
+      FROM ({{requests}}) r LEFT JOIN cur c ON c.id = r.rid),
+comp AS (SELECT * FROM v WHERE rule IS NULL AND NOT held
+                           AND (route = 'repeater_add' OR (route = 'repeater_patch' AND found AND changes))),
+win AS (SELECT k, arg_min(seq, seq) AS wseq, arg_min(route, seq) AS wroute, arg_min(rid, seq) AS wrid
+        FROM comp GROUP BY k),
+o AS (SELECT v.*,
+        CASE WHEN rule IS NOT NULL THEN rule
+             WHEN route = 'repeater_add' THEN
+               CASE WHEN held OR seq <> wseq THEN 'conflict' ELSE 'created' END
+             WHEN NOT found THEN 'not_found'
+             WHEN route = 'repeater_patch' THEN
+               CASE WHEN changes AND (held OR NOT (wseq = seq OR (wroute = 'repeater_patch' AND wrid = rid)))
+                    THEN 'conflict' ELSE 'updated' END
+             WHEN route = 'repeater_delete' THEN 'deleted'
+             ELSE 'done' END AS outcome
+      FROM v LEFT JOIN win USING (k))
+"""
+
+PATCHED_REPEATERS_SQL = f"""
+WITH {_JUDGED.replace("{requests}", f"SELECT * FROM ({_REQUESTS}) WHERE route = 'repeater_patch'")},
+u AS (SELECT seq,
+             coalesce(last_value(nm IGNORE NULLS) OVER w, cname) AS name,
+             coalesce(last_value(k IGNORE NULLS) OVER w, ckey) AS public_key,
+             coalesce(last_value(password IGNORE NULLS) OVER w, cpw) AS password,
+             cen AS enabled, requested_at AS created_at
+      FROM o WHERE outcome = 'updated'
+      WINDOW w AS (PARTITION BY rid ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT o.seq, o.outcome, o.rid AS id, u.name, u.public_key, u.password, u.enabled, u.created_at
+FROM o LEFT JOIN u USING (seq)
+"""
+
+BATCH_CHANGE_OUTCOMES_SQL = f"""
+WITH {_JUDGED.replace("{requests}", _REQUESTS)}
+SELECT seq, route, outcome, CASE WHEN route <> 'repeater_add' THEN rid END AS id FROM o
+"""
