@@ -14,12 +14,13 @@ whole events with the same ``seq``; those are dropped first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshlake.functions.text import sender_split, to_millis
 from meshlake.operators.channels import channel_list
 from meshlake.operators.contacts import contact_prefix_index
+from meshlake.operators.ordering import with_group_position
 from meshlake.sources.tables import MESSAGE_COLUMNS
 
 DRAIN_CAP = 200
@@ -40,14 +41,14 @@ def event_route(events: DataFrame, max_drain: int = DRAIN_CAP) -> DataFrame:
     """Route each event of a poll: CHAN, PRIV, ignored, or after_stop; flag deferred ones.
 
     ``position`` numbers the events of a (gateway, poll) in seq order from 1;
-    ``deferred`` is true past ``max_drain``.  A poll is one drain of one radio,
-    so the per-poll window is bounded by what a radio delivers per read.
+    ``deferred`` is true past ``max_drain``.  Positions come from a global
+    rank rather than a window per poll, so even a poll holding a large share
+    of all events is spread over many tasks; the first stop marker of each
+    poll comes from the same partially aggregated pass.
     """
     ev = distinct_events(events)
-    poll = Window.partitionBy("gateway_id", "poll_id")
-    stop_seq = F.min(F.when(F.col("type").isin(*STOP_TYPES), F.col("seq"))).over(poll)
-    position = F.row_number().over(poll.orderBy("seq"))
-    routed = ev.withColumn("position", position.cast("int")).withColumn("_stop", stop_seq)
+    stop = F.min(F.when(F.col("type").isin(*STOP_TYPES), F.col("seq"))).alias("_stop")
+    routed = with_group_position(ev, ["gateway_id", "poll_id"], [F.col("seq").asc()], extra=[stop])
     route = (F.when(F.col("_stop").isNotNull() & (F.col("seq") >= F.col("_stop")), F.lit("after_stop"))
               .when(F.col("type") == "CHANNEL_MSG_RECV", F.lit("CHAN"))
               .when(F.col("type") == "CONTACT_MSG_RECV", F.lit("PRIV"))

@@ -66,7 +66,7 @@ def channel_history(messages: DataFrame, gateway_id: int, channel: str,
 
 
 def _page_columns(df: DataFrame) -> DataFrame:
-    return df.select("rank", F.col("received_at").alias("ts"), F.col("sender_name").alias("sender"),
+    return df.select(F.col("rank").cast("int").alias("rank"), F.col("received_at").alias("ts"), F.col("sender_name").alias("sender"),
                      F.col("path_len").alias("hops"), "text")
 
 

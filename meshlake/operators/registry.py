@@ -37,7 +37,7 @@ def repeaters_current(repeaters: DataFrame) -> DataFrame:
 def repeaters_list(repeaters: DataFrame) -> DataFrame:
     """Current repeaters, most recently changed first, without passwords."""
     ranked = with_rank(repeaters_current(repeaters), [F.col("created_at").desc(), F.col("id").asc()])
-    return ranked.select("rank", "id", "name", "public_key", "enabled",
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "id", "name", "public_key", "enabled",
                          iso_utc(F.col("created_at")).alias("created_at_text"))
 
 
@@ -45,7 +45,8 @@ def enabled_repeaters(repeaters: DataFrame) -> DataFrame:
     """Repeaters whose current version is enabled, by name: the collection targets."""
     current = repeaters_current(repeaters).filter(F.col("enabled"))
     ranked = with_rank(current, [F.col("name").asc(), F.col("id").asc()])
-    return ranked.select("rank", "id", "name", "public_key", "password", "gateway_id")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "id", "name", "public_key", "password",
+                         "gateway_id")
 
 
 def repeater_requests(requests: DataFrame) -> DataFrame:

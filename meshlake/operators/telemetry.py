@@ -279,7 +279,8 @@ def telemetry_history(telemetry: DataFrame, repeater_ids: DataFrame, keys: list[
                              F.col("recorded_at").between(F.lit(start), F.lit(end)))
                      .join(F.broadcast(repeater_ids.select("repeater_id")), "repeater_id", "left_semi"))
     ranked = with_rank(rows, [F.col("metric_key").asc(), F.col("recorded_at").asc(), F.col("seq").asc()])
-    return ranked.select("rank", "seq", "metric_key", "recorded_at", "metric_value")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "seq", "metric_key", "recorded_at",
+                         "metric_value")
 
 
 def telemetry_series(history: DataFrame, keys: DataFrame) -> DataFrame:
