@@ -37,6 +37,32 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
+def _first_stop() -> F.Column:
+    return F.min(F.when(F.col("type").isin(*STOP_TYPES), F.col("seq"))).alias("_stop")
+
+
+def _route() -> F.Column:
+    return (F.when(F.col("_stop").isNotNull() & (F.col("seq") >= F.col("_stop")), F.lit("after_stop"))
+             .when(F.col("type") == "CHANNEL_MSG_RECV", F.lit("CHAN"))
+             .when(F.col("type") == "CONTACT_MSG_RECV", F.lit("PRIV"))
+             .otherwise(F.lit("ignored")))
+
+
+def drained_messages(events: DataFrame) -> DataFrame:
+    """Distinct channel and direct events before their poll's first stop marker, with ``route``.
+
+    Only the per-poll stop marker is needed here (events past the drain cap
+    are stored too), so no positions are computed: the marker comes from a
+    partially aggregated ``min`` joined back on the poll.
+    """
+    ev = distinct_events(events)
+    stops = ev.groupBy("gateway_id", "poll_id").agg(_first_stop())
+    return (ev.join(stops, ["gateway_id", "poll_id"])
+              .withColumn("route", _route())
+              .filter(F.col("route").isin("CHAN", "PRIV"))
+              .drop("_stop"))
+
+
 def event_route(events: DataFrame, max_drain: int = DRAIN_CAP) -> DataFrame:
     """Route each event of a poll: CHAN, PRIV, ignored, or after_stop; flag deferred ones.
 
@@ -47,13 +73,8 @@ def event_route(events: DataFrame, max_drain: int = DRAIN_CAP) -> DataFrame:
     poll comes from the same partially aggregated pass.
     """
     ev = distinct_events(events)
-    stop = F.min(F.when(F.col("type").isin(*STOP_TYPES), F.col("seq"))).alias("_stop")
-    routed = with_group_position(ev, ["gateway_id", "poll_id"], [F.col("seq").asc()], extra=[stop])
-    route = (F.when(F.col("_stop").isNotNull() & (F.col("seq") >= F.col("_stop")), F.lit("after_stop"))
-              .when(F.col("type") == "CHANNEL_MSG_RECV", F.lit("CHAN"))
-              .when(F.col("type") == "CONTACT_MSG_RECV", F.lit("PRIV"))
-              .otherwise(F.lit("ignored")))
-    return (routed.withColumn("route", route)
+    routed = with_group_position(ev, ["gateway_id", "poll_id"], [F.col("seq").asc()], extra=[_first_stop()])
+    return (routed.withColumn("route", _route())
                   .withColumn("deferred", F.col("position") > max_drain)
                   .drop("_stop"))
 
@@ -109,7 +130,7 @@ def direct_message_normalize(events: DataFrame, index: DataFrame) -> DataFrame:
 
 def message_ingest(events: DataFrame, slots: DataFrame, contacts: DataFrame) -> DataFrame:
     """Captured events of whole polls to stored message rows (one per message event)."""
-    routed = event_route(events).filter(F.col("route").isin("CHAN", "PRIV"))
+    routed = drained_messages(events)
     chan = channel_message_normalize(routed.filter(F.col("route") == "CHAN"), channel_list(slots))
     priv = direct_message_normalize(routed.filter(F.col("route") == "PRIV"), contact_prefix_index(contacts))
     return chan.unionByName(priv)
