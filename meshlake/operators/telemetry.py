@@ -28,6 +28,7 @@ from meshlake.functions.text import iso_utc, python_float_text, to_millis
 from meshlake.operators.contacts import first_by_key_prefix
 from meshlake.operators.ordering import latest_per_key, with_rank
 from meshlake.operators.registry import repeaters_current
+from meshlake.sources.tables import month_key
 
 TIMEOUT_SECONDS = {"STATUS": 15, "TELEMETRY": 20}
 BUCKET_SECONDS = 20
@@ -273,8 +274,12 @@ def telemetry_history(telemetry: DataFrame, repeater_ids: DataFrame, keys: list[
     """Rows of the given repeaters for a key list and an inclusive time range, ranked by key then time.
 
     ``repeater_ids`` is a DataFrame with one ``repeater_id`` column (usually
-    one row).  Duplicates are kept.
+    one row).  Duplicates are kept.  On a monthly store (with a ``ym``
+    column) the bounds also prune months, which Spark does not derive from
+    the timestamp filter by itself.
     """
+    if "ym" in telemetry.columns:
+        telemetry = telemetry.filter(F.col("ym").between(month_key(F.lit(start)), month_key(F.lit(end))))
     rows = (telemetry.filter(F.col("metric_key").isin(*keys) &
                              F.col("recorded_at").between(F.lit(start), F.lit(end)))
                      .join(F.broadcast(repeater_ids.select("repeater_id")), "repeater_id", "left_semi"))

@@ -9,6 +9,9 @@ replaying a load replaces its earlier output instead of adding copies.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,6 +95,22 @@ def month_key(ts: Column) -> Column:
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
+@contextmanager
+def micros_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Write timestamps as ``TIMESTAMP_MICROS`` for the duration of one write.
+
+    Spark's default, INT96, carries no usable min/max statistics, so Parquet
+    could not skip row groups on time filters.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _write_loads(df: DataFrame, path: str, sort_cols: list[str]) -> None:
     # A rebalance on the month lets adaptive execution split a month that one
     # gateway or repeater dominates into several write tasks and merge small
@@ -99,13 +118,14 @@ def _write_loads(df: DataFrame, path: str, sort_cols: list[str]) -> None:
     # sorted by the key inside.  Dynamic partition overwrite makes a load
     # rewrite only the (ym, load_id) partitions it produces, so replays are
     # idempotent and an empty batch writes no partition at all.
-    (df.hint("rebalance", "ym")
-       .sortWithinPartitions("ym", *sort_cols)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .option("compression", "zstd")
-       .partitionBy("ym", "load_id")
-       .parquet(path))
+    with micros_timestamps(df.sparkSession):
+        (df.hint("rebalance", "ym")
+           .sortWithinPartitions("ym", *sort_cols)
+           .write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .option("compression", "zstd")
+           .partitionBy("ym", "load_id")
+           .parquet(path))
 
 
 def message_append(df: DataFrame, store: str, load_id: str, time_col: str = "received_at") -> None:
@@ -113,13 +133,11 @@ def message_append(df: DataFrame, store: str, load_id: str, time_col: str = "rec
 
     Rows are clustered by month and sorted by message identity inside each
     file so that Parquet statistics skip row groups for gateway and channel
-    filters.  Timestamps are written as ``TIMESTAMP_MICROS`` which, unlike
-    INT96, carries usable min/max statistics.
+    filters.
     """
     out = (df.select(*MESSAGE_COLUMNS)
              .withColumn("ym", month_key(F.col(time_col)))
              .withColumn("load_id", F.lit(load_id)))
-    df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     _write_loads(out, store, ["gateway_id", "msg_type", "channel_idx", "sender_timestamp",
                               "received_at"])
 
@@ -129,7 +147,6 @@ def telemetry_append(df: DataFrame, store: str, load_id: str) -> None:
     out = (df.select(*TELEMETRY_COLUMNS)
              .withColumn("ym", month_key(F.col("recorded_at")))
              .withColumn("load_id", F.lit(load_id)))
-    df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     _write_loads(out, store, ["repeater_id", "recorded_at", "metric_key"])
 
 
@@ -148,7 +165,8 @@ def read_telemetry_store(spark: SparkSession, store: str) -> DataFrame:
 
 def version_append(df: DataFrame, path: str) -> None:
     """Append new full rows of a versioned registry (repeaters, users, tokens)."""
-    df.write.mode("append").option("compression", "zstd").parquet(path)
+    with micros_timestamps(df.sparkSession):
+        df.write.mode("append").option("compression", "zstd").parquet(path)
 
 
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -156,4 +174,5 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with micros_timestamps(df.sparkSession):
+        writer.parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meshlake.operators.ingest import message_ingest
+from meshlake.operators.ordering import latest_per_key
 from meshlake.operators.telemetry import telemetry_collect
 from meshlake.session import new_work_dir, use_utc
 from meshlake.sources.tables import (MESSAGE_COLUMNS, SCHEMAS, TELEMETRY_COLUMNS, message_append,
@@ -55,8 +56,13 @@ def start_message_ingest(spark: SparkSession, capture_folder: str, dims_root: st
 
 
 def read_ingested_messages(spark: SparkSession, store: str) -> DataFrame:
-    """Stored messages, one row per ``seq`` even if a capture replay reached two batches."""
-    return read_message_store(spark, store).select(*MESSAGE_COLUMNS).dropDuplicates(["seq"])
+    """Stored messages, one row per ``seq`` even if a capture replay reached two batches.
+
+    The copy from the latest load wins, so the choice does not depend on
+    which task happens to see a row first.
+    """
+    latest = latest_per_key(read_message_store(spark, store), ["seq"], [F.col("load_id").desc()])
+    return latest.select(*MESSAGE_COLUMNS)
 
 
 def message_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
