@@ -50,18 +50,18 @@ def channel_history(messages: DataFrame, gateway_id: int, channel: str,
     """Deduplicated channel messages of one gateway whose channel name is exactly ``channel``.
 
     Before the deduplication shuffle the rows are cut to the gateway, to
-    channel messages, to ``received_at >= since`` and to the channel indexes
-    that ever carried this name on the gateway (a winner with the name has one
-    of them); the name itself is checked on the winners.
+    ``received_at >= since`` and to the (type, channel index) pairs that ever
+    carried this name on the gateway (a winner with the name has one of them);
+    the name itself is checked on the winners.
     """
     name = _channel_arg(channel)
-    pre = messages.filter((F.col("gateway_id") == F.lit(gateway_id)) & (F.col("msg_type") == "CHAN"))
+    pre = messages.filter(F.col("gateway_id") == F.lit(gateway_id))
     if since is not None:
         pre = pre.filter(F.col("received_at") >= F.lit(since))
         pre = pre.filter(F.col("ym") >= month_key(F.lit(since))) if "ym" in messages.columns else pre
-    indexes = pre.filter(F.col("channel_name") == name).select("channel_idx").distinct()
-    # At most 256 distinct 8-bit indexes: a broadcast of bounded size.
-    pre = pre.join(F.broadcast(indexes), "channel_idx", "left_semi")
+    indexes = pre.filter(F.col("channel_name") == name).select("msg_type", "channel_idx").distinct()
+    # Two message types times 256 eight-bit indexes at most: a broadcast of bounded size.
+    pre = pre.join(F.broadcast(indexes), ["msg_type", "channel_idx"], "left_semi")
     return messages_dedup(pre).filter(F.col("channel_name") == name)
 
 
@@ -120,7 +120,7 @@ def channel_latest_pages(messages: DataFrame, per_channel: int = 100) -> DataFra
     The per-group limit plans as a partial ``WindowGroupLimit`` before the
     shuffle, so a busy channel contributes at most ``per_channel`` rows per task.
     """
-    winners = messages_dedup(messages.filter(F.col("msg_type") == "CHAN")).filter(F.col("channel_name") != "")
+    winners = messages_dedup(messages).filter(F.col("channel_name") != "")
     w = Window.partitionBy("gateway_id", "channel_name").orderBy(*latest_first())
     ranked = winners.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= per_channel)
     return ranked.select("gateway_id", "channel_name", "rank", "seq", F.col("received_at").alias("ts"),

@@ -243,7 +243,7 @@ CHANNEL_LATEST_PAGES_SQL = f"""
 SELECT gateway_id, channel_name, rank, seq, received_at AS ts, sender_name AS sender, path_len AS hops, text
 FROM (SELECT *, CAST(row_number() OVER (PARTITION BY gateway_id, channel_name
                                          ORDER BY received_at DESC, seq DESC) AS INTEGER) AS rank
-      FROM ({LATEST_MESSAGE_COPIES_SQL}) w WHERE channel_name <> '' AND msg_type = 'CHAN')
+      FROM ({LATEST_MESSAGE_COPIES_SQL}) w WHERE channel_name <> '')
 WHERE rank <= 100
 """
 
