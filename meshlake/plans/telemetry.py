@@ -304,3 +304,17 @@ SELECT recorded_at, repeater_id, repeater_name, metric_key, metric_value
 FROM (UNPIVOT w ON battery_voltage, battery_percentage, temperature_c, humidity_pct, pressure_hpa
       INTO NAME metric_key VALUE metric_value)
 """
+
+_ISO_NO_SUFFIX = ("strftime(recorded_at, '%Y-%m-%dT%H:%M:%S') || CASE WHEN microsecond(recorded_at) % 1000000 = 0 "
+                  "THEN '' ELSE '.' || lpad(CAST(microsecond(recorded_at) % 1000000 AS VARCHAR), 6, '0') END")
+
+SERIES_POINTS_SQL = f"""
+WITH h AS ({BUSIEST_REPEATER_HISTORY_SQL}),
+k AS (SELECT DISTINCT unnest(['battery_voltage', 'temperature_c', 'battery_voltage', 'no_such_key']) AS metric_key),
+p AS (SELECT metric_key,
+             list({{'date': {_ISO_NO_SUFFIX},
+                   'value': CASE WHEN isnan(metric_value) THEN 'nan' ELSE CAST(metric_value AS VARCHAR) END}}
+                  ORDER BY recorded_at, seq) AS points
+      FROM h GROUP BY 1)
+SELECT k.metric_key, coalesce(p.points, []) AS points FROM k LEFT JOIN p USING (metric_key)
+"""

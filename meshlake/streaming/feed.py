@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meshlake.operators.messages import feed_event
 from meshlake.session import new_work_dir, use_utc
-from meshlake.sources.tables import SCHEMAS
+from meshlake.sources.tables import SCHEMAS, read_table
 
 GAP = "1 second"
 GAP_MICROS = 1_000_000
@@ -105,8 +105,28 @@ def feed_debounce_stream(spark: SparkSession, root: str, delay: str = DEFAULT_DE
     work = new_work_dir(spark, "feed-debounce")
     start_feed_debounce(spark, root, f"{work}/sink", f"{work}/checkpoint", delay).awaitTermination()
     emitted = spark.read.parquet(f"{work}/sink").select(*BURST_COLUMNS)
-    messages = spark.read.schema(SCHEMAS["messages"]).parquet(f"{root.rstrip('/')}/messages.parquet")
+    messages = read_table(spark, root, "messages", ["seq", "gateway_id", "received_at"])
     open_rows = messages.join(emitted.select("seq"), "seq", "left_anti")
     flushed = debounce_batch(open_rows)
     flushed.write.mode("errorifexists").parquet(f"{work}/flushed")
     return emitted.unionByName(spark.read.parquet(f"{work}/flushed").select(*BURST_COLUMNS))
+
+
+# Reference SQL (DuckDB) of the final bursts over the whole message table.
+FEED_BURSTS_SQL = """
+WITH m AS (
+  SELECT seq, gateway_id, received_at,
+         epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY gateway_id ORDER BY received_at, seq)
+           AS gap
+  FROM messages),
+s AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY gateway_id ORDER BY received_at, seq ROWS UNBOUNDED PRECEDING) AS sid
+      FROM m),
+p AS (SELECT *, min(received_at) OVER (PARTITION BY gateway_id, sid) AS session_start,
+             row_number() OVER (PARTITION BY gateway_id, sid ORDER BY received_at, seq) - 1 AS i
+      FROM s)
+SELECT seq, gateway_id, received_at, session_start, CAST(i // 100 AS INTEGER) AS burst_no,
+       first_value(received_at) OVER (PARTITION BY gateway_id, sid, i // 100 ORDER BY i) AS burst_start,
+       CAST(i % 100 AS INTEGER) AS position
+FROM p
+"""

@@ -12,7 +12,7 @@ from meshlake.plans import messages as M
 from meshlake.plans import telemetry as T
 from meshlake.sources.tables import read_table
 from meshlake.streaming import feed, ingest
-from tests.oracle import spark_rows
+from tests.oracle import assert_same, spark_rows
 
 
 def capture_copy(src: str, tables: list[str]) -> str:
@@ -47,6 +47,15 @@ def test_feed_stream_one_event_per_row(spark, sf001):
     assert out.select("seq").distinct().count() == out.count()
 
 
+def test_debounce_stream_matches_sql(spark, sf001, duck001):
+    assert_same(feed.feed_debounce_stream(spark, sf001), duck001, feed.FEED_BURSTS_SQL, "bursts")
+
+
+def test_series_matches_sql(spark, sf001, duck001, odd, duck_odd):
+    assert_same(T.telemetry_series(spark, sf001), duck001, T.SERIES_POINTS_SQL, "series")
+    assert_same(T.telemetry_series(spark, odd), duck_odd, T.SERIES_POINTS_SQL, "series odd")
+
+
 def test_debounce_stream_equals_batch(spark, sf001):
     stream = feed.feed_debounce_stream(spark, sf001)
     batch = feed.debounce_batch(read_table(spark, sf001, "messages"))
