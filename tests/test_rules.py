@@ -202,3 +202,18 @@ def test_repeater_register_and_toggle(spark):
     assert again[2] == reg[2].id
     tog = {r.seq: (r.outcome, r.enabled) for r in rg.repeater_set_enabled(req, log).collect()}
     assert tog == {5: ("done", True), 6: ("bad_id", None)}
+
+
+@pytest.mark.parametrize("text", ["nan", "NaN", "inf", "-Infinity", "+1.5", "1e3", ".5", "5.", " 5 ", "0x10",
+                                  "1d", "1f", "1_000", "1__0", "_1", "1E+2", "abc", "", "1.5.2", "--1"])
+def test_python_float_syntax(spark, text):
+    from meshlake.functions.readings import python_float
+    got = spark.createDataFrame([(text,)], "t string").select(python_float(F.col("t"))).first()[0]
+    try:
+        want = float(text)
+    except ValueError:
+        want = None
+    if want is None or want != want:
+        assert (got is None) == (want is None)
+    else:
+        assert got == want
