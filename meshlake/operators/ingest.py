@@ -128,9 +128,18 @@ def direct_message_normalize(events: DataFrame, index: DataFrame) -> DataFrame:
     return ev.select(*[cols[c].alias(c) for c in MESSAGE_COLUMNS])
 
 
+def message_union(*producers: DataFrame) -> DataFrame:
+    """Bag union of message rows from channel, direct and outbound producers, in the stored columns."""
+    rows = [p.select(*MESSAGE_COLUMNS) for p in producers]
+    out = rows[0]
+    for more in rows[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def message_ingest(events: DataFrame, slots: DataFrame, contacts: DataFrame) -> DataFrame:
     """Captured events of whole polls to stored message rows (one per message event)."""
     routed = drained_messages(events)
     chan = channel_message_normalize(routed.filter(F.col("route") == "CHAN"), channel_list(slots))
     priv = direct_message_normalize(routed.filter(F.col("route") == "PRIV"), contact_prefix_index(contacts))
-    return chan.unionByName(priv)
+    return message_union(chan, priv)

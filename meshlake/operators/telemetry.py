@@ -224,16 +224,20 @@ def collected_readings(repeaters: DataFrame, contacts: DataFrame, attempts: Data
     return latest_per_key(out, ["repeater_id", "recorded_at"], [F.col("request_id").asc()])
 
 
-def telemetry_collect(repeaters: DataFrame, contacts: DataFrame, attempts: DataFrame,
-                      responses: DataFrame) -> DataFrame:
-    """Metric rows of one collection run, in the store's long form."""
-    readings = collected_readings(repeaters, contacts, attempts, responses)
+def metrics_unpivot(readings: DataFrame) -> DataFrame:
+    """One wide reading to 2-5 long metric rows sharing its time; missing sensors give no row."""
     long = readings.unpivot(["recorded_at", "repeater_id", "repeater_name"], METRICS,
                             "metric_key", "metric_value")
     return long.filter(F.col("metric_value").isNotNull()).select(
         "recorded_at", "repeater_id", "repeater_name", "metric_key", "metric_value")
 
 
+def telemetry_collect(repeaters: DataFrame, contacts: DataFrame, attempts: DataFrame,
+                      responses: DataFrame) -> DataFrame:
+    """Metric rows of one collection run, in the store's long form."""
+    return metrics_unpivot(collected_readings(repeaters, contacts, attempts, responses))
+
+
 def live_telemetry_report(contacts: DataFrame, attempts: DataFrame, responses: DataFrame) -> DataFrame:
     """Live report per answered status request: the contact, the nested status and its sensors.
 

@@ -12,6 +12,7 @@ from meshlake.operators import sessions as ss
 from meshlake.operators.registry import REPEATER_COLUMNS
 from meshlake.plans.messages import sql_strip
 from meshlake.session import new_work_dir, shared_dir, use_utc
+from meshlake.sources.conform import version_conform
 from meshlake.sources.tables import read_table, version_append, write_new
 
 UTC = timezone.utc
@@ -127,6 +128,19 @@ def version_log_compact(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def version_logs_conform(spark: SparkSession, root: str, as_of: datetime = SESSIONS_AS_OF) -> DataFrame:
+    """Conform the repeater, user and token logs; problem rows go to quarantine, the rest to new folders."""
+    out = new_work_dir(spark, "version-logs-conform")
+    parts = []
+    for table, key in [("repeaters", "id"), ("users", "email"), ("tokens", "token")]:
+        checked = version_conform(_read(spark, root, table), table, as_of)
+        write_new(checked, f"{out}/{table}")
+        done = spark.read.parquet(f"{out}/{table}")
+        write_new(done.filter(~F.col("ok")), f"{out}/quarantine/{table}")
+        parts.append(done.select(F.lit(table).alias("table"), "seq", F.col(key).alias("key"), "ok", "problem"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def users_current(spark: SparkSession, root: str) -> DataFrame:
     """Current version of every user."""
     return ss.users_current(_read(spark, root, "users"))
@@ -448,3 +462,19 @@ BATCH_CHANGE_OUTCOMES_SQL = f"""
 WITH {_JUDGED.replace("{requests}", _REQUESTS)}
 SELECT seq, route, outcome, CASE WHEN route <> 'repeater_add' THEN rid END AS id FROM o
 """
+
+VERSION_LOG_PROBLEMS_SQL = """
+SELECT 'repeaters' AS "table", seq, id AS key, problem IS NULL AS ok, problem
+FROM (SELECT *, CASE WHEN coalesce(name, '') = '' THEN 'missing_name'
+                     WHEN coalesce(public_key, '') = '' THEN 'missing_public_key' END AS problem FROM repeaters)
+UNION ALL
+SELECT 'users', seq, email, problem IS NULL, problem
+FROM (SELECT *, CASE WHEN coalesce(email, '') = '' THEN 'missing_email'
+                     WHEN coalesce(password_hash, '') = '' THEN 'missing_password_hash'
+                     WHEN coalesce(username, '') = '' THEN 'missing_username' END AS problem FROM users)
+UNION ALL
+SELECT 'tokens', seq, token, problem IS NULL, problem
+FROM (SELECT *, CASE WHEN coalesce(token, '') = '' THEN 'missing_token'
+                     WHEN coalesce(email, '') = '' THEN 'missing_email'
+                     WHEN expires_at IS NULL THEN 'missing_expires_at' END AS problem FROM tokens)
+"""

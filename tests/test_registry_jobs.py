@@ -42,3 +42,21 @@ def test_job_matches_reference_sql(spark, sf001, duck001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_same(job(spark, odd), duck_odd, sql, job.__name__)
+
+
+def test_version_logs_conform(spark, sf001, duck001, odd, duck_odd):
+    assert_same(R.version_logs_conform(spark, sf001), duck001, R.VERSION_LOG_PROBLEMS_SQL, "conform")
+    assert_same(R.version_logs_conform(spark, odd), duck_odd, R.VERSION_LOG_PROBLEMS_SQL, "conform odd")
+
+
+def test_version_conform_fills_defaults(spark):
+    from datetime import datetime, timezone
+    from meshlake.sources.conform import version_conform
+    from meshlake.sources.tables import SCHEMAS
+    as_of = datetime(2026, 1, 15, tzinfo=timezone.utc)
+    rows = spark.createDataFrame([(1, None, 1, "r", "k", None, None, None), (2, "x", 1, "", "k", "p", False, as_of)],
+                                 SCHEMAS["repeaters"])
+    got = {r.seq: r for r in version_conform(rows, "repeaters", as_of).collect()}
+    assert got[1].ok and got[1].password == "" and got[1].enabled and got[1].id is not None
+    assert got[1].created_at.replace(tzinfo=None) == as_of.replace(tzinfo=None)
+    assert not got[2].ok and got[2].problem == "missing_name"
