@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshlake.functions.readings import (SENSOR_TYPES, battery_percentage, battery_volts, first_reading,
@@ -153,32 +153,40 @@ def sensor_extract(sensors: DataFrame) -> DataFrame:
     return sensors.select("seq", *[c.alias(k) for k, c in sensor_values().items()])
 
 
-def _next_within(left: DataFrame, left_keys: list[str], left_time: str, right: DataFrame,
-                 right_time: str, keys: list[str], window_seconds: int, pick: str) -> DataFrame:
-    """For each left row, the first right row with ``left_time <= right_time <= left_time + window``.
+def _with_next_sensor_request(requests: DataFrame, keys: list[str]) -> DataFrame:
+    """Answered status requests with the next sensor request sent within 60 s of the answer.
 
-    An as-of style join on ``keys`` made an equi-join by time buckets as wide
-    as the window: each left row looks in its own bucket and the next one.
-    The left row travels through the join as one struct and is restored by
-    the aggregation, so no second join is needed.  ``left_keys`` identify a
-    left row.  Returns the left rows with a ``_next`` struct (``t``, ``id``),
-    null when nothing falls in the window.
+    ``requests`` holds correlated requests (``request_id``, ``kind``,
+    ``answered``, ``response_at``, ``response_seq``, ``first_sent_at``) and the
+    ``keys`` that tie a sensor request to a status request.  Status answers and
+    sensor requests are put on one time line and cut into 60 s buckets; a
+    status answer is also looked up in the following bucket.  Inside a
+    (keys, bucket) partition, ordered by time descending, the nearest sensor
+    request at or after an answer is the last one seen before it, which a
+    running window finds in one pass.  The result adds ``_next``, a struct of
+    the sensor request's send time, id and answer, or null.
     """
-    lt = F.col(left_time)
-    lb = (left.withColumn("_left", F.struct(*left.columns))
-              .select("_left", *left_keys, *[k for k in keys if k not in left_keys], lt.alias("_lt"))
-              .withColumn("_b", F.explode(F.array(_bucket(F.col("_lt"), window_seconds),
-                                                  _bucket(F.col("_lt"), window_seconds) + 1))))
-    rb = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                      _bucket(F.col(right_time), window_seconds).alias("_rb"),
-                      F.struct(F.col(right_time).alias("t"), F.col(pick).alias("id")).alias("_r"))
-    cond = [lb["_b"] == rb["_rb"], *[lb[k] == rb[f"_r_{k}"] for k in keys],
-            rb["_r.t"] >= lb["_lt"],
-            rb["_r.t"] <= lb["_lt"] + F.make_dt_interval(secs=F.lit(window_seconds))]
-    joined = lb.join(rb, cond, "left")
-    found = joined.groupBy(*[F.col(k) for k in left_keys]).agg(
-        F.first("_left").alias("_left"), F.min("_r").alias("_next"))
-    return found.select("_left.*", "_next")
+    is_status = (F.col("kind") == "STATUS") & F.col("answered")
+    is_sensor = F.col("kind") == "TELEMETRY"
+    t = F.when(is_status, F.col("response_at")).otherwise(F.col("first_sent_at"))
+    rows = (requests.filter(is_status | is_sensor)
+                    .withColumn("_status", is_status)
+                    .withColumn("_t", t)
+                    .withColumn("_b", F.explode(F.when(
+                        is_status, F.array(_bucket(t, SENSOR_WINDOW_SECONDS), _bucket(t, SENSOR_WINDOW_SECONDS) + 1))
+                        .otherwise(F.array(_bucket(t, SENSOR_WINDOW_SECONDS))))))
+    order = Window.partitionBy(*keys, "_b").orderBy(
+        F.col("_t").desc(), F.col("_status").asc(), F.col("request_id").desc()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sensor = F.when(~F.col("_status"), F.struct(F.col("first_sent_at").alias("t"), F.col("request_id").alias("id"),
+                                                 F.col("response_seq").alias("seq")))
+    found = rows.withColumn("_cand", F.last(sensor, ignorenulls=True).over(order)).filter(F.col("_status"))
+    in_window = F.when(F.col("_cand.t") <= F.col("_t") + F.make_dt_interval(secs=F.lit(SENSOR_WINDOW_SECONDS)),
+                       F.col("_cand"))
+    carried = [c for c in requests.columns if c not in keys and c != "request_id"]
+    return (found.withColumn("_cand", in_window)
+                 .groupBy(*keys, "request_id")
+                 .agg(*[F.first(c).alias(c) for c in carried], F.min("_cand").alias("_next")))
 
 
 def _targets(repeaters: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -194,9 +202,8 @@ def collected_readings(repeaters: DataFrame, contacts: DataFrame, attempts: Data
                        responses: DataFrame) -> DataFrame:
     """One row per reading: repeater, receive time, battery and sensor values.
 
-    The correlated requests of the targets feed both sides of the
-    next-sensor-request lookup, which carries the sensor request's response
-    with it, so the correlation is planned once.
+    The correlated requests of the targets are computed once and the
+    next-sensor-request lookup runs over them in a single windowed pass.
     """
     targets = _targets(repeaters, contacts)
     corr = response_correlate(attempts, responses).withColumn(
@@ -204,12 +211,8 @@ def collected_readings(repeaters: DataFrame, contacts: DataFrame, attempts: Data
     per_repeater = corr.join(targets, ["gateway_id", "_lkey"]).select(
         "repeater_id", "repeater_name", "request_id", "kind", "answered", "response_seq", "response_at",
         "first_sent_at")
-    status_req = per_repeater.filter((F.col("kind") == "STATUS") & F.col("answered"))
-    sensor_req = per_repeater.filter(F.col("kind") == "TELEMETRY").select(
-        "repeater_id", "first_sent_at", F.struct("request_id", "response_seq").alias("rq"))
-    with_next = _next_within(status_req, ["request_id", "repeater_id"], "response_at", sensor_req,
-                             "first_sent_at", ["repeater_id"], SENSOR_WINDOW_SECONDS, "rq")
-    readings = with_next.withColumn("_sensor_seq", F.col("_next.id.response_seq"))
+    with_next = _with_next_sensor_request(per_repeater, ["repeater_id"])
+    readings = with_next.withColumn("_sensor_seq", F.col("_next.seq"))
     answers = distinct_responses(responses).select("seq", "kind", "status", "lpp")
     status = answers.filter(F.col("kind") == "STATUS").select(F.col("seq").alias("response_seq"), "status")
     sensors = answers.filter(F.col("kind") == "TELEMETRY").select(F.col("seq").alias("_sensor_seq"), "lpp")
@@ -247,14 +250,8 @@ def live_telemetry_report(contacts: DataFrame, attempts: DataFrame, responses: D
     """
     corr = response_correlate(attempts, responses).withColumn(
         "_lkey", F.lower(F.coalesce("public_key", F.lit(""))))
-    status_req = corr.filter((F.col("kind") == "STATUS") & F.col("answered"))
-    sensor_req = corr.filter(F.col("kind") == "TELEMETRY").select(
-        "gateway_id", "_lkey", "first_sent_at", F.col("request_id").alias("rq"))
-    with_next = _next_within(status_req, ["request_id"], "response_at", sensor_req, "first_sent_at",
-                             ["gateway_id", "_lkey"], SENSOR_WINDOW_SECONDS, "rq")
-    sensor_answer = corr.filter(F.col("kind") == "TELEMETRY").select(
-        F.col("request_id").alias("_sensor_request"), F.col("response_seq").alias("_sensor_seq"))
-    r = with_next.withColumn("_sensor_request", F.col("_next.id")).join(sensor_answer, "_sensor_request", "left")
+    with_next = _with_next_sensor_request(corr, ["gateway_id", "_lkey"])
+    r = with_next.withColumn("_sensor_seq", F.col("_next.seq"))
     r = r.join(status_responses(responses).select(F.col("seq").alias("response_seq"), "status"), "response_seq")
     r = r.join(sensor_responses(responses).select(F.col("seq").alias("_sensor_seq"), "lpp"), "_sensor_seq", "left")
     r = first_by_key_prefix(r.withColumn("_search", F.when(F.col("_lkey") != "", F.col("_lkey"))), contacts,

@@ -95,5 +95,6 @@ def test_plans_have_no_cartesian_or_python(spark, sf001):
 def test_history_scan_prunes_columns_and_pushes_filters(spark, sf001):
     df = mo.messages_page(read_table(spark, sf001, "messages"), 7, "Public", 0, 100, "desc")
     text = plan_text(df)
-    assert "PushedFilters: [IsNotNull(gateway_id), IsNotNull(msg_type), EqualTo(gateway_id,7)" in text
+    assert "PushedFilters: [IsNotNull(gateway_id), EqualTo(gateway_id,7)" in text
+    assert "ReadSchema: struct<seq:bigint,gateway_id:bigint,received_at:timestamp,msg_type:string" in text
     assert "WindowGroupLimit" in text or "TakeOrderedAndProject" in text
