@@ -77,7 +77,11 @@ def debounce_batch(messages: DataFrame) -> DataFrame:
     """The same bursts computed over a finite set of rows.
 
     A session starts where the gap to the gateway's previous row exceeds one
-    second; a gap of exactly one second stays in the session.
+    second; a gap of exactly one second stays in the session.  Sessions are
+    found with a window per gateway, so this form is meant for bounded sets:
+    the rows still open when a finite stream run ends (at most the watermark
+    delay of traffic per gateway) and tests.  Whole histories go through the
+    stream, whose state holds one open session per gateway.
     """
     order = Window.partitionBy("gateway_id").orderBy("received_at", "seq")
     gap = F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(order))
