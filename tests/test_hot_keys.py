@@ -12,6 +12,7 @@ T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def hot_poll_events(spark, hot=6000, cold_polls=40):
+    # Made-up radio events for the test: one poll far larger than the others.
     rows = []
     seq = 0
     for i in range(hot):

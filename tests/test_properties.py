@@ -11,6 +11,7 @@ from meshlake.operators import messages as mo
 from meshlake.sources.tables import SCHEMAS
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
+# Generated, made-up message texts and senders for the test.
 TEXTS = st.sampled_from(["hi", "hi ", "Hi", "hé", "hé", "", "a: b", "😀", "x" * 300])
 
 message = st.tuples(

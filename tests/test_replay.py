@@ -107,6 +107,7 @@ def test_replay_matches_brute_force_on_request_log(spark, sf001):
 
 
 def test_replay_on_hand_built_rows(spark):
+    # Made-up repeaters and change requests for the test.
     t0 = datetime(2026, 1, 1, tzinfo=UTC)
     a, b = "11111111-1111-4111-8111-111111111111", "22222222-2222-4222-8222-222222222222"
     log = spark.createDataFrame([

@@ -28,6 +28,7 @@ def sensors(spark, entries_list):
 
 
 def test_sensor_first_parseable_value_and_rounding(spark):
+    # Made-up sensor payloads, some deliberately malformed, for the test.
     got = sensors(spark, [
         [(1, "temperature", "23.5"), (2, "humidity", "62.0"), (3, "barometer", "1012.5")],
         [(1, "temperature", "18.0")],
@@ -122,6 +123,7 @@ def slots(spark, rows):
 
 
 def test_channel_rules(spark):
+    # Made-up slot snapshots and requests for the test.
     zero = bytes(16)
     s = slots(spark, [(1, 0, False, None, "test", b"\x01" * 16), (1, 1, False, None, "general", b"\x02" * 16),
                       (2, 0, False, None, "general", b"\x03" * 16), (2, 1, False, None, "", zero),
@@ -147,6 +149,7 @@ def test_channel_rules(spark):
 
 
 def repeater_log(spark):
+    # Made-up repeaters, keys and passwords for the test.
     t0 = datetime(2026, 1, 1, tzinfo=UTC)
     rows = [
         (1, "11111111-1111-4111-8111-111111111111", 1, "old-name", "old-key", "pw", True, t0),
