@@ -42,9 +42,13 @@ def _trigger(writer, interval: str | None):
 
 
 def start_message_ingest(spark: SparkSession, capture_folder: str, dims_root: str, store: str,
-                         checkpoint: str, interval: str | None = MESSAGE_POLL_INTERVAL) -> StreamingQuery:
-    """Start the message ingest stream; ``interval=None`` processes what is there and stops."""
-    events = capture_stream(spark, capture_folder, "message_events")
+                         checkpoint: str, interval: str | None = MESSAGE_POLL_INTERVAL,
+                         max_files: int | None = None) -> StreamingQuery:
+    """Start the message ingest stream; ``interval=None`` processes what is there and stops.
+
+    ``max_files`` bounds the capture files per micro-batch (back-pressure).
+    """
+    events = capture_stream(spark, capture_folder, "message_events", max_files)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         slots = read_table(spark, dims_root, "channel_slots")
@@ -83,14 +87,15 @@ def _as_source(df: DataFrame, source: str) -> DataFrame:
 
 
 def start_telemetry_ingest(spark: SparkSession, capture_folder: str, dims_root: str, store: str,
-                           checkpoint: str, interval: str | None = TELEMETRY_POLL_INTERVAL) -> StreamingQuery:
+                           checkpoint: str, interval: str | None = TELEMETRY_POLL_INTERVAL,
+                           max_files: int | None = None) -> StreamingQuery:
     """Start scheduled telemetry collection over captured attempts and responses.
 
     Both capture streams are merged into one stream so that a request and its
     responses that arrive together are collected in the same micro-batch.
     """
-    attempts = capture_stream(spark, capture_folder, "request_attempts")
-    responses = capture_stream(spark, capture_folder, "device_responses")
+    attempts = capture_stream(spark, capture_folder, "request_attempts", max_files)
+    responses = capture_stream(spark, capture_folder, "device_responses", max_files)
     merged = _as_source(attempts, "attempt").unionByName(_as_source(responses, "response"))
 
     def collect_batch(batch: DataFrame, batch_id: int) -> None:
