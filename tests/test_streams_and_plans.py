@@ -98,3 +98,32 @@ def test_history_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "PushedFilters: [IsNotNull(gateway_id), EqualTo(gateway_id,7)" in text
     assert "ReadSchema: struct<seq:bigint,gateway_id:bigint,received_at:timestamp,msg_type:string" in text
     assert "WindowGroupLimit" in text or "TakeOrderedAndProject" in text
+
+
+def test_stream_over_several_files_with_restart_equals_batch(spark, sf001):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(sf001, "message_events.parquet"))
+    polls = sorted(set(table.column("poll_id").to_pylist()))
+    cuts = [polls[len(polls) * i // 4] for i in range(4)] + [polls[-1] + 1]
+    folder = tempfile.mkdtemp(prefix="captures-")
+    parts = []
+    for i in range(4):
+        mask = pc.and_(pc.greater_equal(table.column("poll_id"), cuts[i]), pc.less(table.column("poll_id"), cuts[i + 1]))
+        parts.append(table.filter(mask))
+    work = tempfile.mkdtemp(prefix="stream-")
+    for i in range(2):
+        pq.write_table(parts[i], os.path.join(folder, f"message_events-{i}.parquet"))
+    ingest.start_message_ingest(spark, folder, sf001, f"{work}/store", f"{work}/ckpt", interval=None,
+                                max_files=1).awaitTermination()
+    for i in range(2, 4):
+        pq.write_table(parts[i], os.path.join(folder, f"message_events-{i}.parquet"))
+    ingest.start_message_ingest(spark, folder, sf001, f"{work}/store", f"{work}/ckpt", interval=None,
+                                max_files=1).awaitTermination()
+    loads = {r.load_id for r in spark.read.parquet(f"{work}/store").select("load_id").distinct().collect()}
+    assert len(loads) == 4
+    stored = ingest.read_ingested_messages(spark, f"{work}/store")
+    batch = message_ingest(read_table(spark, sf001, "message_events"), read_table(spark, sf001, "channel_slots"),
+                           read_table(spark, sf001, "contacts"))
+    assert spark_rows(stored) == spark_rows(batch)
