@@ -239,14 +239,13 @@ def repeater_delete(requests: DataFrame, repeaters: DataFrame) -> DataFrame:
     return repeaters.join(deleted_ids(requests, repeaters), "id", "left_anti").select(*REPEATER_COLUMNS)
 
 
-def repeater_changes_apply(requests: DataFrame, repeaters: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply a whole batch; returns (outcome per request, new log).
+def judge_changes(requests: DataFrame, repeaters: DataFrame) -> DataFrame:
+    """Every repeater request of a batch with its outcome against the log before the batch."""
+    return _outcomes(_judged(requests, repeaters))
 
-    The new log is the old one plus the created, updated and toggled versions,
-    without any row of deleted repeaters.  New versions get ``seq`` values
-    above the log's highest.
-    """
-    j = _outcomes(_judged(requests, repeaters)).cache()
+
+def apply_judged(j: DataFrame, repeaters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From judged requests to (outcome per request, new log)."""
     outcomes = j.select("seq", "route", "outcome", "id")
     created = j.filter(F.col("outcome") == "created").select(
         "seq", "id", "gateway_id", F.col("_name").alias("name"), F.col("_key").alias("public_key"),
@@ -260,6 +259,17 @@ def repeater_changes_apply(requests: DataFrame, repeaters: DataFrame) -> tuple[D
     return outcomes, log.join(gone, "id", "left_anti").select(*REPEATER_COLUMNS)
 
 
+def repeater_changes_apply(requests: DataFrame, repeaters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply a whole batch; returns (outcome per request, new log).
+
+    The new log is the old one plus the created, updated and toggled versions,
+    without any row of deleted repeaters.  New versions get ``seq`` values
+    above the log's highest.  The judged batch feeds both results, so it is
+    kept in memory for the two writes.
+    """
+    return apply_judged(judge_changes(requests, repeaters).cache(), repeaters)
+
+
 def _touched(pending: DataFrame, current: DataFrame) -> DataFrame:
     """(seq, resource) pairs: the repeater ids and public keys each pending request reads or changes.
 
@@ -301,7 +311,7 @@ def repeater_change_replay(requests: DataFrame, repeaters: DataFrame,
     log = repeaters.select(*REPEATER_COLUMNS).checkpoint()
     decided = [invalid]
     rounds = 0
-    while pending.limit(1).count() > 0:
+    while not pending.isEmpty():
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"replay did not finish within {max_rounds} rounds")
@@ -309,12 +319,12 @@ def repeater_change_replay(requests: DataFrame, repeaters: DataFrame,
         first = touched.groupBy("_res").agg(F.min("seq").alias("_first"))
         blocked = (touched.join(first, "_res").filter(F.col("seq") != F.col("_first"))
                           .select("seq").distinct())
-        ready_seqs = pending.select("seq").join(blocked, "seq", "left_anti")
-        ready = requests.join(ready_seqs, "seq", "left_semi")
-        outcomes, log = repeater_changes_apply(ready, log)
-        decided.append(outcomes.checkpoint())
+        ready = requests.join(pending.select("seq").join(blocked, "seq", "left_anti"), "seq", "left_semi")
+        judged = judge_changes(ready, log).checkpoint()
+        outcomes, log = apply_judged(judged, log)
+        decided.append(outcomes)
         log = log.checkpoint()
-        pending = pending.join(ready_seqs, "seq", "left_anti").checkpoint()
+        pending = pending.join(judged.select("seq"), "seq", "left_anti").checkpoint()
     result = decided[0]
     for part in decided[1:]:
         result = result.unionByName(part)
