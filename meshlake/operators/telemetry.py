@@ -270,20 +270,26 @@ def live_telemetry_report(contacts: DataFrame, attempts: DataFrame, responses: D
                     *[c.alias(k) for k, c in report.items()], sensors.alias("sensors"))
 
 
-def telemetry_history(telemetry: DataFrame, repeater_ids: DataFrame, keys: list[str], start: datetime,
-                      end: datetime) -> DataFrame:
-    """Rows of the given repeaters for a key list and an inclusive time range, ranked by key then time.
+def history_rows(telemetry: DataFrame, repeater_ids: DataFrame, keys: list[str], start: datetime,
+                 end: datetime) -> DataFrame:
+    """Rows of the given repeaters for a key list and an inclusive time range; duplicates kept.
 
     ``repeater_ids`` is a DataFrame with one ``repeater_id`` column (usually
-    one row).  Duplicates are kept.  On a monthly store (with a ``ym``
-    column) the bounds also prune months, which Spark does not derive from
-    the timestamp filter by itself.
+    one row, so its broadcast is bounded).  The key list and the bounds reach
+    the Parquet scan; on a monthly store (with a ``ym`` column) the bounds
+    also prune months, which Spark does not derive from the timestamp filter.
     """
     if "ym" in telemetry.columns:
         telemetry = telemetry.filter(F.col("ym").between(month_key(F.lit(start)), month_key(F.lit(end))))
-    rows = (telemetry.filter(F.col("metric_key").isin(*keys) &
+    return (telemetry.filter(F.col("metric_key").isin(*keys) &
                              F.col("recorded_at").between(F.lit(start), F.lit(end)))
                      .join(F.broadcast(repeater_ids.select("repeater_id")), "repeater_id", "left_semi"))
+
+
+def telemetry_history(telemetry: DataFrame, repeater_ids: DataFrame, keys: list[str], start: datetime,
+                      end: datetime) -> DataFrame:
+    """History rows (``history_rows``) ranked by key, then time, then seq."""
+    rows = history_rows(telemetry, repeater_ids, keys, start, end)
     ranked = with_rank(rows, [F.col("metric_key").asc(), F.col("recorded_at").asc(), F.col("seq").asc()])
     return ranked.select(F.col("rank").cast("int").alias("rank"), "seq", "metric_key", "recorded_at",
                          "metric_value")

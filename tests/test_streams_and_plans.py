@@ -127,3 +127,25 @@ def test_stream_over_several_files_with_restart_equals_batch(spark, sf001):
     batch = message_ingest(read_table(spark, sf001, "message_events"), read_table(spark, sf001, "channel_slots"),
                            read_table(spark, sf001, "contacts"))
     assert spark_rows(stored) == spark_rows(batch)
+
+
+def test_telemetry_history_pushes_keys_and_time_bounds(spark, sf001):
+    from meshlake.operators import telemetry as tm
+    telemetry = read_table(spark, sf001, "repeater_telemetry")
+    ids = telemetry.select("repeater_id").limit(1)
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        scan = plan_text(tm.history_rows(telemetry, ids, ["battery_voltage", "temperature_c"], T.HISTORY_START,
+                                         T.HISTORY_END))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    assert "In(metric_key, [battery_voltage,temperature_c])" in scan
+    assert "GreaterThanOrEqual(recorded_at" in scan and "LessThanOrEqual(recorded_at" in scan
+
+
+def test_current_versions_limit_before_the_shuffle(spark, sf001):
+    from meshlake.operators.registry import repeaters_current
+    text = plan_text(repeaters_current(read_table(spark, sf001, "repeaters")))
+    partial = text.index("WindowGroupLimit")
+    assert "Partial" in text[partial:] and text.index("Exchange") < text.rindex("Partial")
