@@ -220,3 +220,42 @@ def test_python_float_syntax(spark, text):
         assert (got is None) == (want is None)
     else:
         assert got == want
+
+
+def test_history_deduplicates_before_filtering(spark):
+    # Made-up messages for the test: the older copy names the channel, the newer one does not.
+    t1, t2 = datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 1, 2, tzinfo=UTC)
+    rows = [(1, 7, t1, "CHAN", 0, "Public", 5, "", "ann", 1, 0.0, "hello", 0, ""),
+            (2, 7, t2, "CHAN", 0, "Renamed", 5, "", "ann", 2, 0.0, "hello", 0, ""),
+            (3, 7, t1, "CHAN", 0, "Public", 6, "", "bob", 1, 0.0, "kept", 0, ""),
+            (4, 7, t1, "PRIV", -1, "", 6, "abc", "eve", 1, 0.0, "direct", 0, "")]
+    from meshlake.operators import messages as mo
+    df = spark.createDataFrame(rows, SCHEMAS["messages"])
+    page = [r.text for r in mo.messages_page(df, 7, " Public ", 0, 100, "asc").collect()]
+    assert page == ["kept"]
+    assert mo.messages_page(df, 7, "public", 0, 100, "asc").count() == 0
+    with pytest.raises(ValueError):
+        mo.messages_page(df, 7, "   ", 0, 100, "asc")
+
+
+def test_token_expiry_is_strict(spark):
+    from meshlake.operators import sessions as ss
+    as_of = datetime(2026, 1, 15, tzinfo=UTC)
+    # Made-up accounts and tokens for the test.
+    users = spark.createDataFrame([(1, "a@x", "h", "a", True, "", as_of), (2, "b@x", "h", "b", True, "", as_of),
+                                   (3, "b@x", "h", "b", False, "", datetime(2026, 1, 16, tzinfo=UTC))],
+                                  SCHEMAS["users"])
+    tokens = spark.createDataFrame([(1, "t-at", "a@x", as_of, as_of),
+                                    (2, "t-after", "a@x", as_of, datetime(2026, 1, 15, 0, 0, 1, tzinfo=UTC)),
+                                    (3, "t-inactive", "b@x", as_of, datetime(2026, 2, 1, tzinfo=UTC))],
+                                   SCHEMAS["tokens"])
+    assert [r.token for r in ss.valid_tokens(tokens, users, as_of).collect()] == ["t-after"]
+    kept = {r.token for r in ss.token_expire(tokens, as_of).collect()}
+    assert kept == {"t-after", "t-inactive"}
+
+
+def test_patch_keeps_password_unstripped(spark):
+    r1 = "11111111-1111-4111-8111-111111111111"
+    req = requests(spark, [(1, "repeater_patch", r1, None, None, "  secret  ")])
+    row = rg.repeater_patch(req, repeater_log(spark)).first()
+    assert (row.outcome, row.password, row.name) == ("updated", "  secret  ", "old-name")
