@@ -140,6 +140,9 @@ def status_report_struct() -> dict[str, Column]:
     }
 
 
+REPORT_FIELDS = ["battery", "uptime", "radio", "packets", "airtime", "pubkey_prefix"]
+
+
 def status_report(status: DataFrame) -> DataFrame:
     report = status_report_struct()
     return status.select("seq", *[c.alias(k) for k, c in report.items()])
@@ -213,16 +216,15 @@ def collected_readings(repeaters: DataFrame, contacts: DataFrame, attempts: Data
         "first_sent_at")
     with_next = _with_next_sensor_request(per_repeater, ["repeater_id"])
     readings = with_next.withColumn("_sensor_seq", F.col("_next.seq"))
-    answers = distinct_responses(responses).select("seq", "kind", "status", "lpp")
-    status = answers.filter(F.col("kind") == "STATUS").select(F.col("seq").alias("response_seq"), "status")
-    sensors = answers.filter(F.col("kind") == "TELEMETRY").select(F.col("seq").alias("_sensor_seq"), "lpp")
-    readings = readings.join(status, "response_seq", "left").join(sensors, "_sensor_seq", "left")
-    mv = F.col("status.bat")
-    values = {"battery_voltage": battery_volts(mv), "battery_percentage": battery_percentage(mv)}
-    values.update(sensor_values())
-    out = readings.select("repeater_id", "repeater_name", "request_id",
-                          F.col("response_at").alias("recorded_at"),
-                          *[v.cast("double").alias(k) for k, v in values.items()])
+    # Battery and sensor values are derived on the response tables, once per
+    # response, so the joins carry three numbers instead of the raw payloads.
+    battery = battery_level(status_responses(responses)).select(
+        F.col("seq").alias("response_seq"), F.col("volts").alias("battery_voltage"),
+        F.col("percentage").alias("battery_percentage"))
+    sensors = sensor_extract(sensor_responses(responses)).withColumnRenamed("seq", "_sensor_seq")
+    readings = readings.join(battery, "response_seq", "left").join(sensors, "_sensor_seq", "left")
+    out = readings.select("repeater_id", "repeater_name", "request_id", F.col("response_at").alias("recorded_at"),
+                          *[F.col(k).cast("double").alias(k) for k in METRICS])
     # Two requests answered by the same response describe the same reading.
     return latest_per_key(out, ["repeater_id", "recorded_at"], [F.col("request_id").asc()])
 
@@ -252,22 +254,22 @@ def live_telemetry_report(contacts: DataFrame, attempts: DataFrame, responses: D
         "_lkey", F.lower(F.coalesce("public_key", F.lit(""))))
     with_next = _with_next_sensor_request(corr, ["gateway_id", "_lkey"])
     r = with_next.withColumn("_sensor_seq", F.col("_next.seq"))
-    r = r.join(status_responses(responses).select(F.col("seq").alias("response_seq"), "status"), "response_seq")
-    r = r.join(sensor_responses(responses).select(F.col("seq").alias("_sensor_seq"), "lpp"), "_sensor_seq", "left")
+    reports = status_report(status_responses(responses)).withColumnRenamed("seq", "response_seq")
+    r = r.join(reports, "response_seq")
+    r = r.join(sensor_extract(sensor_responses(responses)).withColumnRenamed("seq", "_sensor_seq"), "_sensor_seq",
+               "left")
     r = first_by_key_prefix(r.withColumn("_search", F.when(F.col("_lkey") != "", F.col("_lkey"))), contacts,
                             "_search")
     names = contacts.select(
         "gateway_id", "position", F.col("adv_name").alias("contact_name"),
         F.col("public_key").alias("contact_key"))
     r = r.join(names, ["gateway_id", "position"], "left")
-    report = status_report_struct()
-    sv = sensor_values()
-    sensors = F.when(sv["temperature_c"].isNotNull() | sv["humidity_pct"].isNotNull() |
-                     sv["pressure_hpa"].isNotNull(),
-                     F.struct(*[c.alias(k) for k, c in sv.items()]))
+    any_reading = F.col("temperature_c").isNotNull() | F.col("humidity_pct").isNotNull() | \
+        F.col("pressure_hpa").isNotNull()
+    sensors = F.when(any_reading, F.struct(*list(SENSOR_TYPES)))
     return r.select("request_id", "gateway_id", F.col("response_at").alias("received_at"), "contact_name",
                     F.coalesce("contact_key", "public_key").alias("public_key"),
-                    *[c.alias(k) for k, c in report.items()], sensors.alias("sensors"))
+                    *REPORT_FIELDS, sensors.alias("sensors"))
 
 
 def history_rows(telemetry: DataFrame, repeater_ids: DataFrame, keys: list[str], start: datetime,
