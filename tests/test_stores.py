@@ -53,3 +53,18 @@ def test_store_history_reads_prune_months(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ym" in plan and "(ym#" in plan and ">= 202601)" in plan
     assert "EqualTo(gateway_id,7)" in plan
+
+
+def test_status_json_keeps_null_fields(spark, odd):
+    import glob
+    import json
+
+    from meshlake.plans import telemetry as T
+    back = T.status_json_export(spark, odd)
+    shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    folder = sorted(glob.glob(os.path.join(shared, "status-json-*")), key=os.path.getmtime)[-1]
+    docs = [json.loads(line) for path in glob.glob(os.path.join(folder, "part-*")) for line in open(path)]
+    assert len(docs) == back.count()
+    assert all(set(d) == {"seq", "battery", "uptime", "radio", "packets", "airtime", "pubkey_prefix"} for d in docs)
+    assert any(d["pubkey_prefix"] is None for d in docs)
+    assert sorted(d["seq"] for d in docs) == sorted(r.seq for r in back.collect())
