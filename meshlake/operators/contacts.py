@@ -111,12 +111,18 @@ def first_by_name(searches: DataFrame, contacts: DataFrame, text_col: str) -> Da
 
 
 def first_by_key_prefix(searches: DataFrame, contacts: DataFrame, key_col: str) -> DataFrame:
-    """Adds ``position``: lowest-position contact whose public key starts with the key, ignoring case."""
+    """Adds ``position``: lowest-position contact whose public key starts with the key, ignoring case.
+
+    Contact keys are expanded into their prefixes up to the longest search
+    key (a scalar subquery), so the expansion stays linear in the key length.
+    """
+    longest = searches.select(F.coalesce(F.max(F.length(F.col(key_col))), F.lit(0))).scalar()
     c = (contact_rows(contacts)
          .filter(F.col("public_key").isNotNull())
-         .select("gateway_id", "position", F.lower(F.col("public_key")).alias("_lk")))
+         .select("gateway_id", "position", F.lower(F.col("public_key")).alias("_lk"))
+         .withColumn("_n", F.least(F.length("_lk"), longest)))
     prefixes = c.select("gateway_id", "position", F.explode(
-        F.transform(F.sequence(F.lit(0), F.length("_lk")), lambda n: F.substring(F.col("_lk"), 1, n))
+        F.transform(F.sequence(F.lit(0), F.col("_n")), lambda n: F.substring(F.col("_lk"), 1, n))
     ).alias("_p"))
     # substring(s, 1, 0) is '', so the empty prefix is included as well.
     first = prefixes.groupBy("gateway_id", "_p").agg(F.min("position").alias("position"))
