@@ -97,8 +97,10 @@ def canonical_uuid(raw: Column) -> Column:
 def derived_uuid(*parts: Column) -> Column:
     """A name-based UUID (version 5 layout) from the SHA-256 of the parts.
 
-    The same parts always give the same id, so a replayed request creates the
-    same row instead of a second one.
+    The parts are joined with U+001F; pass times as epoch microseconds so the
+    text does not depend on a time zone or a print format.  The same parts
+    always give the same id, so a replayed request creates the same row
+    instead of a second one.
     """
     h = F.sha2(F.concat_ws("\u001f", *[p.cast("string") for p in parts]), 256)
     variant = F.substring(F.lit("89ab"), F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4 + 1, 1)

@@ -156,7 +156,7 @@ def _outcomes(judged: DataFrame) -> DataFrame:
                .otherwise(F.lit("deleted")))
     outcome = (F.when(is_add, add).when(is_patch, patch)
                 .when(F.col("route") == "repeater_delete", delete).otherwise(toggle))
-    new_id = derived_uuid(F.lit("repeater"), F.col("seq"), F.col("requested_at"), F.col("_key"))
+    new_id = derived_uuid(F.lit("repeater"), F.col("seq"), F.unix_micros("requested_at"), F.col("_key"))
     return (judged.withColumn("outcome", outcome)
                   .withColumn("id", F.when(is_add, F.when(outcome == "created", new_id)).otherwise(F.col("_rid"))))
 

@@ -478,3 +478,23 @@ FROM (SELECT *, CASE WHEN coalesce(token, '') = '' THEN 'missing_token'
                      WHEN coalesce(email, '') = '' THEN 'missing_email'
                      WHEN expires_at IS NULL THEN 'missing_expires_at' END AS problem FROM tokens)
 """
+
+_NEW_ID_HASH = ("sha256('repeater' || chr(31) || CAST(seq AS VARCHAR) || chr(31) || "
+                "CAST(epoch_us(requested_at) AS VARCHAR) || chr(31) || k)")
+_NEW_ID_HEX = (f"substr({_NEW_ID_HASH}, 1, 12) || '5' || substr({_NEW_ID_HASH}, 14, 3) || "
+               f"substr('89ab', CAST(('0x' || substr({_NEW_ID_HASH}, 17, 1)) AS INTEGER) % 4 + 1, 1) || "
+               f"substr({_NEW_ID_HASH}, 18, 15)")
+_NEW_ID = (f"substr({_NEW_ID_HEX}, 1, 8) || '-' || substr({_NEW_ID_HEX}, 9, 4) || '-' || substr({_NEW_ID_HEX}, 13, 4)"
+           f" || '-' || substr({_NEW_ID_HEX}, 17, 4) || '-' || substr({_NEW_ID_HEX}, 21, 12)")
+
+REGISTERED_REPEATERS_WITH_IDS_SQL = f"""
+SELECT r.seq, r.outcome, CASE WHEN r.outcome = 'created' THEN {_NEW_ID} END AS id,
+       r.name, r.public_key, r.password, r.enabled, r.created_at
+FROM ({REGISTERED_REPEATERS_SQL}) r JOIN ({_REQUESTS}) q USING (seq)
+"""
+
+BATCH_CHANGE_OUTCOMES_WITH_IDS_SQL = f"""
+SELECT b.seq, b.route, b.outcome,
+       CASE WHEN b.route = 'repeater_add' THEN CASE WHEN b.outcome = 'created' THEN {_NEW_ID} END ELSE b.id END AS id
+FROM ({BATCH_CHANGE_OUTCOMES_SQL}) b JOIN ({_REQUESTS}) q USING (seq)
+"""

@@ -47,7 +47,7 @@ def version_conform(df: DataFrame, table: str, as_of: datetime) -> DataFrame:
     out = out.withColumn(version, to_millis(F.coalesce(F.col(version), F.lit(as_of))))
     if table == "repeaters":
         out = out.withColumn("id", F.coalesce(F.col("id"), derived_uuid(F.lit("repeater"), F.col("public_key"),
-                                                                        F.col(version))))
+                                                                        F.unix_micros(version))))
     if table == "tokens":
         out = out.withColumn("expires_at", to_millis(F.col("expires_at")))
     problem = _required_problem(required)

@@ -34,6 +34,8 @@ CASES = [
     (R.repeater_set_enabled, R.TOGGLED_REPEATERS_SQL, same),
     (R.repeater_patch, R.PATCHED_REPEATERS_SQL, same),
     (R.repeater_changes_apply, R.BATCH_CHANGE_OUTCOMES_SQL, without_new_ids),
+    (R.repeater_register, R.REGISTERED_REPEATERS_WITH_IDS_SQL, same),
+    (R.repeater_changes_apply, R.BATCH_CHANGE_OUTCOMES_WITH_IDS_SQL, same),
 ]
 
 
