@@ -395,3 +395,17 @@ FROM (SELECT *, CASE WHEN coalesce(msg_type, '') = '' THEN 'missing_msg_type'
                      WHEN txt_type NOT BETWEEN 0 AND 255 THEN 'txt_type_range' END AS problem
       FROM f)
 """
+
+_ISO_RECEIVED = ("strftime(received_at, '%Y-%m-%dT%H:%M:%S') || CASE WHEN microsecond(received_at) % 1000000 = 0 "
+                 "THEN '' ELSE '.' || lpad(CAST(microsecond(received_at) % 1000000 AS VARCHAR), 6, '0') END "
+                 "|| '+00:00'")
+
+PUBLISHED_FEED_SQL = f"""
+SELECT seq, gateway_id, CAST(json_object('type', 'new_message', 'data', json_object(
+         'msg_type', msg_type, 'channel_idx', channel_idx, 'channel_name', channel_name,
+         'sender_name', sender_name, 'text', text, 'path_len', path_len, 'snr', CAST(snr AS DOUBLE),
+         'received_at', {_ISO_RECEIVED})) AS VARCHAR) AS event
+FROM messages
+"""
+
+FEED_EVENTS_SQL = f"SELECT seq, event FROM ({PUBLISHED_FEED_SQL})"

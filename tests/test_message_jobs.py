@@ -20,6 +20,7 @@ CASES = [
     (M.outbound_message_record, M.OUTBOUND_RECORDS_SQL),
     (M.messages_conform, M.CONFORMED_MESSAGES_SQL),
     (M.messages_compact, M.LATEST_MESSAGE_COPIES_SQL),
+    (M.feed_event, M.FEED_EVENTS_SQL),
 ]
 
 

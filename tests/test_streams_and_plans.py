@@ -41,8 +41,9 @@ def test_telemetry_stream_equals_batch(spark, sf001):
     assert spark_rows(telemetry_ingest_stream(spark, sf001)) == spark_rows(T.telemetry_collect(spark, sf001))
 
 
-def test_feed_stream_one_event_per_row(spark, sf001):
+def test_feed_stream_one_event_per_row(spark, sf001, duck001):
     out = feed.message_feed_stream(spark, sf001)
+    assert_same(out, duck001, M.PUBLISHED_FEED_SQL, "feed stream")
     assert out.count() == read_table(spark, sf001, "messages").count()
     assert out.select("seq").distinct().count() == out.count()
 
