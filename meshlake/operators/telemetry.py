@@ -32,6 +32,7 @@ from meshlake.sources.tables import month_key
 
 TIMEOUT_SECONDS = {"STATUS": 15, "TELEMETRY": 20}
 BUCKET_SECONDS = 20
+ANY_SENDER = "*"  # join key of keyless requests; never a hex key prefix
 SENSOR_WINDOW_SECONDS = 60
 METRICS = ["battery_voltage", "battery_percentage", "temperature_c", "humidity_pct", "pressure_hpa"]
 
@@ -74,20 +75,21 @@ def request_summary(attempts: DataFrame) -> DataFrame:
 
 def response_correlate(attempts: DataFrame, responses: DataFrame) -> DataFrame:
     """Each request with its first valid response (``response_seq``, ``response_at``) or nulls."""
-    att = (attempts.withColumn("_prefix", F.lower(F.substring("public_key", 1, 12)))
-              .withColumn("_keyless", F.coalesce(F.col("public_key"), F.lit("")) == "")
+    # A request for a keyless contact accepts any sender: responses are offered
+    # under their own prefix and under the wildcard key such requests look up,
+    # so both kinds of request are matched by one equi-join.
+    keyless = F.coalesce(F.col("public_key"), F.lit("")) == ""
+    att = (attempts.withColumn("_match", F.when(keyless, F.lit(ANY_SENDER))
+                                          .otherwise(F.lower(F.substring("public_key", 1, 12))))
               .withColumn("_until", F.col("sent_at") + F.make_dt_interval(
                   secs=_timeout(F.col("kind")).cast("decimal(8,6)")))
               .withColumn("bucket", F.explode(F.sequence(_bucket(F.col("sent_at"), BUCKET_SECONDS),
                                                          _bucket(F.col("_until"), BUCKET_SECONDS)))))
     resp = (distinct_responses(responses)
-            .select("seq", "gateway_id", "kind", "received_at", F.col("pubkey_prefix").alias("_prefix"))
+            .select("seq", "gateway_id", "kind", "received_at",
+                    F.explode(F.array(F.col("pubkey_prefix"), F.lit(ANY_SENDER))).alias("_match"))
             .withColumn("bucket", _bucket(F.col("received_at"), BUCKET_SECONDS)))
-    keyed = att.filter(~F.col("_keyless")).join(resp, ["gateway_id", "kind", "bucket", "_prefix"])
-    keyless = att.filter(F.col("_keyless")).drop("_prefix").join(resp.drop("_prefix"),
-                                                                 ["gateway_id", "kind", "bucket"])
-    cols = ["request_id", "seq", "received_at", "sent_at", "_until"]
-    hits = (keyed.select(*cols).unionByName(keyless.select(*cols))
+    hits = (att.join(resp, ["gateway_id", "kind", "bucket", "_match"])
                  .filter((F.col("received_at") >= F.col("sent_at")) & (F.col("received_at") <= F.col("_until")))
                  .groupBy("request_id")
                  .agg(F.min(F.struct("received_at", "seq")).alias("_first")))
