@@ -171,10 +171,3 @@ def channel_changes_apply(requests: DataFrame, slots: DataFrame) -> tuple[DataFr
     deleted = channel_release(requests, slots)
     outcomes = created.select("seq", "gateway_id", "outcome", "slot").unionByName(deleted)
     return snapshot_after(slots, created, deleted), outcomes
-
-
-def snapshot_as_slots(snapshot: DataFrame) -> DataFrame:
-    """A written snapshot (hex secrets) back in the slot table's shape."""
-    return snapshot.select("gateway_id", "slot", "failed", F.lit(None).cast("int").alias("channel_idx"),
-                           F.col("name").alias("channel_name"),
-                           F.unhex(F.col("secret_hex")).alias("channel_secret"))

@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meshlake.functions.text import iso_utc, strip_ws, to_millis
+from meshlake.functions.text import iso_utc, to_millis
 from meshlake.operators.contacts import contact_prefix_index
 from meshlake.operators.ordering import latest_per_key, small_rank, with_rank
 from meshlake.sources.tables import month_key
@@ -211,10 +211,6 @@ def feed_event(messages: DataFrame) -> DataFrame:
     return messages.select("seq", "gateway_id", event.alias("event"))
 
 
-CONFORM_PROBLEMS = ["missing_msg_type", "missing_text", "channel_idx_range", "sender_timestamp_range",
-                    "path_len_range", "txt_type_range"]
-
-
 def messages_conform(raw: DataFrame, as_of: datetime) -> DataFrame:
     """Fill stored defaults, check ranges and name each row's first problem (null if none).
 
@@ -242,8 +238,3 @@ def messages_conform(raw: DataFrame, as_of: datetime) -> DataFrame:
                 .when(~F.col("path_len").between(0, 255), F.lit("path_len_range"))
                 .when(~F.col("txt_type").between(0, 255), F.lit("txt_type_range")))
     return filled.withColumn("problem", problem).withColumn("ok", F.col("problem").isNull())
-
-
-def stored_channel_name(name: Column) -> Column:
-    """Channel names as given in history requests: white space removed at both ends."""
-    return strip_ws(name)

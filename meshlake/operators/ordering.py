@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from meshlake.session import shared_dir
 
-ColumnLike = str | Column
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep, per key, the first row in ``order`` (give descending columns for "latest")."""
     w = Window.partitionBy(*keys).orderBy(*order)

@@ -146,9 +146,6 @@ def message_ingest(spark: SparkSession, root: str, store: str | None = None) ->
     return read_message_store(spark, store).filter(F.col("load_id") == load_id).select(*MESSAGE_COLUMNS)
 
 
-OUTBOUND_OUTCOMES = ["blank_channel", "blank_message", "unknown_channel", "not_acked", "stored"]
-
-
 def outbound_rows(sends: DataFrame, slots: DataFrame) -> DataFrame:
     """Sent channel messages with their outcome and, when stored, the message row."""
     channel = strip_ws(F.col("channel"))
