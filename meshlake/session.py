@@ -20,7 +20,14 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster this must be configured; local sessions that have none get a
     private folder so that tests and single-machine runs work out of the box.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no local SparkContext; its folder must be configured.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder") from None
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
