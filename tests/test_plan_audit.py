@@ -19,7 +19,7 @@ def jobs():
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             is_job = list(sig.parameters)[:2] == ["spark", "root"] and sig.return_annotation == "DataFrame"
-            if fn.__module__ == module.__name__ and is_job and name not in SLOW:
+            if fn.__module__ == module.__name__ and is_job and not name.startswith("_") and name not in SLOW:
                 found[name] = fn
     return found
 
