@@ -28,6 +28,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
 
 def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based position in ``order`` (which must be a total order), as a long."""
+    return ranked_partitions(df, order).withColumnRenamed("_g", name).drop("_pid")
+
+
+def ranked_partitions(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows with ``_g``, their 1-based rank in ``order``, and ``_pid``, their range partition.
+
+    Range partitions hold consecutive ranks and are balanced by sampling, so
+    windows over ``_pid`` process an ordered scan in even pieces.
+    """
     spark = df.sparkSession
     shared_dir(spark)
     tagged = (df.repartitionByRange(*order)
@@ -45,8 +54,7 @@ def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFra
                    F.lit(0)))
     ranked = tagged.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
     local = F.col("_mid") - F.shiftleft(F.col("_pid"), 33)
-    return (ranked.withColumn(name, (F.col("_off") + local + 1).cast("long"))
-                  .drop("_pid", "_mid", "_off"))
+    return ranked.withColumn("_g", (F.col("_off") + local + 1).cast("long")).drop("_mid", "_off")
 
 
 def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meshlake.operators.messages import feed_event
+from meshlake.operators.ordering import ranked_partitions
 from meshlake.session import new_work_dir, use_utc
 from meshlake.sources.tables import SCHEMAS, read_table
 
@@ -80,8 +81,7 @@ def debounce_batch(messages: DataFrame) -> DataFrame:
     second; a gap of exactly one second stays in the session.  Sessions are
     found with a window per gateway, so this form is meant for bounded sets:
     the rows still open when a finite stream run ends (at most the watermark
-    delay of traffic per gateway) and tests.  Whole histories go through the
-    stream, whose state holds one open session per gateway.
+    delay of traffic per gateway).  Whole histories use ``debounce_history``.
     """
     order = Window.partitionBy("gateway_id").orderBy("received_at", "seq")
     gap = F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(order))
@@ -134,3 +134,39 @@ SELECT seq, gateway_id, received_at, session_start, CAST(i // 100 AS INTEGER) AS
        CAST(i % 100 AS INTEGER) AS position
 FROM p
 """
+
+
+def debounce_history(messages: DataFrame) -> DataFrame:
+    """The bursts of a whole history, with no gateway or session handled by one task.
+
+    Rows get a global rank in (gateway, time, seq).  A row's predecessor is the
+    row ranked one lower (an equi-join on the rank), which decides whether it
+    opens a session.  The rank of the session's first row is a running maximum
+    inside each balanced range partition, carried over from earlier
+    partitions through a table with one row per partition.  Session and burst
+    start times are then joins on rank as well.
+    """
+    order = [F.col("gateway_id").asc(), F.col("received_at").asc(), F.col("seq").asc()]
+    r = ranked_partitions(messages.select("seq", "gateway_id", "received_at"), order)
+    prev = r.select((F.col("_g") + 1).alias("_g"), F.col("gateway_id").alias("_pgw"),
+                    F.col("received_at").alias("_pts"))
+    x = r.join(prev, "_g", "left")
+    gap = F.unix_micros("received_at") - F.unix_micros("_pts")
+    opens = F.col("_pgw").isNull() | (F.col("_pgw") != F.col("gateway_id")) | (gap > GAP_MICROS)
+    x = x.withColumn("_open", F.when(opens, F.col("_g")))
+    scan = Window.partitionBy("_pid").orderBy("_g").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.withColumn("_local", F.max("_open").over(scan))
+    per_part = x.groupBy("_pid").agg(F.max("_open").alias("_m"))
+    carry = per_part.select("_pid", F.max("_m").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    # One row per range partition: a broadcast of bounded size.
+    x = x.join(F.broadcast(carry), "_pid")
+    x = x.withColumn("_sg", F.coalesce("_local", "_carry"))
+    i = F.col("_g") - F.col("_sg")
+    x = (x.withColumn("burst_no", F.floor(i / BURST).cast("int"))
+          .withColumn("position", F.pmod(i, F.lit(BURST)).cast("int"))
+          .withColumn("_bg", F.col("_sg") + F.col("burst_no") * BURST))
+    times = r.select("_g", "received_at")
+    x = (x.join(times.select(F.col("_g").alias("_sg"), F.col("received_at").alias("session_start")), "_sg")
+          .join(times.select(F.col("_g").alias("_bg"), F.col("received_at").alias("burst_start")), "_bg"))
+    return x.select(*BURST_COLUMNS)

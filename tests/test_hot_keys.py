@@ -58,3 +58,25 @@ def test_hot_identity_dedup_keeps_latest_copy(spark):
     df = spark.createDataFrame(rows, SCHEMAS["messages"]).repartition(16)
     winners = mo.messages_dedup(df).collect()
     assert [r.seq for r in winners] == [9999]
+
+
+def test_history_bursts_of_one_busy_gateway(spark):
+    from datetime import timedelta
+
+    from meshlake.streaming import feed
+    # Made-up feed rows for the test: one gateway with long sessions, others sparse.
+    rows = []
+    for i in range(3000):
+        gap = timedelta(seconds=5) if i % 700 == 0 else timedelta(milliseconds=300)
+        rows.append((i, 7, gap))
+    stamps, t = [], T0
+    for seq, gw, gap in rows:
+        t = t + gap
+        stamps.append((seq, gw, t))
+    stamps += [(10000 + k, 1, T0 + timedelta(seconds=3 * k)) for k in range(50)]
+    df = spark.createDataFrame(stamps, "seq long, gateway_id long, received_at timestamp").repartition(12)
+    got = {r.seq: r for r in feed.debounce_history(df).collect()}
+    want = {r.seq: r for r in feed.debounce_batch(df).collect()}
+    assert got.keys() == want.keys()
+    assert all(tuple(got[k]) == tuple(want[k]) for k in got)
+    assert max(r.burst_no for r in got.values()) >= 6

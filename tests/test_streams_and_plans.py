@@ -150,3 +150,8 @@ def test_current_versions_limit_before_the_shuffle(spark, sf001):
     text = plan_text(repeaters_current(read_table(spark, sf001, "repeaters")))
     partial = text.index("WindowGroupLimit")
     assert "Partial" in text[partial:] and text.index("Exchange") < text.rindex("Partial")
+
+
+def test_history_bursts_match_sql(spark, sf001, duck001, odd, duck_odd):
+    assert_same(feed.debounce_history(read_table(spark, sf001, "messages")), duck001, feed.FEED_BURSTS_SQL, "bursts")
+    assert_same(feed.debounce_history(read_table(spark, odd, "messages")), duck_odd, feed.FEED_BURSTS_SQL, "odd")
