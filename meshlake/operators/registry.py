@@ -200,7 +200,7 @@ def repeater_register(requests: DataFrame, repeaters: DataFrame) -> DataFrame:
 def repeater_patch(requests: DataFrame, repeaters: DataFrame) -> DataFrame:
     """Patch requests: 'updated' rows show the repeater version after that patch."""
     patches = requests.filter(F.col("route") == "repeater_patch")
-    j = _outcomes(_judged(patches, repeaters)).cache()
+    j = _outcomes(_judged(patches, repeaters))
     versions = _folded_versions(j.filter(F.col("outcome") == "updated"))
     cols = ["name", "public_key", "password", "enabled", "created_at"]
     return (j.select("seq", "outcome", "id")
@@ -264,10 +264,11 @@ def repeater_changes_apply(requests: DataFrame, repeaters: DataFrame) -> tuple[D
 
     The new log is the old one plus the created, updated and toggled versions,
     without any row of deleted repeaters.  New versions get ``seq`` values
-    above the log's highest.  The judged batch feeds both results, so it is
-    kept in memory for the two writes.
+    above the log's highest.  Both results come from the judged batch; a
+    caller that writes both can persist ``judge_changes`` once and use
+    ``apply_judged``.
     """
-    return apply_judged(judge_changes(requests, repeaters).cache(), repeaters)
+    return apply_judged(judge_changes(requests, repeaters), repeaters)
 
 
 def _touched(pending: DataFrame, current: DataFrame) -> DataFrame:

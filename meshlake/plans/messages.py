@@ -111,6 +111,7 @@ def messages_conform(spark: SparkSession, root: str, as_of: datetime = CONFORM_A
     write_new(checked.filter(~F.col("ok")), f"{out}/quarantine")
     good = checked.filter(F.col("ok")).select(*MESSAGE_COLUMNS)
     message_append(good, f"{out}/messages", load_id_for(table_path(root, "messages"), "conform"))
+    checked.unpersist()
     result = checked.select("seq", "ok", "problem", "received_at", "channel_idx", "sender_timestamp",
                             "path_len", "txt_type")
     return result
@@ -187,6 +188,7 @@ def outbound_message_record(spark: SparkSession, root: str, store: str | None =
     store = store or new_work_dir(spark, "message-store")
     message_append(rows.filter(F.col("outcome") == "stored"), store,
                    load_id_for(table_path(root, "outbound_sends")))
+    rows.unpersist()
     return rows.select("seq", "gateway_id", "outcome", "received_at", "msg_type", "channel_idx",
                        "channel_name", "sender_timestamp", "sender_name", "path_len", "snr", "text",
                        "txt_type")

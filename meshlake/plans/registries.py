@@ -63,6 +63,7 @@ def repeater_register(spark: SparkSession, root: str) -> DataFrame:
     out = rg.repeater_register(_read(spark, root, "api_requests"), _read(spark, root, "repeaters")).cache()
     _appended(spark, out.filter(F.col("outcome") == "created")
                         .select(*[c for c in REPEATER_COLUMNS]), "repeater-versions")
+    out.unpersist()
     return out.select("seq", "outcome", "id", "name", "public_key", "password", "enabled", "created_at")
 
 
@@ -73,6 +74,7 @@ def repeater_patch(spark: SparkSession, root: str) -> DataFrame:
     gateways = rg.repeaters_current(repeaters).select("id", "gateway_id")
     _appended(spark, out.filter(F.col("outcome") == "updated").join(gateways, "id")
                         .select(*REPEATER_COLUMNS), "repeater-versions")
+    out.unpersist()
     return out
 
 
@@ -83,6 +85,7 @@ def repeater_set_enabled(spark: SparkSession, root: str) -> DataFrame:
     current = rg.repeaters_current(repeaters).select("id", "gateway_id", "public_key", "password")
     _appended(spark, out.filter(F.col("outcome") == "done").join(current, "id")
                         .select(*REPEATER_COLUMNS), "repeater-versions")
+    out.unpersist()
     return out
 
 
@@ -96,11 +99,13 @@ def repeater_delete(spark: SparkSession, root: str) -> DataFrame:
 
 def repeater_changes_apply(spark: SparkSession, root: str) -> DataFrame:
     """Apply every repeater request as one batch; writes the new log to a new folder."""
-    outcomes, log = rg.repeater_changes_apply(_read(spark, root, "api_requests"),
-                                              _read(spark, root, "repeaters"))
+    repeaters = _read(spark, root, "repeaters")
+    judged = rg.judge_changes(_read(spark, root, "api_requests"), repeaters).persist()
+    outcomes, log = rg.apply_judged(judged, repeaters)
     out = new_work_dir(spark, "repeater-changes")
     write_new(log, f"{out}/repeaters")
     write_new(outcomes, f"{out}/outcomes")
+    judged.unpersist()
     return spark.read.parquet(f"{out}/outcomes").select("seq", "route", "outcome", "id")
 
 
@@ -172,6 +177,7 @@ def session_record(spark: SparkSession, root: str) -> DataFrame:
     rows = ss.session_record(_read(spark, root, "api_requests"), _read(spark, root, "users")).cache()
     version_append(rows.select(F.col("seq"), "token", "email", "created_at", "expires_at"),
                    new_work_dir(spark, "token-versions"))
+    rows.unpersist()
     return rows
 
 
@@ -186,6 +192,7 @@ def login_sessions_record(spark: SparkSession, root: str) -> DataFrame:
         (F.coalesce(base, F.lit(0)) + F.col("seq")).alias("seq"), "token", "email",
         F.col("expires_at").alias("created_at"), "expires_at")
     version_append(created, new_work_dir(spark, "token-versions"))
+    out.unpersist()
     return out.select("seq", "outcome", "expires_at")
 
 

@@ -111,6 +111,7 @@ def telemetry_conform(spark: SparkSession, root: str, as_of: datetime = TELEMETR
     write_new(checked.filter(~F.col("ok")), f"{out}/quarantine")
     write_new(checked.filter(F.col("ok")).drop("ok", "problem")
                      .withColumn("ym", month_key(F.col("recorded_at"))), f"{out}/telemetry", ["ym"])
+    checked.unpersist()
     return checked.select("seq", "ok", "problem", "recorded_at")
 
 
