@@ -68,3 +68,23 @@ def test_status_json_keeps_null_fields(spark, odd):
     assert all(set(d) == {"seq", "battery", "uptime", "radio", "packets", "airtime", "pubkey_prefix"} for d in docs)
     assert any(d["pubkey_prefix"] is None for d in docs)
     assert sorted(d["seq"] for d in docs) == sorted(r.seq for r in back.collect())
+
+
+def test_telemetry_store_history_prunes_months(spark, sf001):
+    from meshlake.operators import telemetry as tm
+    from meshlake.plans import telemetry as T
+    from meshlake.sources.tables import read_telemetry_store
+
+    store = tempfile.mkdtemp(prefix="store-") + "/telemetry"
+    rows = read_table(spark, sf001, "repeater_telemetry")
+    telemetry_append(rows.drop("seq"), store, "load-a")
+    stored = read_telemetry_store(spark, store).withColumn("seq", F.lit(0).cast("long"))
+    ids = stored.select("repeater_id").limit(1)
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = tm.history_rows(stored, ids, ["battery_voltage"], T.HISTORY_START, T.HISTORY_END)
+        text = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    assert "PartitionFilters: [isnotnull(ym" in text and ">= 202512)" in text and "<= 202601)" in text
