@@ -170,3 +170,9 @@ def debounce_history(messages: DataFrame) -> DataFrame:
     x = (x.join(times.select(F.col("_g").alias("_sg"), F.col("received_at").alias("session_start")), "_sg")
           .join(times.select(F.col("_g").alias("_bg"), F.col("received_at").alias("burst_start")), "_bg"))
     return x.select(*BURST_COLUMNS)
+
+
+def feed_bursts_history(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of every gateway's whole message history in one batch job, e.g. for a backfill."""
+    use_utc(spark)
+    return debounce_history(read_table(spark, root, "messages", ["seq", "gateway_id", "received_at"]))
