@@ -149,14 +149,18 @@ def channel_release(requests: DataFrame, slots: DataFrame) -> DataFrame:
                       F.when(deleted, F.col("_slot")).alias("slot"))
 
 
-def snapshot_after(slots: DataFrame, created: DataFrame, deleted: DataFrame) -> DataFrame:
-    """The slot snapshot after created and deleted outcomes; other slots unchanged."""
-    changes = (created.filter(F.col("outcome") == "created")
-                      .select("gateway_id", "slot", F.col("name").alias("_new_name"),
-                              F.col("secret_hex").alias("_new_secret"))
-                      .unionByName(deleted.filter(F.col("outcome") == "deleted")
-                                          .select("gateway_id", "slot", F.lit("").alias("_new_name"),
-                                                  F.lit(ZERO_SECRET_HEX).alias("_new_secret"))))
+def snapshot_after(slots: DataFrame, created: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
+    """The slot snapshot after created and deleted outcomes (either may be None); other slots unchanged."""
+    parts = []
+    if created is not None:
+        parts.append(created.filter(F.col("outcome") == "created")
+                            .select("gateway_id", "slot", F.col("name").alias("_new_name"),
+                                    F.col("secret_hex").alias("_new_secret")))
+    if deleted is not None:
+        parts.append(deleted.filter(F.col("outcome") == "deleted")
+                            .select("gateway_id", "slot", F.lit("").alias("_new_name"),
+                                    F.lit(ZERO_SECRET_HEX).alias("_new_secret")))
+    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     out = slots.join(changes, ["gateway_id", "slot"], "left")
     changed = F.col("_new_secret").isNotNull()
     return out.select(

@@ -47,7 +47,7 @@ def channel_allocate(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "channel-allocate")
     write_new(ch.channel_allocate(_requests(spark, root), slots), f"{out}/outcomes")
     created = spark.read.parquet(f"{out}/outcomes")
-    write_new(ch.snapshot_after(slots, created, created.limit(0)), f"{out}/slots")
+    write_new(ch.snapshot_after(slots, created, None), f"{out}/slots")
     return created
 
 
@@ -57,10 +57,7 @@ def channel_release(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "channel-release")
     write_new(ch.channel_release(_requests(spark, root), slots), f"{out}/outcomes")
     deleted = spark.read.parquet(f"{out}/outcomes")
-    nothing_created = deleted.select("gateway_id", "slot", F.lit(None).cast("string").alias("outcome"),
-                                     F.lit(None).cast("string").alias("name"),
-                                     F.lit(None).cast("string").alias("secret_hex")).limit(0)
-    write_new(ch.snapshot_after(slots, nothing_created, deleted), f"{out}/slots")
+    write_new(ch.snapshot_after(slots, None, deleted), f"{out}/slots")
     return deleted
 
 
