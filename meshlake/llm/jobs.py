@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from meshlake.llm import decontaminate, ngram_join
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meshlake.llm import decontaminate, ngram_join, piece_bpe, quality, token_store, toxicity
+from meshlake.session import new_work_dir
+
+#: Closes each document in the token files.
+END_ID = 2
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -17,3 +24,45 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return decontaminate.contamination_report(
         spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet")
     )
+
+
+def token_files(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Write every document's token ids as token files, and index them from the files."""
+    path = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    tokenizer = spark.read.text(path, wholetext=True).first().value
+    files = new_work_dir(spark, "token-files")
+    token_store.write_tokens(spark.read.parquet(f"{root}/documents.parquet"), tokenizer, files, END_ID)
+    return token_store.token_index(spark, files)
+
+
+def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document by the multilingual ranks, decode it again, and digest both."""
+    path = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    return piece_bpe.round_trip(spark.read.parquet(f"{root}/documents.parquet"), piece_bpe.read_ranks(spark, path))
+
+
+def _fold(folds: int) -> Column:
+    """Fold of a document, from the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _scored(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("found"))
+    return scored.select(
+        "doc_id", "held_out", F.col("found.score").alias("score"),
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from four of five folds of the labels."""
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    model = toxicity.train(docs, labels.where(_fold(5) != 0))
+    return _scored(docs, toxicity.toxicity("text", model), _fold(5) == 0)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from two of three folds of the labels."""
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    weights = quality.train(docs, labels.where(_fold(3) != 1))
+    return _scored(docs, quality.quality("text", weights), _fold(3) == 1)

@@ -32,6 +32,9 @@ COMMON_MOST = 200_000
 #: N-grams of a block in memory, in the search for common ones and in a comparison.
 BLOCK = 4_000_000
 COMPARE_BLOCK = 130_000
+#: Up to so many documents to compare, their ids are sent to the scan of the texts (16 bytes
+#: each); beyond it, Spark picks the join.
+SENT_IDS = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -272,6 +275,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = grouped.join(hot, ["lead", "band"])
     wanted = opened.select("set_id").union(members.select("set_id")).distinct()
     wanted = wanted.join(classes, "set_id").select(F.col("class_id").alias("doc_id"), "set_id")
+    wanted.write.parquet(f"{work}/wanted")
+    wanted = spark.read.parquet(f"{work}/wanted")
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
     texts.join(wanted, "doc_id").mapInPandas(_sets, "doc_id long, set_id long, tokens binary").dropDuplicates(
         ["doc_id"]
     ).write.parquet(f"{work}/sets")
