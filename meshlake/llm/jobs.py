@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshlake.llm import decontaminate, ngram_join, piece_bpe, quality, token_store, toxicity
+from meshlake.llm import decontaminate, html_text, ngram_join, piece_bpe, quality, token_store, toxicity
 from meshlake.session import new_work_dir
 
 #: Closes each document in the token files.
@@ -66,3 +66,10 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
     weights = quality.train(docs, labels.where(_fold(3) != 1))
     return _scored(docs, quality.quality("text", weights), _fold(3) == 1)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page and its number of characters."""
+    pages = spark.read.parquet(f"{root}/pages.parquet")
+    texts = pages.select("page_id", "url", html_text.main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -1,12 +1,14 @@
 """Text quality by attention over passages, learned from labels of whole documents.
 
-Every passage is encoded from its byte frequencies. A gated attention network weighs the
+Every passage is encoded from its byte frequencies and from how far it compresses, which
+tells repetition. A gated attention network weighs the
 passages of a document, and the weighted sum of their codes gives the document's score, so
 that a few telling passages can decide without labels of their own.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +26,15 @@ Weights = dict[str, np.ndarray]
 
 
 def passages(text: str | None) -> np.ndarray:
-    """Root of the byte frequencies of each passage; a single row of zeros for an empty text."""
-    raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+    """Root of the byte frequencies and compressed share of each passage; zeros for an empty text."""
+    data = (text or "").encode("utf-8", "replace")
+    raw = np.frombuffer(data, np.uint8)
     n = max(1, -(-len(raw) // PASSAGE))
     counts = np.bincount(raw + 256 * (np.arange(len(raw)) // PASSAGE), minlength=256 * n).reshape(n, 256)
-    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)).astype(np.float32)
+    found = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+    parts = (data[at : at + PASSAGE] for at in range(0, len(data), PASSAGE))
+    packed = [min(1.0, len(zlib.compress(part, 1)) / len(part)) for part in parts] or [0.0]
+    return np.column_stack((found, packed)).astype(np.float32)
 
 
 def _forward(w: Weights, x: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
@@ -67,7 +73,7 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Weights:
     """Weights learned from the passages of labelled documents, alike on every run."""
     draw = np.random.default_rng(seed)
     shapes = {
-        "encode": (256, CODE), "bias": (CODE,), "value": (CODE, ATTENTION), "gate": (CODE, ATTENTION),
+        "encode": (257, CODE), "bias": (CODE,), "value": (CODE, ATTENTION), "gate": (CODE, ATTENTION),
         "attend": (ATTENTION,), "out": (CODE,), "shift": (1,),
     }
     w = {k: (draw.normal(size=s) / np.sqrt(s[0])).astype(np.float32) for k, s in shapes.items()}
@@ -102,7 +108,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_MOST) -> Weig
     sample = training_texts(docs, labels, "quality", most)
     rows = sample.mapInPandas(_encoded, "doc_id long, label int, passages binary").toPandas()
     rows = rows.sort_values(["doc_id", "passages"])
-    bags = [np.frombuffer(p, np.float16).reshape(-1, 256).astype(np.float32) for p in rows["passages"]]
+    bags = [np.frombuffer(p, np.float16).reshape(-1, 257).astype(np.float32) for p in rows["passages"]]
     return fit(bags, rows["label"].to_numpy(np.float32))
 
 

@@ -5,7 +5,8 @@ word's log-odds to those of its stem, and a rare stem's to zero. Less a constant
 ordinary text scores below zero, the log-odds of a text's words are scanned once for all
 maximal segments. How high the best segment of clean text of a given length gets follows an
 extreme-value distribution; its parameters turn a segment's score into the number of such
-segments expected by chance, and a logistic curve turns the best one's into a probability.
+segments expected by chance. The chance of several high segments together follows from their
+sum, and a logistic curve turns the least likely such set into a probability.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from meshlake.llm.labelled import training_texts
 #: Labelled documents to learn from, and words and stems kept from them.
 TRAINING_MOST, TERMS_MOST = 20_000, 200_000
 #: Bytes of a stem; documents' worth of prior for a word and for a stem; cost of each word.
-STEM, WORD_PRIOR, STEM_PRIOR, COST = 5, 10.0, 1.0, 0.7
+STEM, WORD_PRIOR, STEM_PRIOR, COST = 5, 10.0, 1.0, 1.5
 #: Segments expected by chance in a text of this length, from which on one isn't reported.
 CHANCE = 0.01
 
@@ -80,6 +81,19 @@ class ToxicityModel:
         """Minus the log of the number of such segments expected in n clean words."""
         return self.rate * score - self.place - math.log(max(n, 1))
 
+    def evidence(self, scores: list[float], n: int) -> float:
+        """Minus the log of the chance of a text's r best segments in clean text, for the best r.
+
+        The tail of the sum t of r surprises is about e**-t * t**(r - 1) / (r! * (r - 1)!).
+        """
+        best = total = self.surprise(max(scores, default=0.0), n)
+        for r, score in enumerate(sorted(scores, reverse=True)[1:], 2):
+            if (more := self.surprise(score, n)) <= 0:
+                break
+            total = max(total, 0.0) + more
+            best = max(best, total - (r - 1) * math.log(total) + math.lgamma(r + 1) + math.lgamma(r))
+        return best
+
     def probability(self, surprise: float) -> float:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * surprise + self.offset))))
 
@@ -107,7 +121,7 @@ def _segment_scores(terms: dict, stems: dict):
             for text, label in zip(batch["text"], batch["label"]):
                 found = words(text)
                 scores = np.fromiter(map(known.__getitem__, found), np.float32, len(found)) - COST
-                best = max((s for _, _, s in maximal_segments(scores)), default=0.0)
+                best = [s for _, _, s in maximal_segments(scores)]
                 # e**(rate * score) averaged over a grid of rates, to solve for the rate later
                 mean = [float(np.exp(np.minimum(r * scores, 50)).sum()) for r in _RATES]
                 rows.append((label, len(found), best, mean))
@@ -125,10 +139,10 @@ def _calibrated(model: ToxicityModel, sample: pd.DataFrame) -> ToxicityModel:
     if len(clean):
         means = np.sum(clean["sums"].tolist(), axis=0) / clean["n"].sum()
         model.rate = float(max(_RATES[means <= 1], default=_RATES[0]))
-        spread = model.rate * clean["best"] - np.log(clean["n"])
+        spread = model.rate * np.array([max(b, default=0.0) for b in clean["best"]]) - np.log(clean["n"])
         model.place = float(spread.mean() - np.euler_gamma)
     if sample["label"].nunique() == 2:
-        x = np.array([model.surprise(b, n) for b, n in zip(sample["best"], sample["n"])])
+        x = np.array([model.evidence(list(b), n) for b, n in zip(sample["best"], sample["n"])])
         x, y, fit = np.column_stack((np.clip(x, -20, 20), np.ones(len(x)))), sample["label"].to_numpy(), np.zeros(2)
         for _ in range(50):
             p = 1 / (1 + np.exp(-x @ fit))
@@ -173,7 +187,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_MOST) -> Toxi
         rows, rows["toxic"] + WORD_PRIOR * rows["share"], rows["clean"] + WORD_PRIOR * (1 - rows["share"])
     )
     held = sample.where(~for_counts).mapInPandas(
-        _segment_scores(terms, stem_odds), "label int, n long, best double, sums array<double>"
+        _segment_scores(terms, stem_odds), "label int, n long, best array<double>, sums array<double>"
     )
     return _calibrated(ToxicityModel(terms, stem_odds), held.toPandas())
 
@@ -196,13 +210,13 @@ def toxicity(text: str | Column, model: ToxicityModel) -> Column:
                 found = words(text)
                 scores = np.fromiter(map(known.__getitem__, found), np.float32, len(found)) - COST
                 segments = maximal_segments(scores)
-                best = max((s for _, _, s in segments), default=0.0)
+                evidence = model.evidence([s for _, _, s in segments], len(found))
                 passages = [
                     {"start": a, "end": b, "score": s, "expected": e}
                     for a, b, s in segments
                     if (e := math.exp(-max(-700.0, model.surprise(s, len(found))))) < CHANCE
                 ]
-                rows.append((model.probability(model.surprise(best, len(found))), passages))
+                rows.append((model.probability(evidence), passages))
             yield pd.DataFrame(rows, columns=["score", "passages"])
 
     return score(text)
