@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshlake.llm import decontaminate, html_text, ngram_join, piece_bpe, quality, token_store, toxicity
+from meshlake.llm import decontaminate, html_text, ngram_join, piece_bpe, quality, token_store, toxicity, vector_search
 from meshlake.session import new_work_dir
 
 #: Closes each document in the token files.
@@ -73,3 +73,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = spark.read.parquet(f"{root}/pages.parquet")
     texts = pages.select("page_id", "url", html_text.main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th, by inner product."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))

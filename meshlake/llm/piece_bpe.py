@@ -131,12 +131,16 @@ def decode_column(ids: str | Column, ranks: dict[bytes, int]) -> Column:
     return decode(ids)
 
 
-def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Number and digest of every document's token ids, and the digest of what they decode to."""
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of what they decode to.
+
+    ``keep_ids`` adds the ids themselves.
+    """
     encoded = docs.select("doc_id", encode_column("text", ranks).alias("ids"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2(decode_column("ids", ranks), 256).alias("decoded_sha256"),
+        *(["ids"] if keep_ids else []),
     )

@@ -27,7 +27,7 @@ from meshlake.llm.labelled import training_texts
 #: Labelled documents to learn from, and words and stems kept from them.
 TRAINING_MOST, TERMS_MOST = 20_000, 200_000
 #: Bytes of a stem; documents' worth of prior for a word and for a stem; cost of each word.
-STEM, WORD_PRIOR, STEM_PRIOR, COST = 5, 10.0, 1.0, 1.5
+STEM, WORD_PRIOR, STEM_PRIOR, COST = 5, 10.0, 5.0, 2.0
 #: Segments expected by chance in a text of this length, from which on one isn't reported.
 CHANCE = 0.01
 
