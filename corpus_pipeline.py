@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshlake.llm import decontaminate, ngram_join, piece_bpe, quality, toxicity
+from meshlake.llm.batches import use_text_batches
 from meshlake.session import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels of ``root``, scores below a half."""
+    use_text_batches(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return docs.where(toxicity.toxicity("text", model)["score"] < 0.5)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality model, learned from the labels of ``root``, scores a half or more."""
+    use_text_batches(spark)
     weights = quality.train(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return docs.where(quality.quality("text", weights)["score"] >= 0.5)
 
@@ -32,6 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Rows without a doc_id are in no group and stay.
     """
+    use_text_batches(spark)
     groups = ngram_join.near_duplicates(docs)
     dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
@@ -39,11 +43,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without those that consist of benchmark passages to a twentieth or more."""
+    use_text_batches(spark)
     return decontaminate.decontaminate(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, with their number and the digests of a round trip."""
+    use_text_batches(spark)
     ranks = piece_bpe.read_ranks(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
     return piece_bpe.round_trip(docs, ranks, keep_ids=True)
 

@@ -12,25 +12,31 @@ import numpy as np
 _CUT = re.compile(" (?=[!-~À-ɏ])")
 
 
-class ChunkCodes(dict):
-    """Token ids of chunks as little-endian int32 bytes, computed by ``encode`` on first use.
+class ChunkCodes:
+    """Token ids of texts, by ``encode`` for lists of chunks that weren't seen before.
 
-    Keys are chunks without their leading space. The memory is emptied when it holds ``most``
-    chunks, which bounds it on any input.
+    The memory is emptied when it would hold more than ``most`` chunks, which bounds it on any
+    input.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], most: int = 400_000):
-        super().__init__()
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 300_000):
         self.encode, self.most = encode, most
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        codes = self[chunk] = np.array(self.encode(f" {chunk}"), "<i4").tobytes()
-        return codes
-
-    def ids(self, text: str | None) -> np.ndarray:
-        """Token ids of a whole text; none for null."""
-        first, *rest = _CUT.split(text or "")
-        start = np.array(self.encode(first) if first else [], "<i4").tobytes()
-        return np.frombuffer(start + b"".join(map(self.__getitem__, rest)), "<i4")
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, chunks: set[str]) -> None:
+        new = [c for c in chunks if c not in self.known]
+        if len(self.known) + len(new) > self.most:
+            self.known.clear()
+            new = list(chunks)
+        for at in range(0, len(new), 10_000):
+            part = new[at : at + 10_000]
+            self.known.update((c, np.array(ids, "<i4").tobytes()) for c, ids in zip(part, self.encode(part)))
+
+    def ids(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Token ids of each whole text; none for null."""
+        chunks = []
+        for text in texts:
+            first, *rest = _CUT.split(text or "")
+            chunks.append([first, *(f" {chunk}" for chunk in rest)] if first else [f" {chunk}" for chunk in rest])
+        self._learn(set().union(*chunks))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), "<i4") for row in chunks]

@@ -26,11 +26,11 @@ from meshlake.session import new_work_dir
 #: Words in an n-gram, and the least similarity of a link in percent.
 WORDS, PERCENT = 5, 80
 #: An n-gram counts as common from this share of the documents of a block on.
-COMMON_SHARE, COMMON_LEAST = 0.0005, 8
+COMMON_SHARE, COMMON_LEAST = 0.0005, 5
 #: Most common n-grams sent to all tasks (12 bytes each). Rarer ones only cost speed.
 COMMON_MOST = 200_000
 #: N-grams of a block in memory, in the search for common ones and in a comparison.
-BLOCK = 4_000_000
+BLOCK = 2_000_000
 COMPARE_BLOCK = 130_000
 #: Up to so many documents to compare, their ids are sent to the scan of the texts (16 bytes
 #: each); beyond it, Spark picks the join.

@@ -75,16 +75,16 @@ class ByteBpe:
         self.tokens = {ranks[token]: token for token in tokens}
         self.model = sentencepiece.SentencePieceProcessor(model_proto=piece_model(tokens))
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of each match of the split pattern. A match that is a token stays whole."""
-        found = [part.encode() for part in self.split.findall(text)]
-        rest = [p.decode("latin-1").translate(_MAPPED) for p in found if p not in self.ranks]
-        pieces = iter(self.model.encode(rest, num_threads=1) if rest else ())
-        ids: list[int] = []
-        for part in found:
-            rank = self.ranks.get(part)
-            ids += [rank] if rank is not None else [self.by_piece[k] for k in next(pieces)]
-        return ids
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each match of the split pattern in each text. A match that is a token stays whole."""
+        found = [[part.encode() for part in self.split.findall(text)] for text in texts]
+        rest = list({part for parts in found for part in parts if part not in self.ranks})
+        pieces = [part.decode("latin-1").translate(_MAPPED) for part in rest]
+        ids = {part: [self.by_piece[k] for k in codes] for part, codes in zip(
+            rest, self.model.encode(pieces, num_threads=1) if pieces else ()
+        )}
+        ids |= {part: [self.ranks[part]] for parts in found for part in parts if part in self.ranks}
+        return [[k for part in parts for k in ids[part]] for parts in found]
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -110,9 +110,9 @@ def encode_column(text: str | Column, ranks: dict[bytes, int], pattern: str = SP
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes = ChunkCodes(_loaded(packed, pattern).encode)
         for batch in batches:
-            ids = [codes.ids(text) for text in batch.to_pylist()]
+            ids = codes.ids(batch.to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))
+            yield pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]).astype(np.int32))
 
     return encode(text)
 
@@ -125,8 +125,10 @@ def decode_column(ids: str | Column, ranks: dict[bytes, int]) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(packed, SPLIT_PATTERN)
         for batch in batches:
-            rows = (None if row is None else bpe.decode(row) for row in batch.to_pylist())
-            yield pa.array(rows, pa.binary())
+            ids, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
+            rows = (bpe.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:]))
+            valid = batch.is_valid().to_pylist()
+            yield pa.array([row if ok else None for row, ok in zip(rows, valid)], pa.binary())
 
     return decode(ids)
 

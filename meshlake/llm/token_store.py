@@ -87,7 +87,7 @@ def _segments(tokenizer: str, end_id: int, segment: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         library = Tokenizer.from_str(tokenizer)
         library.encode_special_tokens = True
-        codes = ChunkCodes(lambda chunk: library.encode(chunk, add_special_tokens=False).ids)
+        codes = ChunkCodes(lambda part: [e.ids for e in library.encode_batch_fast(part, add_special_tokens=False)])
         part, number = TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
 
@@ -99,9 +99,10 @@ def _segments(tokenizer: str, end_id: int, segment: int):
             })
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"]):
+            known = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
+            for doc_id, found in zip(known, codes.ids(batch["text"].tolist())):
                 doc_ids.append(doc_id)
-                ids.append(np.append(codes.ids(text), end_id))
+                ids.append(np.append(found, end_id))
                 size += len(ids[-1])
                 if size >= segment:
                     yield row()
