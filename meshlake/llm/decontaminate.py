@@ -165,7 +165,6 @@ def is_contaminated(hits: Column) -> Column:
     return (hit_words(hits) > 0) & (20 * hit_words(hits) >= hits["n_words"])
 
 
-@F.pandas_udf("string")
 def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """Cut word ranges out of texts, with the separators up to the next word."""
     out = []
@@ -195,7 +194,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     found, hits = benchmark_hits(docs, benchmark)
     if remove == "documents":
         return found.where(~is_contaminated(hits)).select(*docs.columns)
-    text = F.when(is_contaminated(hits), _without("text", hits["spans"])).otherwise(F.col("text"))
+    text = F.when(is_contaminated(hits), F.pandas_udf(_without, "string")("text", hits["spans"])).otherwise(F.col("text"))
     return found.withColumn("text", text).select(*docs.columns)
 
 
