@@ -85,7 +85,8 @@ def response_correlate(attempts: DataFrame, responses: DataFrame) -> DataFrame:
                   secs=_timeout(F.col("kind")).cast("decimal(8,6)")))
               .withColumn("bucket", F.explode(F.sequence(_bucket(F.col("sent_at"), BUCKET_SECONDS),
                                                          _bucket(F.col("_until"), BUCKET_SECONDS)))))
-    resp = (distinct_responses(responses)
+    # Replayed responses need no removal: the earliest match is the same with copies.
+    resp = (responses
             .select("seq", "gateway_id", "kind", "received_at",
                     F.explode(F.array(F.col("pubkey_prefix"), F.lit(ANY_SENDER))).alias("_match"))
             .withColumn("bucket", _bucket(F.col("received_at"), BUCKET_SECONDS)))
@@ -101,14 +102,18 @@ def response_correlate(attempts: DataFrame, responses: DataFrame) -> DataFrame:
                     "public_key", "first_sent_at"))
 
 
-def battery_level(status: DataFrame) -> DataFrame:
-    mv = F.coalesce(F.col("status.bat"), F.lit(0)).cast("long")
+def battery_level(responses: DataFrame) -> DataFrame:
+    """Battery of each status response; of the payload only this field is read and shuffled."""
+    status = responses.filter(F.col("kind") == "STATUS").select("seq", F.col("status.bat").alias("bat")).distinct()
+    mv = F.coalesce(F.col("bat"), F.lit(0)).cast("long")
     return status.select("seq", mv.alias("mv"), battery_volts(mv).alias("volts"),
                          battery_percentage(mv).alias("percentage"))
 
 
-def uptime_parts(status: DataFrame) -> DataFrame:
-    p = uptime_columns(F.col("status.uptime"))
+def uptime_parts(responses: DataFrame) -> DataFrame:
+    """Uptime of each status response; of the payload only this field is read and shuffled."""
+    status = responses.filter(F.col("kind") == "STATUS").select("seq", F.col("status.uptime").alias("up")).distinct()
+    p = uptime_columns(F.col("up"))
     return status.select("seq", *[p[k].alias(k) for k in ["seconds", "days", "hours", "minutes", "secs", "label"]])
 
 

@@ -34,12 +34,12 @@ def response_correlate(spark: SparkSession, root: str) -> DataFrame:
 
 def battery_level(spark: SparkSession, root: str) -> DataFrame:
     """Battery volts and percentage of every status response."""
-    return tm.battery_level(tm.status_responses(_read(spark, root, "device_responses")))
+    return tm.battery_level(_read(spark, root, "device_responses"))
 
 
 def uptime_parts(spark: SparkSession, root: str) -> DataFrame:
     """Uptime of every status response split into days, hours, minutes and seconds."""
-    return tm.uptime_parts(tm.status_responses(_read(spark, root, "device_responses")))
+    return tm.uptime_parts(_read(spark, root, "device_responses"))
 
 
 def status_report(spark: SparkSession, root: str) -> DataFrame:
@@ -89,10 +89,15 @@ def _busiest_repeater(telemetry: DataFrame) -> DataFrame:
 
 def telemetry_history(spark: SparkSession, root: str, keys: list[str] | None = None,
                       start: datetime = HISTORY_START, end: datetime | None = None,
-                      as_of: datetime = TELEMETRY_AS_OF) -> DataFrame:
-    """Rows of the busiest repeater for a key list and an inclusive time range."""
+                      as_of: datetime = TELEMETRY_AS_OF, repeater_id: str | None = None) -> DataFrame:
+    """Rows of a repeater (by default the busiest) for a key list and an inclusive time range.
+
+    ``end`` defaults to the reference time ``as_of``.
+    """
     telemetry = _read(spark, root, "repeater_telemetry")
-    end = end or HISTORY_END or as_of
+    end = end or as_of
+    if repeater_id:
+        telemetry = telemetry.filter(F.col("repeater_id") == repeater_id)
     return tm.telemetry_history(telemetry, _busiest_repeater(telemetry), keys or HISTORY_KEYS, start, end)
 
 

@@ -32,8 +32,7 @@ BURST_COLUMNS = ["seq", "gateway_id", "received_at", "session_start", "burst_no"
 
 
 def message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS["messages"])
-            .option("pathGlobFilter", "messages*.parquet").parquet(folder))
+    return spark.readStream.schema(SCHEMAS["messages"]).parquet(f"{folder}/messages*.parquet")
 
 
 def start_message_feed(spark: SparkSession, folder: str, sink: str, checkpoint: str,

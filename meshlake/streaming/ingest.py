@@ -30,11 +30,11 @@ TELEMETRY_POLL_INTERVAL = "600 seconds"
 
 
 def capture_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A stream of capture files of one table, named ``<table>*.parquet`` inside ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of the captures of one table: files or folders of files named ``<table>*.parquet``."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def _trigger(writer, interval: str | None):
@@ -60,12 +60,15 @@ def start_message_ingest(spark: SparkSession, capture_folder: str, dims_root: st
 
 
 def read_ingested_messages(spark: SparkSession, store: str) -> DataFrame:
-    """Stored messages, one row per ``seq`` even if a capture replay reached two batches.
+    """Stored messages, one row per ``seq`` of a producer even if a replay reached two batches.
 
+    Producers that share a store, such as ingest and recorded sends, number their rows apart:
+    the batches of the stream are one producer, every other load is one of its own.
     The copy from the latest load wins, so the choice does not depend on
     which task happens to see a row first.
     """
-    latest = latest_per_key(read_message_store(spark, store), ["seq"], [F.col("load_id").desc()])
+    stored = read_message_store(spark, store).withColumn("producer", F.regexp_replace("load_id", r"^batch-\d+$", "batch"))
+    latest = latest_per_key(stored, ["producer", "seq"], [F.col("load_id").desc()])
     return latest.select(*MESSAGE_COLUMNS)
 
 

@@ -30,28 +30,28 @@ def sensors(spark, entries_list):
 def test_sensor_first_parseable_value_and_rounding(spark):
     # Made-up sensor payloads, some deliberately malformed, for the test.
     got = sensors(spark, [
-        [(1, "temperature", "23.5"), (2, "humidity", "62.0"), (3, "barometer", "1012.5")],
-        [(1, "temperature", "18.0")],
-        [],
+        [(4, "barometer", "987.25"), (7, "temperature", "-3.4"), (9, "humidity", "41.5")],
+        [(3, "humidity", "88.0")],
         None,
-        [(1, "accelerometer", '{"x": 1}'), (2, "temperature", "20.0")],
-        [(1, "temperature", "21.0"), (2, "temperature", "99.0")],
-        [(1, "temperature", "23.456789")],
-        [(1, '{"name": "temperature"}', "19.5")],
+        [],
+        [(5, "gps", '{"lat": 47.1, "lon": 8.5}'), (6, "barometer", "1003.0")],
+        [(2, "humidity", "12.5"), (8, "temperature", "6.5"), (1, "humidity", "77.0")],
+        [(1, "barometer", "1020.98765")],
+        [(3, '{"name": "humidity"}', "55.25")],
         [(1, "temperature", '"bad"'), (2, "temperature", '"19.5"')],
         [(1, "temperature", "2.675")],
         [(1, "Temperature", "5.0")],
         [(1, "temperature", "true"), (2, "humidity", "NaN")],
         [(1, "temperature", None), (2, "temperature", '{"v": 3}'), (3, "temperature", "0.125")],
     ])
-    assert got[0] == (23.5, 62.0, 1012.5)
-    assert got[1] == (18.0, None, None)
+    assert got[0] == (-3.4, 41.5, 987.25)
+    assert got[1] == (None, 88.0, None)
     assert got[2] == (None, None, None)
     assert got[3] == (None, None, None)
-    assert got[4][0] == 20.0
-    assert got[5][0] == 21.0
-    assert got[6][0] == 23.46
-    assert got[7][0] == 19.5
+    assert got[4] == (None, None, 1003.0)
+    assert got[5] == (6.5, 12.5, None)
+    assert got[6] == (None, None, 1020.99)
+    assert got[7] == (None, 55.25, None)
     assert got[8][0] == 19.5
     assert got[9][0] == 2.67
     assert got[10] == (None, None, None)
@@ -70,22 +70,22 @@ def test_battery_percentage(spark, mv, pct):
 
 def test_status_report_example(spark):
     status = {f: 0 for f in ["tx_queue_len", "full_evts", "direct_dups"]}
-    status.update(bat=4000, uptime=3600, noise_floor=-90, last_rssi=-60, last_snr=8.0, nb_sent=5, sent_flood=3,
-                  sent_direct=2, nb_recv=10, recv_flood=7, recv_direct=3, flood_dups=1, airtime=5, rx_airtime=12,
-                  pubkey_pre="aabbcc112233")
+    status.update(bat=3450, uptime=93_784, noise_floor=-117, last_rssi=-84, last_snr=-2.25, nb_sent=41, sent_flood=29,
+                  sent_direct=12, nb_recv=350, recv_flood=333, recv_direct=17, flood_dups=6, airtime=77, rx_airtime=610,
+                  pubkey_pre="0f1e2d3c4b5a")
     row = Row(seq=1, gateway_id=1, received_at=datetime(2026, 1, 1, tzinfo=UTC), kind="STATUS",
-              pubkey_prefix="aabbcc112233", status=Row(**{f.name: status.get(f.name)
+              pubkey_prefix="0f1e2d3c4b5a", status=Row(**{f.name: status.get(f.name)
                                                           for f in SCHEMAS["device_responses"]["status"].dataType.fields}),
               lpp=None)
     df = spark.createDataFrame([row], SCHEMAS["device_responses"])
     r = tm.status_report(df).first()
-    assert tuple(r.battery) == (4000, 4.0, 80.0)
-    assert tuple(r.uptime) == (3600, 0, 1, 0, 0)
-    assert tuple(r.radio) == (-90, -60, 8.0, 0, 0)
-    assert tuple(r.packets.sent) == (5, 3, 2) and tuple(r.packets.duplicates) == (0, 1)
-    assert tuple(r.airtime) == (5, 12) and r.pubkey_prefix == "aabbcc112233"
+    assert tuple(r.battery) == (3450, 3.45, 25.0)
+    assert tuple(r.uptime) == (93_784, 1, 2, 3, 4)
+    assert tuple(r.radio) == (-117, -84, -2.25, 0, 0)
+    assert tuple(r.packets.sent) == (41, 29, 12) and tuple(r.packets.duplicates) == (0, 6)
+    assert tuple(r.airtime) == (77, 610) and r.pubkey_prefix == "0f1e2d3c4b5a"
     label = tm.uptime_parts(df).first().label
-    assert label == "1h 0m 0s"
+    assert label == "1d 2h 3m 4s"
 
 
 @pytest.mark.parametrize("text,sender,body", [
