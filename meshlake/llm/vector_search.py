@@ -90,21 +90,37 @@ def _probes(books: tuple[np.ndarray, np.ndarray], sizes: np.ndarray, enough: int
     return run
 
 
+def best_of(ids, cells, x, query_ids, queries, visited, k: int) -> Iterator[pd.DataFrame]:
+    """The k best rows of ``x`` in the visited cells for each query.
+
+    A matrix product finds the rows that can be among them; those are scored one by one, so
+    that equal vectors have equal scores.
+    """
+    for at in range(0, len(query_ids), 256):
+        q = np.stack(queries[at : at + 256]).astype(np.float64)
+        look = np.zeros((len(q), cells.max() + 1), bool)
+        for row, js in zip(look, visited[at : at + 256]):
+            row[js[js < len(row)]] = True
+        rough = np.where(look[:, cells], q @ x.T, -np.inf)
+        rough[np.asarray(query_ids[at : at + 256])[:, None] == ids[None, :]] = -np.inf
+        least = np.partition(rough, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(q), -np.inf)
+        margin = 1e-9 * (1 + np.abs(x).max() * np.abs(q).sum(1))
+        for query_id, query, row, low in zip(query_ids[at : at + 256], q, rough, least - margin):
+            near = np.flatnonzero((row >= low) & (row > -np.inf))
+            scores = (x[near] * query).sum(1)
+            best = np.lexsort((ids[near], -scores))[:k]
+            yield pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]})
+
+
 def _rank(k: int):
     """The k best of one part of the index for each of its queries."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids, cells = np.asarray(row.vec_ids), np.asarray(row.js)
                 x = np.stack(row.vectors).astype(np.float64)
-                out = []
-                for query_id, query, visited in zip(row.query_ids, row.queries, row.visited):
-                    at = np.flatnonzero(np.isin(cells, visited) & (ids != query_id))
-                    scores = (x[at] * np.asarray(query, np.float64)).sum(1)
-                    best = np.lexsort((ids[at], -scores))[:k]
-                    out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at][best], "score": scores[best]}))
-                yield pd.concat(out)
+                asked = (row.query_ids, row.queries, row.visited)
+                yield pd.concat(best_of(np.asarray(row.vec_ids), np.asarray(row.js), x, *asked, k))
 
     return run
 
