@@ -28,8 +28,8 @@ class ChunkCodes:
         if len(self.known) + len(new) > self.most:
             self.known.clear()
             new = list(chunks)
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
+        for at in range(0, len(new), 2_000):
+            part = new[at : at + 2_000]
             self.known.update((c, np.array(ids, "<i4").tobytes()) for c, ids in zip(part, self.encode(part)))
 
     def ids(self, texts: list[str | None]) -> list[np.ndarray]:

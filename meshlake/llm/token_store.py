@@ -8,6 +8,7 @@ the set bits, so any token is read without decoding those before it.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -85,6 +86,7 @@ class Codes:
 
 def _segments(tokenizer: str, end_id: int, segment: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         library = Tokenizer.from_str(tokenizer)
         library.encode_special_tokens = True
         codes = ChunkCodes(lambda part: [e.ids for e in library.encode_batch_fast(part, add_special_tokens=False)])
