@@ -144,7 +144,8 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = [shingle_hashes(text) for text in batch["text"]]
         same = [_set_ids(h)[0] == s for h, s in zip(hashes, batch["set_id"])]
         yield pd.DataFrame({
-            "doc_id": batch["doc_id"], "set_id": batch["set_id"], "tokens": [h.tobytes() for h in hashes],
+            "doc_id": batch["doc_id"], "copies": batch["copies"], "set_id": batch["set_id"],
+            "tokens": [h.tobytes() for h in hashes],
         })[same]
 
 
@@ -225,7 +226,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         common, seen = np.zeros(1, np.uint64), np.zeros(1, np.int64)
     order = np.argsort(common)
     profiles = profiles.where("token is null").drop("token", "seen")
-    classes = profiles.where("n_shingles > 0").groupBy("set_id", "set_check").agg(F.min("doc_id").alias("class_id"))
+    # A set's class is the smallest doc_id that has it, here with the number of rows of that id.
+    classes = (
+        profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_id", "set_check", "doc_id").count()
+        .groupBy("set_id", "set_check").agg(F.min(F.struct("doc_id", "count")).alias("first"))
+        .select("set_id", "set_check", F.col("first.doc_id").alias("class_id"), F.col("first.count").alias("copies"))
+    )
 
     # N-grams that two different sets have in their prefixes. Very common ones are known to be
     # shared, so their rows needn't meet in one task.
@@ -274,32 +280,49 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hot = opened.groupBy("lead", "band").agg(F.first("weight").alias("weight"), F.sum("n").alias("asked"))
     members = grouped.join(hot, ["lead", "band"])
     wanted = opened.select("set_id").union(members.select("set_id")).distinct()
-    wanted = wanted.join(classes, "set_id").select(F.col("class_id").alias("doc_id"), "set_id")
+    wanted = wanted.join(classes, "set_id").select(F.col("class_id").alias("doc_id"), "set_id", "copies")
     wanted.write.parquet(f"{work}/wanted")
     wanted = spark.read.parquet(f"{work}/wanted")
     if wanted.count() <= SENT_IDS:
         wanted = F.broadcast(wanted)
-    texts.join(wanted, "doc_id").mapInPandas(_sets, "doc_id long, set_id long, tokens binary").dropDuplicates(
-        ["doc_id"]
+    texts.join(wanted, "doc_id").mapInPandas(
+        _sets, "doc_id long, copies long, set_id long, tokens binary"
     ).write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
+    repeated = sets.where("copies > 1").dropDuplicates(["doc_id", "set_id"])
+    sets = sets.where("copies = 1").union(repeated).drop("copies")
 
-    def block(weight: str):
-        return F.pmod(F.xxhash64("set_id"), F.ceil(F.col(weight) / COMPARE_BLOCK)).alias("block")
+    # A group that fits in one comparison gets each set once, whether member, query or both.
+    one_block = f"weight <= {COMPARE_BLOCK} and asked <= {COMPARE_BLOCK}"
+    asking = opened.select("set_id", "lead", "band").join(hot, ["lead", "band"])
+    roles = members.where(one_block).select("set_id", "lead", "band", F.lit(True).alias("member"), F.lit(False).alias("asks"))
+    roles = roles.union(asking.where(one_block).select("set_id", "lead", "band", F.lit(False), F.lit(True)))
+    roles = roles.groupBy("set_id", "lead", "band").agg(F.max("member").alias("member"), F.max("asks").alias("asks"))
+    small = roles.join(sets, "set_id").groupBy("lead", "band").agg(
+        F.collect_list(F.struct("doc_id", "tokens", "member", "asks")).alias("rows")
+    )
+    small = small.select(
+        F.filter("rows", lambda row: row["member"]).alias("of"), F.filter("rows", lambda row: row["asks"]).alias("by")
+    ).select(
+        F.col("of.doc_id").alias("member_ids"), F.col("of.tokens").alias("members"),
+        F.col("by.doc_id").alias("query_ids"), F.col("by.tokens").alias("queries"),
+    )
 
+    # Larger groups are cut into blocks, and every block of queries meets every block of members.
     def gathered(frame: DataFrame, weight: str, ids: str, tokens: str) -> DataFrame:
-        rows = frame.select("set_id", "lead", "band", block(weight)).join(sets, "set_id")
+        block = F.pmod(F.xxhash64("set_id"), F.ceil(F.col(weight) / COMPARE_BLOCK)).alias("block")
+        rows = frame.where(f"not ({one_block})").select("set_id", "lead", "band", block).join(sets, "set_id")
         rows = rows.groupBy("lead", "band", "block").agg(F.collect_list(F.struct("doc_id", "tokens")).alias("rows"))
         return rows.select("lead", "band", F.col("rows.doc_id").alias(ids), F.col("rows.tokens").alias(tokens))
 
-    asking = opened.select("set_id", "lead", "band").join(hot, ["lead", "band"])
-    pairs = gathered(members, "weight", "member_ids", "members").join(
+    large = gathered(members, "weight", "member_ids", "members").join(
         gathered(asking, "asked", "query_ids", "queries"), ["lead", "band"]
     )
-    pairs.drop("lead", "band").mapInPandas(_compare, "a long, b long").write.parquet(f"{work}/links")
+    pairs = small.unionByName(large.drop("lead", "band"))
+    pairs.mapInPandas(_compare, "a long, b long").write.parquet(f"{work}/links")
     roots = connected_components(spark.read.parquet(f"{work}/links"), f"{work}/components")
     return (
-        profiles.join(classes, ["set_id", "set_check"], "left")
+        profiles.join(classes.drop("copies"), ["set_id", "set_check"], "left")
         .join(roots, F.col("class_id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.when(
             F.col("doc_id").isNotNull(), F.coalesce("root", "class_id", "doc_id")
