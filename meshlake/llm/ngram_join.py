@@ -292,13 +292,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeated = sets.where("copies > 1").dropDuplicates(["doc_id", "set_id"])
     sets = sets.where("copies = 1").union(repeated).drop("copies")
 
-    # A group that fits in one comparison gets each set once, whether member, query or both.
-    one_block = f"weight <= {COMPARE_BLOCK} and asked <= {COMPARE_BLOCK}"
+    # Each group gets each set once, whether member, query or both.
     asking = opened.select("set_id", "lead", "band").join(hot, ["lead", "band"])
-    roles = members.where(one_block).select("set_id", "lead", "band", F.lit(True).alias("member"), F.lit(False).alias("asks"))
-    roles = roles.union(asking.where(one_block).select("set_id", "lead", "band", F.lit(False), F.lit(True)))
-    roles = roles.groupBy("set_id", "lead", "band").agg(F.max("member").alias("member"), F.max("asks").alias("asks"))
-    small = roles.join(sets, "set_id").groupBy("lead", "band").agg(
+    roles = members.select("set_id", "lead", "band", "weight", "asked", F.lit(True).alias("member"), F.lit(False).alias("asks"))
+    roles = roles.union(asking.select("set_id", "lead", "band", "weight", "asked", F.lit(False), F.lit(True)))
+    roles = roles.groupBy("set_id", "lead", "band").agg(
+        *(F.max(name).alias(name) for name in ("weight", "asked", "member", "asks"))
+    )
+    roles.join(sets, "set_id").write.parquet(f"{work}/gathered")
+    gathered = spark.read.parquet(f"{work}/gathered")
+
+    one_block = f"weight <= {COMPARE_BLOCK} and asked <= {COMPARE_BLOCK}"
+    small = gathered.where(one_block).groupBy("lead", "band").agg(
         F.collect_list(F.struct("doc_id", "tokens", "member", "asks")).alias("rows")
     )
     small = small.select(
@@ -309,14 +314,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
     # Larger groups are cut into blocks, and every block of queries meets every block of members.
-    def gathered(frame: DataFrame, weight: str, ids: str, tokens: str) -> DataFrame:
+    def blocks(role: str, weight: str, ids: str, tokens: str) -> DataFrame:
         block = F.pmod(F.xxhash64("set_id"), F.ceil(F.col(weight) / COMPARE_BLOCK)).alias("block")
-        rows = frame.where(f"not ({one_block})").select("set_id", "lead", "band", block).join(sets, "set_id")
+        rows = gathered.where(f"not ({one_block}) and {role}").select("lead", "band", block, "doc_id", "tokens")
         rows = rows.groupBy("lead", "band", "block").agg(F.collect_list(F.struct("doc_id", "tokens")).alias("rows"))
         return rows.select("lead", "band", F.col("rows.doc_id").alias(ids), F.col("rows.tokens").alias(tokens))
 
-    large = gathered(members, "weight", "member_ids", "members").join(
-        gathered(asking, "asked", "query_ids", "queries"), ["lead", "band"]
+    large = blocks("member", "weight", "member_ids", "members").join(
+        blocks("asks", "asked", "query_ids", "queries"), ["lead", "band"]
     )
     pairs = small.unionByName(large.drop("lead", "band"))
     pairs.mapInPandas(_compare, "a long, b long").write.parquet(f"{work}/links")
