@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meshlake.operators import ingest, messages as ops
 from meshlake.operators.channels import channel_list, channel_resolve
+from meshlake.operators.ordering import latest_per_key
 from meshlake.functions.text import is_blank, strip_ws, to_millis
 from meshlake.session import new_work_dir, use_utc
 from meshlake.sources.tables import (MESSAGE_COLUMNS, message_append, read_message_store, read_table,
@@ -194,6 +195,25 @@ def outbound_message_record(spark: SparkSession, root: str, store: str | None =
                        "txt_type")
 
 
+def message_history_merge(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Received and sent messages as one history, read back from the monthly store they share.
+
+    Both kinds number their rows apart, so each is stored under loads of its
+    own, whose ids begin with the kind.  A rerun replaces its earlier loads.
+    """
+    use_utc(spark)
+    slots = read_table(spark, root, "channel_slots")
+    received = ingest.message_ingest(read_table(spark, root, "message_events"), slots,
+                                     read_table(spark, root, "contacts"))
+    sent = outbound_rows(read_table(spark, root, "outbound_sends"), slots).filter(F.col("outcome") == "stored")
+    store = store or new_work_dir(spark, "message-history")
+    message_append(received, store, "received-" + load_id_for(table_path(root, "message_events")))
+    message_append(sent, store, "sent-" + load_id_for(table_path(root, "outbound_sends")))
+    history = read_message_store(spark, store).withColumn("source", F.substring_index("load_id", "-", 1))
+    order = [F.col("received_at").desc(), (F.col("source") == "sent").desc(), F.col("seq").desc()]
+    return latest_per_key(history, ops.IDENTITY, order).select("source", *MESSAGE_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their own names, UTC
 # session).  Each states exactly what the job above returns and serves as its
@@ -378,6 +398,17 @@ SELECT seq, gateway_id, outcome,
 FROM o
 """
 
+MERGED_HISTORY_SQL = f"""
+WITH h AS (
+  SELECT 'received' AS source, * FROM ({INGESTED_MESSAGES_SQL})
+  UNION ALL
+  SELECT 'sent', seq, gateway_id, received_at, msg_type, channel_idx, channel_name, sender_timestamp, '', sender_name,
+         path_len, snr, text, txt_type, ''
+  FROM ({OUTBOUND_RECORDS_SQL}) WHERE outcome = 'stored')
+SELECT * FROM h
+QUALIFY row_number() OVER (PARTITION BY {_IDENTITY} ORDER BY received_at DESC, source = 'sent' DESC, seq DESC) = 1
+"""
+
 CONFORMED_MESSAGES_SQL = """
 WITH f AS (
   SELECT seq, msg_type, text,
