@@ -35,7 +35,9 @@ def near_texts(seed=3):
     return texts
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [ngram_join.COMPARE_BLOCK, 200], ids=["small groups", "groups of many blocks"])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "COMPARE_BLOCK", block)
     texts = near_texts() + ODD
     sets = []
     for text in texts:
