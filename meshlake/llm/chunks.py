@@ -3,40 +3,59 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
 #: A space before a visible ASCII or Latin character. The usual byte-level split patterns start
 #: a new pre-token there, whatever stands around it, so both sides can be encoded apart.
 _CUT = re.compile(" (?=[!-~À-ɏ])")
+#: A space that is no such place.
+_UNCUT = re.compile(" (?![!-~À-ɏ])")
+#: Unseen chunks that are encoded as one text.
+_JOINED = 20_000
 
 
 class ChunkCodes:
-    """Token ids of texts, by ``encode`` for lists of chunks that weren't seen before.
+    """Token ids of texts, where only chunks that weren't seen before are encoded.
 
+    ``encode`` gives the ids of each text of a list, and ``lengths`` the bytes that each id
+    stands for. Unseen chunks are encoded as one text, whose ids the byte lengths then divide.
     The memory is emptied when it would hold more than ``most`` chunks, which bounds it on any
     input.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 300_000):
+    def __init__(
+        self, encode: Callable[[list[str]], list[list[int]]], lengths: Iterable[int], most: int = 300_000
+    ):
         self.encode, self.most = encode, most
+        self.lengths = np.asarray(lengths, np.int64)
         self.known: dict[str, bytes] = {}
 
     def _learn(self, chunks: set[str]) -> None:
-        new = [c for c in chunks if c not in self.known]
+        new = list(chunks.difference(self.known))
         if len(self.known) + len(new) > self.most:
             self.known.clear()
             new = list(chunks)
-        for at in range(0, len(new), 2_000):
-            part = new[at : at + 2_000]
-            self.known.update((c, np.array(ids, "<i4").tobytes()) for c, ids in zip(part, self.encode(part)))
+        for at in range(0, len(new), _JOINED):
+            part = new[at : at + _JOINED]
+            (found,) = self.encode([" " + " ".join(part)])
+            ids = np.array(found, "<i4")
+            sizes = [1 + (len(c) if c.isascii() else len(c.encode())) for c in part]
+            ends = 4 * (np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(sizes)) + 1)
+            packed, start = ids.tobytes(), 0
+            for chunk, end in zip(part, ends.tolist()):
+                self.known[chunk] = packed[start:end]
+                start = end
 
     def ids(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each whole text; none for null."""
-        chunks = []
-        for text in texts:
-            first, *rest = _CUT.split(text or "")
-            chunks.append([first, *(f" {chunk}" for chunk in rest)] if first else [f" {chunk}" for chunk in rest])
-        self._learn(set().union(*chunks))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), "<i4") for row in chunks]
+        texts = [text or "" for text in texts]
+        rows = [_CUT.split(text) if _UNCUT.search(text) else text.split(" ") for text in texts]
+        # What stands before the first cut has no space of its own; a text may start with a cut.
+        firsts = [row.pop(0) for row in rows]
+        distinct = list(set(firsts))
+        starts = {f: np.array(ids, "<i4").tobytes() for f, ids in zip(distinct, self.encode(distinct))}
+        self._learn(set().union(*rows))
+        known = self.known.__getitem__
+        return [np.frombuffer(starts[f] + b"".join(map(known, row)), "<i4") for f, row in zip(firsts, rows)]

@@ -108,7 +108,8 @@ def encode_column(text: str | Column, ranks: dict[bytes, int], pattern: str = SP
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codes = ChunkCodes(_loaded(packed, pattern).encode)
+        bpe = _loaded(packed, pattern)
+        codes = ChunkCodes(bpe.encode, [len(bpe.tokens.get(k, b"")) for k in range(max(bpe.tokens) + 1)])
         for batch in batches:
             ids = codes.ids(batch.to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)

@@ -89,7 +89,12 @@ def _segments(tokenizer: str, end_id: int, segment: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         library = Tokenizer.from_str(tokenizer)
         library.encode_special_tokens = True
-        codes = ChunkCodes(lambda part: [e.ids for e in library.encode_batch_fast(part, add_special_tokens=False)])
+        lengths = np.zeros(library.get_vocab_size(), np.int64)
+        for token, k in library.get_vocab().items():
+            lengths[k] = len(token)  # a character of the vocabulary is a byte
+        codes = ChunkCodes(
+            lambda part: [e.ids for e in library.encode_batch_fast(part, add_special_tokens=False)], lengths
+        )
         part, number = TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
 
