@@ -156,9 +156,23 @@ def _outcomes(judged: DataFrame) -> DataFrame:
                .otherwise(F.lit("deleted")))
     outcome = (F.when(is_add, add).when(is_patch, patch)
                 .when(F.col("route") == "repeater_delete", delete).otherwise(toggle))
-    new_id = derived_uuid(F.lit("repeater"), F.col("seq"), F.unix_micros("requested_at"), F.col("_key"))
     return (judged.withColumn("outcome", outcome)
-                  .withColumn("id", F.when(is_add, F.when(outcome == "created", new_id)).otherwise(F.col("_rid"))))
+                  .withColumn("id", F.when(is_add, F.when(outcome == "created", _new_id())).otherwise(F.col("_rid"))))
+
+
+def _new_id() -> Column:
+    """Id of the repeater that an add request creates: the same whenever the request is replayed."""
+    return derived_uuid(F.lit("repeater"), F.col("seq"), F.unix_micros("requested_at"), F.col("_key"))
+
+
+def versions_before(repeaters: DataFrame, requests: DataFrame) -> DataFrame:
+    """The log without the versions that these requests have written to it.
+
+    A rerun of requests is judged against it as the first run was.
+    """
+    own_id = F.when(F.col("route") == "repeater_add", _new_id()).otherwise(F.col("_rid"))
+    own = repeater_requests(requests).select(own_id.alias("id"), F.col("requested_at").alias("created_at"))
+    return repeaters.join(own, ["id", "created_at"], "left_anti")
 
 
 def _folded_versions(changes: DataFrame) -> DataFrame:
@@ -202,19 +216,21 @@ def repeater_patch(requests: DataFrame, repeaters: DataFrame) -> DataFrame:
     patches = requests.filter(F.col("route") == "repeater_patch")
     j = _outcomes(_judged(patches, repeaters))
     versions = _folded_versions(j.filter(F.col("outcome") == "updated"))
-    cols = ["name", "public_key", "password", "enabled", "created_at"]
+    cols = ["name", "public_key", "password", "enabled", "created_at", "gateway_id"]
     return (j.select("seq", "outcome", "id")
              .join(versions.select("seq", *cols), "seq", "left"))
 
 
 def repeater_set_enabled(requests: DataFrame, repeaters: DataFrame) -> DataFrame:
-    """Enable and disable requests: every 'done' request writes a new version."""
-    toggles = requests.filter(F.col("route").isin("repeater_enable", "repeater_disable"))
-    j = _outcomes(_judged(toggles, repeaters))
-    done = F.col("outcome") == "done"
-    return j.select("seq", "outcome", "id", F.when(done, F.col("_cur_name")).alias("name"),
-                    F.when(done, F.col("route") == "repeater_enable").alias("enabled"),
-                    F.when(done, F.col("requested_at")).alias("created_at"))
+    """Enable and disable requests: every 'done' request writes a new version.
+
+    A version holds what the accepted patches before it in the batch made of the repeater.
+    """
+    j = judge_changes(requests, repeaters)
+    versions = _folded_versions(j.filter(F.col("outcome").isin("updated", "done")))
+    toggles = j.filter(F.col("route").isin("repeater_enable", "repeater_disable")).select("seq", "outcome", "id")
+    cols = ["name", "enabled", "created_at", "gateway_id", "public_key", "password"]
+    return toggles.join(versions.select("seq", *cols), "seq", "left")
 
 
 def repeater_lookup(requests: DataFrame, repeaters: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from meshlake.functions.readings import (SENSOR_TYPES, battery_percentage, battery_volts, first_reading,
                                          round_half_even_exact, uptime_parts as uptime_columns)
 from meshlake.functions.text import iso_utc, python_float_text, to_millis
-from meshlake.operators.contacts import first_by_key_prefix
+from meshlake.operators.contacts import contact_resolve, contact_rows, first_by_key_prefix
 from meshlake.operators.ordering import latest_per_key, with_rank
 from meshlake.operators.registry import repeaters_current
 from meshlake.sources.tables import month_key
@@ -250,27 +250,38 @@ def telemetry_collect(repeaters: DataFrame, contacts: DataFrame, attempts: DataF
     return metrics_unpivot(collected_readings(repeaters, contacts, attempts, responses))
 
 
-def live_telemetry_report(contacts: DataFrame, attempts: DataFrame, responses: DataFrame) -> DataFrame:
+def _requested_contacts(contacts: DataFrame, attempts: DataFrame, search: DataFrame | None) -> DataFrame:
+    """Per gateway and requested key: the first contact whose key starts with it, or only that searched for."""
+    keys = attempts.select("gateway_id", F.lower("public_key").alias("_lkey")).filter("_lkey <> ''").distinct()
+    found = first_by_key_prefix(keys, contacts, "_lkey")
+    if search is not None:
+        wanted = contact_resolve(search, contacts).select("gateway_id", "position")
+        found = found.join(wanted, ["gateway_id", "position"], "left_semi")
+    names = contact_rows(contacts).select("gateway_id", "position", F.col("adv_name").alias("contact_name"),
+                                          F.col("public_key").alias("contact_key"))
+    return found.join(names, ["gateway_id", "position"], "left").drop("position")
+
+
+def live_telemetry_report(contacts: DataFrame, attempts: DataFrame, responses: DataFrame,
+                          search: DataFrame | None = None) -> DataFrame:
     """Live report per answered status request: the contact, the nested status and its sensors.
 
     The contact is the first one whose key starts with the request's key; the
     sensors are the answer to the next sensor request for the same key sent
-    within 60 s of the status response, or null without readings.
+    within 60 s of the status response, or null without readings.  ``search``
+    (``gateway_id``, ``name``, ``public_key``) keeps only the contacts that are
+    found by name or else by key.
     """
+    known = _requested_contacts(contacts, attempts, search)
     corr = response_correlate(attempts, responses).withColumn(
         "_lkey", F.lower(F.coalesce("public_key", F.lit(""))))
+    corr = corr.join(known, ["gateway_id", "_lkey"], "left" if search is None else "inner")
     with_next = _with_next_sensor_request(corr, ["gateway_id", "_lkey"])
     r = with_next.withColumn("_sensor_seq", F.col("_next.seq"))
     reports = status_report(status_responses(responses)).withColumnRenamed("seq", "response_seq")
     r = r.join(reports, "response_seq")
     r = r.join(sensor_extract(sensor_responses(responses)).withColumnRenamed("seq", "_sensor_seq"), "_sensor_seq",
                "left")
-    r = first_by_key_prefix(r.withColumn("_search", F.when(F.col("_lkey") != "", F.col("_lkey"))), contacts,
-                            "_search")
-    names = contacts.select(
-        "gateway_id", "position", F.col("adv_name").alias("contact_name"),
-        F.col("public_key").alias("contact_key"))
-    r = r.join(names, ["gateway_id", "position"], "left")
     any_reading = F.col("temperature_c").isNotNull() | F.col("humidity_pct").isNotNull() | \
         F.col("pressure_hpa").isNotNull()
     sensors = F.when(any_reading, F.struct(*list(SENSOR_TYPES)))

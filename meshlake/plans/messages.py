@@ -19,8 +19,8 @@ from meshlake.operators.channels import channel_list, channel_resolve
 from meshlake.operators.ordering import latest_per_key
 from meshlake.functions.text import is_blank, strip_ws, to_millis
 from meshlake.session import new_work_dir, use_utc
-from meshlake.sources.tables import (MESSAGE_COLUMNS, message_append, read_message_store, read_table,
-                                     table_path, write_new)
+from meshlake.sources.tables import (MESSAGE_COLUMNS, kept, message_append, read_message_store, read_table,
+                                     table_path)
 
 UTC = timezone.utc
 HISTORY_GATEWAY = 7
@@ -107,15 +107,15 @@ def feed_event(spark: SparkSession, root: str) -> DataFrame:
 
 def messages_conform(spark: SparkSession, root: str, as_of: datetime = CONFORM_AS_OF) -> DataFrame:
     """Validate message rows; bad rows go to a quarantine folder, good rows to a monthly store."""
-    checked = ops.messages_conform(_messages(spark, root), as_of).cache()
+    checked = ops.messages_conform(_messages(spark, root), as_of)
     out = new_work_dir(spark, "messages-conform")
-    write_new(checked.filter(~F.col("ok")), f"{out}/quarantine")
-    good = checked.filter(F.col("ok")).select(*MESSAGE_COLUMNS)
-    message_append(good, f"{out}/messages", load_id_for(table_path(root, "messages"), "conform"))
-    checked.unpersist()
-    result = checked.select("seq", "ok", "problem", "received_at", "channel_idx", "sender_timestamp",
-                            "path_len", "txt_type")
-    return result
+    bad = kept(checked.filter(~F.col("ok")), f"{out}/quarantine")
+    message_append(checked.filter(F.col("ok")), f"{out}/messages",
+                   load_id_for(table_path(root, "messages"), "conform"))
+    good = read_message_store(spark, f"{out}/messages").withColumns(
+        {"ok": F.lit(True), "problem": F.lit(None).cast("string")})
+    columns = ["seq", "ok", "problem", "received_at", "channel_idx", "sender_timestamp", "path_len", "txt_type"]
+    return good.select(*columns).unionByName(bad.select(*columns))
 
 
 def messages_compact(spark: SparkSession, root: str) -> DataFrame:
@@ -184,12 +184,11 @@ def outbound_rows(sends: DataFrame, slots: DataFrame) -> DataFrame:
 def outbound_message_record(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Record sent channel messages: store accepted ones, report every send's outcome."""
     use_utc(spark)
-    rows = outbound_rows(read_table(spark, root, "outbound_sends"),
-                         read_table(spark, root, "channel_slots")).cache()
+    rows = kept(outbound_rows(read_table(spark, root, "outbound_sends"), read_table(spark, root, "channel_slots")),
+                new_work_dir(spark, "send-outcomes"))
     store = store or new_work_dir(spark, "message-store")
     message_append(rows.filter(F.col("outcome") == "stored"), store,
                    load_id_for(table_path(root, "outbound_sends")))
-    rows.unpersist()
     return rows.select("seq", "gateway_id", "outcome", "received_at", "msg_type", "channel_idx",
                        "channel_name", "sender_timestamp", "sender_name", "path_len", "snr", "text",
                        "txt_type")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from meshlake.operators.registry import REPEATER_COLUMNS
 from meshlake.plans.messages import sql_strip
 from meshlake.session import new_work_dir, shared_dir, use_utc
 from meshlake.sources.conform import version_conform
-from meshlake.sources.tables import read_table, version_append, write_new
+from meshlake.sources.tables import SCHEMAS, kept, read_table, version_append, write_new
 
 UTC = timezone.utc
 SESSIONS_AS_OF = datetime(2026, 1, 15, tzinfo=UTC)
@@ -54,39 +55,56 @@ def repeater_change_validate(spark: SparkSession, root: str) -> DataFrame:
     return rg.repeater_change_validate(_read(spark, root, "api_requests"))
 
 
-def _appended(spark: SparkSession, rows: DataFrame, purpose: str) -> None:
-    version_append(rows, new_work_dir(spark, purpose))
+def _log(spark: SparkSession, root: str, table: str, log: str | None) -> DataFrame:
+    """The version log at ``log``, or that of ``root``."""
+    return spark.read.schema(SCHEMAS[table]).parquet(log) if log else _read(spark, root, table)
 
 
-def repeater_register(spark: SparkSession, root: str) -> DataFrame:
-    """Register repeaters from add requests; created versions are appended to a repeater log."""
-    out = rg.repeater_register(_read(spark, root, "api_requests"), _read(spark, root, "repeaters")).cache()
-    _appended(spark, out.filter(F.col("outcome") == "created")
-                        .select(*[c for c in REPEATER_COLUMNS]), "repeater-versions")
-    out.unpersist()
-    return out.select("seq", "outcome", "id", "name", "public_key", "password", "enabled", "created_at")
+def _append_versions(rows: DataFrame, table: str, existing: DataFrame, log: str | None) -> None:
+    """Append versions, numbered above the existing ones, to ``log`` or else to a new folder.
 
+    Versions that an earlier run appended to ``log`` are left out.
+    """
+    spark = rows.sparkSession
+    if log:
+        key = "id" if table == "repeaters" else "token"
+        rows = rows.join(existing.select(key, "created_at"), [key, "created_at"], "left_anti")
+    highest = F.coalesce(existing.select(F.max("seq")).scalar(), F.lit(0))
+    version_append(rows.withColumn("seq", highest + F.col("seq")).select(*[f.name for f in SCHEMAS[table].fields]),
+                   log or new_work_dir(spark, f"{table}-versions"))
 
-def repeater_patch(spark: SparkSession, root: str) -> DataFrame:
-    """Apply patches as new versions; updated versions are appended to a repeater log."""
-    repeaters = _read(spark, root, "repeaters")
-    out = rg.repeater_patch(_read(spark, root, "api_requests"), repeaters).cache()
-    gateways = rg.repeaters_current(repeaters).select("id", "gateway_id")
-    _appended(spark, out.filter(F.col("outcome") == "updated").join(gateways, "id")
-                        .select(*REPEATER_COLUMNS), "repeater-versions")
-    out.unpersist()
+
+def _change_repeaters(spark: SparkSession, root: str, log: str | None, change: Callable, routes: list[str],
+                      accepted: str) -> DataFrame:
+    """Judge the requests of ``root``, append the accepted versions, and return the outcomes."""
+    use_utc(spark)
+    requests, repeaters = _read(spark, root, "api_requests"), _log(spark, root, "repeaters", log)
+    before = rg.versions_before(repeaters, requests.filter(F.col("route").isin(*routes))) if log else repeaters
+    out = kept(change(requests, before), new_work_dir(spark, "repeater-outcomes"))
+    _append_versions(out.filter(F.col("outcome") == accepted), "repeaters", repeaters, log)
     return out
 
 
-def repeater_set_enabled(spark: SparkSession, root: str) -> DataFrame:
-    """Enable or disable repeaters; every done request appends a version."""
-    repeaters = _read(spark, root, "repeaters")
-    out = rg.repeater_set_enabled(_read(spark, root, "api_requests"), repeaters).cache()
-    current = rg.repeaters_current(repeaters).select("id", "gateway_id", "public_key", "password")
-    _appended(spark, out.filter(F.col("outcome") == "done").join(current, "id")
-                        .select(*REPEATER_COLUMNS), "repeater-versions")
-    out.unpersist()
-    return out
+def repeater_register(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Register repeaters from add requests; created versions are appended to a repeater log.
+
+    ``log`` is the path of the log to judge by and to append to; a rerun adds nothing to it.
+    Without it, the log of ``root`` is read and stays as it is, and the versions go to a new folder.
+    """
+    out = _change_repeaters(spark, root, log, rg.repeater_register, ["repeater_add"], "created")
+    return out.select("seq", "outcome", "id", "name", "public_key", "password", "enabled", "created_at")
+
+
+def repeater_patch(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Apply patches as new versions, appended to a repeater log (``log`` as in ``repeater_register``)."""
+    out = _change_repeaters(spark, root, log, rg.repeater_patch, ["repeater_patch"], "updated")
+    return out.select("seq", "outcome", "id", "name", "public_key", "password", "enabled", "created_at")
+
+
+def repeater_set_enabled(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Enable or disable repeaters; every done request appends a version (``log`` as in ``repeater_register``)."""
+    out = _change_repeaters(spark, root, log, rg.repeater_set_enabled, rg.ROUTES, "done")
+    return out.select("seq", "outcome", "id", "name", "enabled", "created_at")
 
 
 def repeater_delete(spark: SparkSession, root: str) -> DataFrame:
@@ -172,27 +190,23 @@ def account_lookup(spark: SparkSession, root: str) -> DataFrame:
     return ss.account_lookup(_read(spark, root, "api_requests"), _read(spark, root, "users"))
 
 
-def session_record(spark: SparkSession, root: str) -> DataFrame:
-    """Token rows for successful logins, appended to a token log."""
-    rows = ss.session_record(_read(spark, root, "api_requests"), _read(spark, root, "users")).cache()
-    version_append(rows.select(F.col("seq"), "token", "email", "created_at", "expires_at"),
-                   new_work_dir(spark, "token-versions"))
-    rows.unpersist()
+def session_record(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Token rows for successful logins, appended to a token log.
+
+    ``log`` is the path of that log; a rerun adds nothing to it. Without it, the rows go to a new folder.
+    """
+    created = ss.session_record(_read(spark, root, "api_requests"), _read(spark, root, "users"))
+    rows = kept(created, new_work_dir(spark, "sessions"))
+    _append_versions(rows, "tokens", _log(spark, root, "tokens", log), log)
     return rows
 
 
-def login_sessions_record(spark: SparkSession, root: str) -> DataFrame:
-    """The whole login job: outcomes of every login; created sessions appended to a token log."""
-    requests = _read(spark, root, "api_requests")
-    users = _read(spark, root, "users")
-    out = ss.login_outcomes(requests, users).cache()
-    tokens = _read(spark, root, "tokens")
-    base = tokens.select(F.max("seq")).scalar()
-    created = out.filter(F.col("outcome") == "session_created").select(
-        (F.coalesce(base, F.lit(0)) + F.col("seq")).alias("seq"), "token", "email",
-        F.col("expires_at").alias("created_at"), "expires_at")
-    version_append(created, new_work_dir(spark, "token-versions"))
-    out.unpersist()
+def login_sessions_record(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """The whole login job: outcomes of every login; created sessions are appended as in ``session_record``."""
+    outcomes = ss.login_outcomes(_read(spark, root, "api_requests"), _read(spark, root, "users"))
+    out = kept(outcomes.select("seq", "outcome", "token", "email", "expires_at"), new_work_dir(spark, "logins"))
+    created = out.filter(F.col("outcome") == "session_created").withColumn("created_at", F.col("expires_at"))
+    _append_versions(created, "tokens", _log(spark, root, "tokens", log), log)
     return out.select("seq", "outcome", "expires_at")
 
 
@@ -415,18 +429,6 @@ SELECT seq, outcome,
 FROM o
 """
 
-TOGGLED_REPEATERS_SQL = f"""
-WITH cur AS ({CURRENT_REPEATERS_SQL}),
-o AS (SELECT r.*, c.name AS cname,
-             coalesce(rule, CASE WHEN c.id IS NULL THEN 'not_found' ELSE 'done' END) AS outcome
-      FROM ({_REQUESTS}) r LEFT JOIN cur c ON c.id = r.rid
-      WHERE route IN ('repeater_enable', 'repeater_disable'))
-SELECT seq, outcome, rid AS id, CASE WHEN outcome = 'done' THEN cname END AS name,
-       CASE WHEN outcome = 'done' THEN route = 'repeater_enable' END AS enabled,
-       CASE WHEN outcome = 'done' THEN requested_at END AS created_at
-FROM o
-"""
-
 _JUDGED = f"""
 cur AS ({CURRENT_REPEATERS_SQL}),
 v AS (SELECT r.*, c.id IS NOT NULL AS found, c.name AS cname, c.public_key AS ckey, c.password AS cpw,
@@ -465,6 +467,16 @@ SELECT o.seq, o.outcome, o.rid AS id, u.name, u.public_key, u.password, u.enable
 FROM o LEFT JOIN u USING (seq)
 """
 
+TOGGLED_REPEATERS_SQL = f"""
+WITH {_JUDGED.replace("{requests}", _REQUESTS)},
+u AS (SELECT seq, requested_at AS created_at, route = 'repeater_enable' AS enabled,
+             coalesce(last_value(CASE WHEN route = 'repeater_patch' THEN nm END IGNORE NULLS) OVER w, cname) AS name
+      FROM o WHERE outcome IN ('updated', 'done')
+      WINDOW w AS (PARTITION BY rid ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT o.seq, o.outcome, o.rid AS id, u.name, u.enabled, u.created_at
+FROM o LEFT JOIN u USING (seq) WHERE o.route IN ('repeater_enable', 'repeater_disable')
+"""
+
 BATCH_CHANGE_OUTCOMES_SQL = f"""
 WITH {_JUDGED.replace("{requests}", _REQUESTS)}
 SELECT seq, route, outcome, CASE WHEN route <> 'repeater_add' THEN rid END AS id FROM o

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meshlake.operators import telemetry as tm
 from meshlake.session import new_work_dir, use_utc
-from meshlake.sources.tables import (TELEMETRY_COLUMNS, month_key, read_table, read_telemetry_store,
+from meshlake.sources.tables import (TELEMETRY_COLUMNS, kept, month_key, read_table, read_telemetry_store,
                                      table_path, telemetry_append, write_new)
 
 UTC = timezone.utc
@@ -74,10 +74,20 @@ def telemetry_collect(spark: SparkSession, root: str, store: str | None = None)
     return read_telemetry_store(spark, store).filter(F.col("load_id") == load_id).select(*TELEMETRY_COLUMNS)
 
 
-def live_telemetry_report(spark: SparkSession, root: str) -> DataFrame:
-    """Live report for every answered status request: contact, nested status and sensors."""
-    return tm.live_telemetry_report(_read(spark, root, "contacts"), _read(spark, root, "request_attempts"),
-                                    _read(spark, root, "device_responses"))
+def live_telemetry_report(spark: SparkSession, root: str, name: str | None = None,
+                          public_key: str | None = None) -> DataFrame:
+    """Live report for every answered status request: contact, nested status and sensors.
+
+    With a ``name`` or the start of a ``public_key``, only for the contact that each gateway
+    finds by them, by name first.
+    """
+    contacts = _read(spark, root, "contacts")
+    search = None
+    if name or public_key:
+        search = contacts.select("gateway_id").distinct().withColumns(
+            {"name": F.lit(name).cast("string"), "public_key": F.lit(public_key).cast("string")})
+    return tm.live_telemetry_report(contacts, _read(spark, root, "request_attempts"),
+                                    _read(spark, root, "device_responses"), search)
 
 
 def _busiest_repeater(telemetry: DataFrame) -> DataFrame:
@@ -111,13 +121,14 @@ def telemetry_series(spark: SparkSession, root: str, keys: list[str] | None = No
 
 def telemetry_conform(spark: SparkSession, root: str, as_of: datetime = TELEMETRY_AS_OF) -> DataFrame:
     """Validate stored telemetry; problems go to quarantine, good rows to a monthly folder."""
-    checked = tm.telemetry_conform(_read(spark, root, "repeater_telemetry"), as_of).cache()
+    checked = tm.telemetry_conform(_read(spark, root, "repeater_telemetry"), as_of)
     out = new_work_dir(spark, "telemetry-conform")
-    write_new(checked.filter(~F.col("ok")), f"{out}/quarantine")
+    bad = kept(checked.filter(~F.col("ok")), f"{out}/quarantine")
     write_new(checked.filter(F.col("ok")).drop("ok", "problem")
                      .withColumn("ym", month_key(F.col("recorded_at"))), f"{out}/telemetry", ["ym"])
-    checked.unpersist()
-    return checked.select("seq", "ok", "problem", "recorded_at")
+    good = spark.read.schema(checked.schema).parquet(f"{out}/telemetry").withColumn("ok", F.lit(True))
+    columns = ["seq", "ok", "problem", "recorded_at"]
+    return good.select(*columns).unionByName(bad.select(*columns))
 
 
 def telemetry_latest_values(spark: SparkSession, root: str) -> DataFrame:

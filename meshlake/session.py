@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,8 +16,7 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this must be configured; local sessions that have none get a
-    private folder so that tests and single-machine runs work out of the box.
+    A session without one uses a folder in its warehouse, which Spark's processes share as well.
     """
     try:
         sc = spark.sparkContext
@@ -33,9 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="meshlake-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/meshlake-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -3,8 +3,8 @@
 Every table is read with an explicit schema (never inferred) and only the
 columns a job needs, so that Parquet column pruning and filter pushdown apply.
 The message and telemetry stores are Parquet folders partitioned by month
-(``ym``) and load (``load_id``); a load overwrites only its own partitions, so
-replaying a load replaces its earlier output instead of adding copies.
+(``ym``) within each load (``load_id``); a load overwrites only its own folder, so
+replaying a load replaces all its earlier output instead of adding copies.
 """
 
 from __future__ import annotations
@@ -111,21 +111,20 @@ def micros_timestamps(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, previous)
 
 
-def _write_loads(df: DataFrame, path: str, sort_cols: list[str]) -> None:
+def _write_load(df: DataFrame, path: str, load_id: str, sort_cols: list[str]) -> None:
     # A rebalance on the month lets adaptive execution split a month that one
     # gateway or repeater dominates into several write tasks and merge small
     # ones, without the extra sampling pass of a range partitioning; files are
-    # sorted by the key inside.  Dynamic partition overwrite makes a load
-    # rewrite only the (ym, load_id) partitions it produces, so replays are
-    # idempotent and an empty batch writes no partition at all.
+    # sorted by the key inside.  A load's folder is rewritten as a whole,
+    # so a replay that yields fewer months leaves none of the old ones behind.
     with micros_timestamps(df.sparkSession):
         (df.hint("rebalance", "ym")
            .sortWithinPartitions("ym", *sort_cols)
            .write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
+           .option("partitionOverwriteMode", "static")
            .option("compression", "zstd")
-           .partitionBy("ym", "load_id")
-           .parquet(path))
+           .partitionBy("ym")
+           .parquet(f"{path}/load_id={load_id}"))
 
 
 def message_append(df: DataFrame, store: str, load_id: str, time_col: str = "received_at") -> None:
@@ -135,19 +134,14 @@ def message_append(df: DataFrame, store: str, load_id: str, time_col: str = "rec
     file so that Parquet statistics skip row groups for gateway and channel
     filters.
     """
-    out = (df.select(*MESSAGE_COLUMNS)
-             .withColumn("ym", month_key(F.col(time_col)))
-             .withColumn("load_id", F.lit(load_id)))
-    _write_loads(out, store, ["gateway_id", "msg_type", "channel_idx", "sender_timestamp",
-                              "received_at"])
+    out = df.select(*MESSAGE_COLUMNS).withColumn("ym", month_key(F.col(time_col)))
+    _write_load(out, store, load_id, ["gateway_id", "msg_type", "channel_idx", "sender_timestamp", "received_at"])
 
 
 def telemetry_append(df: DataFrame, store: str, load_id: str) -> None:
     """Append metric rows by month, clustered by repeater and time; duplicates are kept."""
-    out = (df.select(*TELEMETRY_COLUMNS)
-             .withColumn("ym", month_key(F.col("recorded_at")))
-             .withColumn("load_id", F.lit(load_id)))
-    _write_loads(out, store, ["repeater_id", "recorded_at", "metric_key"])
+    out = df.select(*TELEMETRY_COLUMNS).withColumn("ym", month_key(F.col("recorded_at")))
+    _write_load(out, store, load_id, ["repeater_id", "recorded_at", "metric_key"])
 
 
 def read_message_store(spark: SparkSession, store: str) -> DataFrame:
@@ -176,3 +170,9 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
         writer = writer.partitionBy(*partition_by)
     with micros_timestamps(df.sparkSession):
         writer.parquet(path)
+
+
+def kept(df: DataFrame, path: str) -> DataFrame:
+    """Write a result to a new folder and read it from there, so that no later use computes it again."""
+    write_new(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
