@@ -2,7 +2,7 @@
 
 Both streams read capture files with an explicit schema and call the batch
 operators inside ``foreachBatch``.  Each micro-batch writes its rows under its
-own ``load_id`` (the batch id) with dynamic partition overwrite, so a batch
+own ``load_id`` (the batch id), whose folder is rewritten as a whole, so a batch
 that is replayed after a failure replaces its earlier output instead of adding
 copies; the checkpoint records which files were consumed, so a restart neither
 loses nor repeats input.  Channel slots, contacts and the repeater registry
