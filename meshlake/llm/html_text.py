@@ -8,8 +8,10 @@ the part of the page marked as the article or as something else.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,17 +32,35 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 #: Tags that hold no text of the article.
-OUTSIDE = frozenset("nav footer header aside form menu dialog".split())
+OUTSIDE = frozenset("nav footer header menu dialog".split())
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
-#: Words in a class, id or role that mark a part of the page as something else than its article.
-_OTHER = re.compile(
-    r"\b(?:class|id|role)\s*=\s*(?:\"[^\"]*|'[^']*|[^\s>]*)(?<![a-z])(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|"
-    r"sidebar|comments?|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|search|"
-    r"related|share|social|breadcrumbs?|menu|nav|navbar|navigation|toolbar|footer|masthead|disclaimer|"
-    r"contentinfo|complementary)(?![a-z])",
-    re.I,
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s>\"']+))", re.I)
+#: Classes, ids and roles of parts whose articles aren't the page's either.
+_SIDE = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising sponsor sponsors sponsored promo promos "
+    "promotion promotions promoted comment comments related complementary".split()
 )
+#: Those of parts that hold no text of the article, but may be wrapped around one.
+_FRAME = frozenset(
+    "nav navbar navigation menu toolbar breadcrumb breadcrumbs footer contentinfo cookie cookies consent newsletter".split()
+)
+#: Those that name a small part on one page and a wrapper's layout or topic on another.
+_HINTS = frozenset(
+    "banner sidebar notice alert popup modal subscribe signup login search share social masthead disclaimer".split()
+)
+#: Words from which on an unlinked block is judged as text in spite of such a name.
+LONG = 20
+
+
+class Part(NamedTuple):
+    """An open element and what it and those around it say about their text."""
+
+    name: str = ""
+    place: int = 0
+    side: bool = False
+    article: int = 0  # number of the outermost article, 0 for none
+    hints: tuple[int, ...] = ()  # numbers of the elements with such a name
 
 
 @dataclass
@@ -51,20 +71,54 @@ class Block:
     place: int  # 1 in the article, -1 in something else, 0 unmarked
 
 
+def _inside(around: Part, name: str, attributes: str, number: int) -> Part:
+    """The element ``name``, the page's ``number``-th, within ``around``."""
+    names = set()
+    if attributes and name not in ("html", "body"):
+        names = {n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
+    if around.side or name == "aside" or not names.isdisjoint(_SIDE):
+        return Part(name, -1, True)
+    if name in ("article", "main"):
+        return Part(name, 1, False, around.article or number)
+    if not names.isdisjoint(_FRAME) or (name in OUTSIDE and not (name == "header" and around.place > 0)):
+        return Part(name, -1)
+    hinted = name == "form" or not names.isdisjoint(_HINTS)
+    return around._replace(name=name, hints=(*around.hints, number) if hinted else around.hints)
+
+
+def _settle(found: list[Block], parts: list[Part]) -> None:
+    """Correct the blocks' places by how much unlinked text the marked parts hold."""
+    plain = [b.words * (1 - b.linked) if b.place >= 0 else 0.0 for b in found]
+    held: Counter = Counter()
+    for part, n in zip(parts, plain):
+        for hint in part.hints:
+            held[hint] += n
+    # An element with most of the page's text is its wrapper, whatever its name.
+    small = {hint for hint, n in held.items() if 2 * n <= sum(plain)}
+    for block, part in zip(found, parts):
+        if not small.isdisjoint(part.hints) and (block.words < LONG or block.linked > 0.3):
+            block.place = -1
+    if any(b.place > 0 for b in found):
+        for block in found:
+            block.place = block.place or -1
+
+
 def blocks(html: str | None) -> list[Block]:
     """The page's text blocks in order, character references decoded and white space joined."""
     found: list[Block] = []
     parts: list[str] = []
     links: list[str] = []
-    places: list[tuple[str, int]] = []  # open elements and what they mark
-    linking, last, html = False, 0, html or ""
+    opened: list[Part] = []
+    parts_of: list[Part] = []  # for each block found
+    linking, last, number, html = False, 0, 0, html or ""
 
     def close() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             n = text.count(" ") + 1
             linked = len(unescape(" ".join(links)).split()) if links else 0
-            found.append(Block(text, n, min(1.0, linked / n), places[-1][1] if places else 0))
+            parts_of.append(opened[-1] if opened else Part())
+            found.append(Block(text, n, min(1.0, linked / n), parts_of[-1].place))
         parts.clear()
         links.clear()
 
@@ -86,32 +140,22 @@ def blocks(html: str | None) -> list[Block]:
         close()
         linking = False
         if tag[2]:
-            for at in range(len(places) - 1, -1, -1):
-                if places[at][0] == name:
-                    del places[at:]
+            for at in range(len(opened) - 1, -1, -1):
+                if opened[at].name == name:
+                    del opened[at:]
                     break
-                if places[at][0] in ("article", "main"):
+                if opened[at].name in ("article", "main"):
                     break
             continue
-        while places and places[-1][0] in _CLOSED_BY_NEXT and (places[-1][0] == "p" or places[-1][0] == name):
-            places.pop()
-        around = places[-1][1] if places else 0
-        other = bool(tag[4]) and name not in ("html", "body") and _OTHER.search(tag[4]) is not None
-        if name in ("article", "main"):
-            marked = next((n for n, place in reversed(places) if place < 0), None)
-            place = -1 if other or marked not in (None, "nav", "header", "footer") else 1
-        elif other or (name in OUTSIDE and not (name == "header" and around > 0)):
-            place = -1
-        else:
-            place = around
+        while opened and opened[-1].name in _CLOSED_BY_NEXT and opened[-1].name in ("p", name):
+            opened.pop()
+        number += 1
         if not tag[4].endswith("/") and name not in ("hr", "meta", "link", "input", "base", "col"):
-            places.append((name, place))
+            opened.append(_inside(opened[-1] if opened else Part(), name, tag[4], number))
     if last < len(html):
         parts.append(html[last:])
     close()
-    if any(b.place > 0 for b in found):
-        for block in found:
-            block.place = block.place or -1
+    _settle(found, parts_of)
     return found
 
 

@@ -178,6 +178,28 @@ def test_main_text(spark):
     assert got == ["Title & more\nSome linked text\nShort.", "", "", f"{long.strip()}\n{long.strip()}"]
 
 
+def read_page(html):
+    tree = html_text.learn_tree(html_text.LABELLED_BLOCKS)
+    return [b.text for b in html_text.main_blocks(html_text.blocks(html), tree)]
+
+
+STORY = " ".join(["word"] * 60)
+
+
+@pytest.mark.parametrize("page", [
+    "<main class='has-sidebar'>{}</main>",
+    "<div id=page class='no-sidebar'><article>{}</article></div>",
+    "<article class='post tag-search'>{}</article>",
+    "<article class='post search'>{}</article>",
+    "<form id=all><div class=login><article>{}</article></div></form>",
+    "<div class=search>{}</div>",
+    "<p>Other text of the page that is not in it.</p><div class=notice>{}</div>",
+])
+def test_wrappers_keep_their_article(page):
+    page = f"<nav><a href=/>Home</a></nav>{page.format(f'<p>Short one.</p><p>{STORY}</p>')}<div class=ad><article>Buy</article></div>"
+    assert read_page(page)[-2:] == ["Short one.", STORY]
+
+
 def test_licenses(spark):
     mit = license_texts.LICENSES["MIT"]
     texts = [mit, "Copyright (c) 2020 Someone\n\n" + mit.split("\n", 1)[1].upper().replace("\n", "\r\n"),
