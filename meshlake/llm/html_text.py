@@ -95,12 +95,23 @@ def _settle(found: list[Block], parts: list[Part]) -> None:
             held[hint] += n
     # An element with most of the page's text is its wrapper, whatever its name.
     small = {hint for hint, n in held.items() if 2 * n <= sum(plain)}
-    for block, part in zip(found, parts):
+    articles: Counter = Counter()
+    unmarked = 0.0
+    for block, part, n in zip(found, parts, plain):
         if not small.isdisjoint(part.hints) and (block.words < LONG or block.linked > 0.3):
             block.place = -1
-    if any(b.place > 0 for b in found):
-        for block in found:
-            block.place = block.place or -1
+        elif block.place > 0:
+            articles[part.article] += n
+        elif block.place == 0:
+            unmarked += n
+    if not articles:
+        return
+    largest = max(articles.values())
+    for block in found:
+        if block.place == 0 and largest > 3 * unmarked:
+            block.place = -1
+        elif block.place > 0 and largest < unmarked:  # teasers around a story that isn't marked
+            block.place = 0
 
 
 def blocks(html: str | None) -> list[Block]:

@@ -200,6 +200,12 @@ def test_wrappers_keep_their_article(page):
     assert read_page(page)[-2:] == ["Short one.", STORY]
 
 
+def test_story_beside_teasers():
+    teaser = "<article><a href=/x>Other story</a><p>What it says</p><a href=/x>more</a></article>"
+    assert read_page(f"<div><p>{STORY}</p><p>He left.</p><p>{STORY}</p></div>{teaser * 5}") == [STORY, "He left.", STORY]
+    assert read_page(f"<article><p>{STORY}</p></article><div>Some text</div>") == [STORY]
+
+
 def test_licenses(spark):
     mit = license_texts.LICENSES["MIT"]
     texts = [mit, "Copyright (c) 2020 Someone\n\n" + mit.split("\n", 1)[1].upper().replace("\n", "\r\n"),
