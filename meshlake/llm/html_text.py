@@ -185,8 +185,21 @@ LABELLED_BLOCKS = [
     (3, 0.0, 45, 0.0, 38, 0.0, 0, 1), (11, 0.1, 33, 0.0, 64, 0.0, 0, 1), (10, 0.0, 0, 0.0, 75, 0.0, 0, 1),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0), (3, 1.0, 2, 1.0, 60, 0.0, 0, 0), (12, 0.9, 50, 0.0, 10, 0.8, 0, 0),
     (40, 0.9, 30, 0.0, 20, 0.9, 0, 0), (25, 0.7, 3, 1.0, 4, 1.0, 0, 0), (6, 0.5, 80, 0.0, 40, 0.0, 0, 0),
-    (5, 0.0, 3, 1.0, 3, 1.0, 0, 0), (8, 0.0, 90, 0.0, 0, 0.0, 0, 0), (6, 0.0, 9, 0.0, 4, 0.0, 0, 0),
-    (10, 0.0, 60, 0.0, 5, 1.0, 0, 0), (4, 0.0, 5, 0.5, 6, 0.5, 0, 0), (7, 0.0, 45, 0.0, 2, 0.0, 0, 0),
+    (5, 0.0, 3, 1.0, 3, 1.0, 0, 0), (6, 0.0, 9, 0.0, 4, 0.0, 0, 1),
+    (10, 0.0, 60, 0.0, 5, 1.0, 0, 1), (4, 0.0, 5, 0.5, 6, 0.5, 0, 0), (7, 0.0, 45, 0.0, 2, 0.0, 0, 1),
+]
+#: Blocks beside every pair of neighbours: the page's edge, text and links. Marks decide where there are
+#: any. Of unmarked blocks, linked ones aren't main text and long unlinked ones are. Short ones are unless
+#: they stand between links, as labels do; a single word at the page's end isn't.
+LABELLED_BLOCKS += [
+    (words, linked, *before, *after, place, int(place > 0 or (
+        place == 0 and linked < 0.4
+        and (words > 16 or (min(before[1], after[1]) < 0.4 and (words > 1 or after[0] > 0)))
+    )))
+    for place in (-1, 0, 1)
+    for words, linked in ((1, 0.0), (2, 0.0), (6, 0.1), (14, 0.0), (18, 0.3), (80, 0.0), (1, 1.0), (5, 0.5), (18, 0.5), (60, 0.9))
+    for before in ((0, 0.0), (1, 0.0), (12, 0.3), (70, 0.0), (1, 1.0), (12, 0.5), (70, 0.9))
+    for after in ((0, 0.0), (1, 0.0), (12, 0.3), (70, 0.0), (1, 1.0), (12, 0.5), (70, 0.9))
 ]
 
 
@@ -200,7 +213,7 @@ class Split:
     high: "Split | int"
 
 
-def learn_tree(rows: list[tuple], depth: int = 5) -> "Split | int":
+def learn_tree(rows: list[tuple], depth: int = 8) -> "Split | int":
     """Decision tree of labelled rows (the label last), by the purest split at each step."""
     data = np.array(rows, float)
     x, y = data[:, :-1], data[:, -1]

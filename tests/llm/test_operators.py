@@ -206,6 +206,12 @@ def test_story_beside_teasers():
     assert read_page(f"<article><p>{STORY}</p></article><div>Some text</div>") == [STORY]
 
 
+def test_short_text_without_marks():
+    lines = ["A title", '"Where to?" she asked.', '"Home."', "Milk", "Two eggs", "So they went home."]
+    links = "<p><a href=/a>One</a></p><p>Label</p><p><a href=/b>Two</a></p>"
+    assert read_page(links + "".join(f"<p>{x}</p>" for x in lines) + links) == lines
+
+
 def test_licenses(spark):
     mit = license_texts.LICENSES["MIT"]
     texts = [mit, "Copyright (c) 2020 Someone\n\n" + mit.split("\n", 1)[1].upper().replace("\n", "\r\n"),
