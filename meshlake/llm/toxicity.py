@@ -173,7 +173,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_MOST) -> Toxi
         F.sum("clean").alias("c"), F.sum("toxic").alias("t")
     ).where("c + t > 2").withColumn("share", (F.col("t") + STEM_PRIOR * share) / (F.col("t") + F.col("c") + STEM_PRIOR))
     # Words and stems that matter: those clearly more toxic than most, and clean words of such stems.
-    telling = stems.where(F.col("share") > 2 * share).orderBy(F.desc("share"), "stem").limit(TERMS_MOST)
+    # Odds, not shares, are compared: twice the share of mostly toxic labels would be more than all.
+    odds_above = F.col("share") * (1 - share) > 2 * share * (1 - F.col("share"))
+    telling = stems.where(odds_above).orderBy(F.desc("share"), "stem").limit(TERMS_MOST)
     listed = counts.join(F.broadcast(telling), F.substring("word", 1, STEM) == F.col("stem")).where("clean + toxic > 1")
     stem_rows = telling.toPandas()
     rows = listed.orderBy(F.desc(F.col("clean") + F.col("toxic")), "word").limit(TERMS_MOST).toPandas()

@@ -140,16 +140,16 @@ def test_maximal_segments_equal_definition():
         assert [s[:2] for s in toxicity.maximal_segments(np.array(scores))] == plain(scores)
 
 
-def labelled(spark, bad):
-    """Made-up documents, every third with some of the words in ``bad``."""
+def labelled(spark, bad, is_bad=lambda k: k % 3 == 0):
+    """Made-up documents, every third (or those of ``is_bad``) with some of the words in ``bad``."""
     draw = random.Random(2)
     texts = []
     for k in range(600):
         words = [draw.choice("lorem ipsum dolor sit amet elit sed do tempor magna".split()) for _ in range(60)]
-        for at in draw.sample(range(60), 20 if k % 3 == 0 else 0):
+        for at in draw.sample(range(60), 20 if is_bad(k) else 0):
             words[at] = draw.choice(bad)
         texts.append(" ".join(words))
-    labels = spark.createDataFrame([(k, int(k % 3 == 0), int(k % 3 != 0)) for k in range(400)], "doc_id long, toxic int, quality int")
+    labels = spark.createDataFrame([(k, int(is_bad(k)), int(not is_bad(k))) for k in range(400)], "doc_id long, toxic int, quality int")
     return docs_of(spark, texts), labels
 
 
@@ -165,6 +165,14 @@ def test_classifiers_on_held_out_documents(spark, kind):
     assert len(odd) == len(ODD) and all(0 <= r.s <= 1 for r in odd)
 
 
+@pytest.mark.parametrize("clean_every", [2, 3, 8])
+def test_toxicity_with_mostly_toxic_labels(spark, clean_every):
+    docs, labels = labelled(spark, ["vile", "nasty"], lambda k: k % clean_every > 0)
+    score = toxicity.toxicity("text", toxicity.train(docs, labels))["score"]
+    toxic = {r.doc_id for r in docs.where(score >= 0.5).where("doc_id >= 400").collect()}
+    assert len(toxic ^ {k for k in range(400, 600) if k % clean_every}) <= 4
+
+
 def test_main_text(spark):
     # A made-up page with an unclosed paragraph, a stray tag and a cut end.
     page = """<html><head><title>T</title><script>var t = "</p>";</script></head><body class="notice">
