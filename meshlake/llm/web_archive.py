@@ -7,6 +7,7 @@ import hashlib
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -19,6 +20,9 @@ from meshlake.llm.html_text import blocks
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+_CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
+#: Bytes that no text has and that compressed data soon has.
+_CONTROL = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")
 
 
 @dataclass
@@ -78,19 +82,76 @@ def _derived(source: Record, kind: str, content_type: str, block: bytes) -> Reco
     return Record(fields, block)
 
 
+def _unchunked(data: bytes) -> bytes:
+    """The chunks' content, as far as there is any; data that isn't chunked as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(data, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(data[size.end() : size.end() + n])
+        at = size.end() + n
+        at += 2 if data[at : at + 2] == b"\r\n" else data[at : at + 1] == b"\n"
+    return b"".join(parts) if parts and at >= len(data) else data
+
+
+def _inflated(data: bytes) -> bytes:
+    """Content of gzip members, a zlib or a bare deflate stream, up to where it is cut or broken.
+
+    Data that is none of these was stored decoded and stays.
+    """
+    for window in (47, -15):  # gzip or zlib by their header, then bare
+        if window < 0 and not _CONTROL.search(data[:1024]):
+            break
+        parts, rest, ended = [], data, False
+        while rest:
+            stream = zlib.decompressobj(window)
+            try:
+                # Small steps, so that what stands before a broken place is kept.
+                for at in range(0, len(rest), 4096):
+                    parts.append(stream.decompress(rest[at : at + 4096]))
+                    if stream.eof:
+                        break
+            except zlib.error:
+                break
+            if not stream.eof:
+                break
+            rest, ended = stream.unused_data + rest[at + 4096 :], True
+        if ended or any(parts):
+            return b"".join(parts)
+    return data
+
+
+def _decoded(data: bytes, http: list[tuple[str, str]], header: str) -> bytes | None:
+    """``data`` without the codings that ``header`` lists; None if it has one that isn't known."""
+    codings = ",".join(value for name, value in http if name.lower() == header).lower().split(",")
+    for coding in reversed([c.strip() for c in codings]):
+        if coding == "chunked":
+            data = _unchunked(data)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            data = _inflated(data)
+        elif coding not in ("", "identity") and _CONTROL.search(data[:1024]):
+            return None
+    return data
+
+
 def derive(source: Record) -> list[Record]:
     """The metadata and the conversion record of a response.
 
     Metadata is a JSON object with the source's own fields, its HTTP status and headers, the
     payload's digest, and a page's title and links. The conversion holds the page's visible
-    text, a line for each block. Payloads that aren't text have an empty conversion.
+    text, a line for each block. Chunked, gzip and deflate payloads are decoded first. Payloads
+    that aren't text, or are compressed in another way, have an empty conversion.
     """
     head, _, payload = source.block.partition(b"\r\n\r\n")
     status, _, names = head.partition(b"\r\n")
     http = _fields(names)
     kind = next((v for n, v in http if n.lower() == "content-type"), "text/html")
+    sent = _decoded(payload, http, "transfer-encoding")
+    payload_digest = source.get("WARC-Payload-Digest") or digest(payload if sent is None else sent)
+    payload = None if sent is None else _decoded(sent, http, "content-encoding")
     text = ""
-    if kind.lower().startswith(("text/", "application/xhtml")):
+    if payload is not None and kind.lower().startswith(("text/", "application/xhtml")):
         charset = _CHARSET.search(kind) or _CHARSET.search(payload[:1024].decode("latin-1"))
         try:
             text = payload.decode(charset[1] if charset else "utf-8", "replace")
@@ -101,7 +162,7 @@ def derive(source: Record) -> list[Record]:
     about = {
         "source": source.fields,
         "http": {"status": status.decode("latin-1"), "headers": http},
-        "payload_digest": source.get("WARC-Payload-Digest") or digest(payload),
+        "payload_digest": payload_digest,
         "title": " ".join(unescape(title[1]).split()) if title else None,
         "links": [unescape(m[1] or m[2] or m[3] or "") for m in _LINK.finditer(text)] if page else [],
     }

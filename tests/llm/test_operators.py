@@ -1,9 +1,11 @@
 """Each operator against a plain version of itself, on small made-up rows and odd ones."""
 
 import collections
+import gzip
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -243,6 +245,30 @@ def test_archive_derivatives(spark):
     assert all(r.get("WARC-Block-Digest") == web_archive.digest(r.block) for r in found)
 
 
+def test_encoded_responses():
+    page = ("<title>T</title><p>" + "Some text. " * 500).encode()
+    bare = zlib.compressobj(wbits=-15)
+    raw = bare.compress(page) + bare.flush()
+    zipped = gzip.compress(page)
+
+    def chunked(data):
+        return b"".join(b"%X;x=1\r\n%b\r\n" % (len(c), c) for c in (data[:7], data[7:])) + b"0\r\n\r\n"
+
+    def text(headers, payload):
+        block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n" + headers + b"\r\n" + payload
+        return web_archive.derive(web_archive.Record([], block))[1].block.decode()
+
+    whole = ("Some text. " * 500).strip()
+    chunks, gz, deflate = b"Transfer-Encoding: chunked\r\n", b"Content-Encoding: gzip\r\n", b"content-encoding: deflate\r\n"
+    for headers, payload in [
+        (chunks, chunked(page)), (gz, zipped), (deflate, zlib.compress(page)), (deflate, raw), (chunks + gz, chunked(zipped)),
+        (gz, gzip.compress(page[:90]) + gzip.compress(page[90:])), (b"Transfer-Encoding: gzip, chunked\r\n", chunked(zipped)),
+        (chunks + gz, page), (b"Content-Encoding: br\r\n", page), (gz, zipped[:-8]),
+    ]:
+        assert text(headers, payload) == whole
+    assert text(b"Content-Encoding: br\r\n", bytes(range(256))) == text(gz, gzip.compress(b"")) == ""
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(4)
     x = np.concatenate([draw.normal(size=(300, 8)), np.ones((60, 8))]).astype(np.float32)
