@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshlake.llm.license_texts import LICENSES
+from meshlake.llm.license_texts import LICENSES, variants
 
 #: Spellings that licence texts use for each other, after punctuation became spaces.
 EQUIVALENT = [
@@ -15,7 +15,7 @@ EQUIVALENT = [
 ]
 
 #: A line that only says who holds the copyright, and since when.
-_NOTICE = r"(?m)^[ \t*#/;-]*(?:copyright[ \t]*(?:\(c\)|©|\d|by |<|\[)|\(c\)|©|all rights reserved).*$"
+_NOTICE = r"(?m)^[ \t*#/;-]*(?:copyright[ \t]*(?:\(c\)|©|\d|by |<|\[|\{)|\(c\)|©|all rights reserved).*$"
 
 
 def canonical(text: str | Column) -> Column:
@@ -28,9 +28,8 @@ def canonical(text: str | Column) -> Column:
 
 
 def license_digests(spark: SparkSession, licenses: dict[str, str] = LICENSES) -> DataFrame:
-    """``license`` and ``digest`` of each known text, with and without its first line as title."""
-    rows = [(name, text) for name, text in licenses.items()]
-    rows += [(name, text.split("\n", 1)[1]) for name, text in licenses.items()]
+    """``license`` and ``digest`` of each known text and its variants."""
+    rows = [(name, variant) for name, text in licenses.items() for variant in variants(text)]
     known = spark.createDataFrame(rows, "license string, text string")
     return known.select("license", F.sha2(canonical("text"), 256).alias("digest")).distinct()
 

@@ -1,4 +1,7 @@
-"""Known licence texts. The first line of each is its title."""
+"""Known licence texts. The first line of each is its title; long ones are in ``licenses``."""
+
+import re
+from importlib import resources
 
 _AS_IS = '''THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -81,3 +84,21 @@ copyright notice and this permission notice appear in all copies.
    without specific prior written permission.
 {_BSD_DISCLAIMER}''',
 }
+LICENSES |= {
+    file.name.removesuffix(".txt"): file.read_text("utf-8").strip()
+    for file in sorted(resources.files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name)
+    if file.name.endswith(".txt")
+}
+
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA")
+_EARLIER_ADDRESSES = ("59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA")
+
+
+def variants(text: str) -> list[str]:
+    """A licence text as it is found: with and without its title and the advice after its terms,
+    and with the earlier addresses of its publisher."""
+    found = [text] + [_ADDRESS.sub(a, text) for a in _EARLIER_ADDRESSES]
+    found += [t.partition(_TERMS_END)[0] + end for t in found if _TERMS_END in t for end in (_TERMS_END, "")]
+    found += [t.split("\n", 1)[1] for t in found]
+    return list(dict.fromkeys(found))

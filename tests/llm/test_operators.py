@@ -230,6 +230,15 @@ def test_licenses(spark):
     assert found == {0: "MIT", 1: "MIT", 2: "MIT"}
 
 
+def test_long_licenses(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    texts = [license_texts.LICENSES[name] for name in names]
+    terms = [t.split("END OF TERMS AND CONDITIONS")[0] + "END OF TERMS AND CONDITIONS\n" for t in texts[:4]]
+    moved = re.sub(r"51 Franklin.*", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA", texts[1])
+    rows = license_scan.find_licenses(docs_of(spark, [*texts, *terms, moved, texts[0][:5000]])).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == list(enumerate([*names, *names[:4], "GPL-2.0"]))
+
+
 def test_archive_derivatives(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>A &amp; B</title><p>Hi <a href='/x'>there</a>"
     source = web_archive.Record(
