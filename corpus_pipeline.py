@@ -31,14 +31,25 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates, that of the smallest doc_id.
+    """One row of each group of near-duplicates, one with the smallest doc_id.
 
-    Rows without a doc_id are in no group and stay.
+    Every row counts for itself: of a repeated row one stays, and different texts under the
+    same doc_id are judged apart. Rows without a doc_id or without words are in no group and stay.
     """
     use_text_batches(spark)
-    groups = ngram_join.near_duplicates(docs)
-    dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    # Written, so that every read has the same numbers.
+    numbered = f"{new_work_dir(spark, 'numbered')}/documents"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(numbered)
+    rows = spark.read.parquet(numbered)
+    known = rows.where("doc_id is not null")
+    groups = ngram_join.near_duplicates(known.select(F.col(row).alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias(row), "component_id").join(known.select(row, "doc_id"), row)
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", row))[row].alias("first"))
+    dropped = members.join(first, "component_id").where(F.col(row) != F.col("first")).select(row)
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from meshlake.llm import (components, decontaminate, html_text, license_scan, license_texts, ngram_join, piece_bpe,
                           quality, token_store, toxicity, vector_search, web_archive)
 
@@ -62,6 +63,14 @@ def test_near_duplicates_of_nothing(spark):
     assert [r.component_id for r in ngram_join.near_duplicates(without_id).collect()] == [None, None]
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    rows = [(7, a), (3, a), (3, a), (7, b), (3, c), (9, f"{c} end"), (9, None), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter([(3, a), (7, b), (3, c), (9, None), (None, a)])
+
+
 def test_components_of_a_long_chain(spark, tmp_path):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     links = links.union(spark.createDataFrame([(7, 7), (None, 3), (100, 101)], "a long, b long"))
