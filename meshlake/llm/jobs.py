@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshlake.llm import decontaminate, html_text, ngram_join, piece_bpe, quality, token_store, toxicity, vector_search
+from meshlake.llm import (decontaminate, html_text, ngram_join, piece_bpe, quality, source_divergence, token_store,
+                          toxicity, vector_dedup, vector_search, whitening)
 from meshlake.llm.batches import use_text_batches
 from meshlake.session import new_work_dir
 
@@ -84,3 +85,18 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every 20th, by inner product."""
     vectors = _table(spark, root, "embeddings")
     return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of the embeddings of a label with a cosine of 0.93 or more."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four principal components of largest variance, scaled to variance one."""
+    return whitening.whitened_vectors(_table(spark, root, "embeddings"))
+
+
+def source_word_use(spark: SparkSession, root: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the words that mark each."""
+    return source_divergence.source_divergence(_table(spark, root, "documents"))
