@@ -51,16 +51,15 @@ def send_channel_key(name):
     return F.lower(drop_leading_hashes(strip_ws(name)))
 
 
-def channel_resolve(requests: DataFrame, channels: DataFrame, name_col: str = "channel",
-                    strip_slot_names: bool = True) -> DataFrame:
+def channel_resolve(requests: DataFrame, channels: DataFrame, name_col: str = "channel") -> DataFrame:
     """Resolve each request's channel name to the lowest matching listed slot.
 
-    Names are compared without leading '#' and ignoring case.  ``requests``
+    Names are compared without leading '#' and ignoring case.  Surrounding white
+    space is removed from the requested name only; in a slot's name it counts.  ``requests``
     needs ``seq``, ``gateway_id`` and ``name_col``; the result adds ``found``,
     ``channel_idx`` and ``channel_name``.
     """
-    slot_name = strip_ws(F.col("name")) if strip_slot_names else F.col("name")
-    by_key = (channels.withColumn("_key", F.lower(drop_leading_hashes(slot_name)))
+    by_key = (channels.withColumn("_key", F.lower(drop_leading_hashes(F.col("name"))))
                       .groupBy("gateway_id", "_key")
                       .agg(F.min_by(F.struct("channel_idx", "name"), F.col("slot")).alias("_hit")))
     req = requests.withColumn("_key", F.when(~is_blank(F.col(name_col)),

@@ -203,7 +203,7 @@ def feed_event(messages: DataFrame) -> DataFrame:
     with ``+00:00``.  Needs a UTC session.
     """
     data = F.struct(
-        "msg_type", "channel_idx", "channel_name", "sender_name", "text", "path_len",
+        "msg_type", "channel_idx", "channel_name", "sender_name", "text", "sender_timestamp",
         F.col("snr").cast("double").alias("snr"),
         iso_utc(F.col("received_at")).alias("received_at"))
     event = F.to_json(F.struct(F.lit("new_message").alias("type"), data.alias("data")),

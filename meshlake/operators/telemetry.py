@@ -230,9 +230,9 @@ def collected_readings(repeaters: DataFrame, contacts: DataFrame, attempts: Data
         F.col("percentage").alias("battery_percentage"))
     sensors = sensor_extract(sensor_responses(responses)).withColumnRenamed("seq", "_sensor_seq")
     readings = readings.join(battery, "response_seq", "left").join(sensors, "_sensor_seq", "left")
-    out = readings.select("repeater_id", "repeater_name", "request_id", F.col("response_at").alias("recorded_at"),
+    out = readings.select("repeater_id", "repeater_name", "request_id", to_millis(F.col("response_at")).alias("recorded_at"),
                           *[F.col(k).cast("double").alias(k) for k in METRICS])
-    # Two requests answered by the same response describe the same reading.
+    # Requests answered by one response, or within one millisecond, give one reading.
     return latest_per_key(out, ["repeater_id", "recorded_at"], [F.col("request_id").asc()])
 
 

@@ -112,7 +112,7 @@ CHANNEL_LIST_SQL = LISTED_CHANNELS_SQL
 
 SEND_CHANNEL_RESOLUTION_SQL = f"""
 WITH cl AS ({LISTED_CHANNELS_SQL}),
-k AS (SELECT gateway_id, lower(ltrim({sql_strip("name")}, '#')) AS key,
+k AS (SELECT gateway_id, lower(ltrim(name, '#')) AS key,
              arg_min(channel_idx, slot) AS idx, arg_min(name, slot) AS name
       FROM cl GROUP BY 1, 2),
 s AS (SELECT seq, gateway_id, {sql_strip("channel")} AS ch FROM outbound_sends)

@@ -8,7 +8,6 @@ what they stored, read back from the store.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from meshlake.operators.channels import channel_list, channel_resolve
 from meshlake.operators.ordering import latest_per_key
 from meshlake.functions.text import is_blank, strip_ws, to_millis
 from meshlake.session import new_work_dir, use_utc
+from meshlake.sources.loads import capture_id, load_messages
 from meshlake.sources.tables import (MESSAGE_COLUMNS, kept, message_append, read_message_store, read_table,
                                      table_path)
 
@@ -38,11 +38,6 @@ def use_root(spark: SparkSession, root: str) -> str:
     return root
 
 
-def load_id_for(*sources: str) -> str:
-    """A load id that is the same whenever the same captures are ingested again."""
-    return "load-" + hashlib.sha256("\n".join(sources).encode()).hexdigest()[:16]
-
-
 def messages_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Latest received copy of every message identity."""
     return ops.messages_dedup(_messages(spark, root))
@@ -111,7 +106,7 @@ def messages_conform(spark: SparkSession, root: str, as_of: datetime = CONFORM_A
     out = new_work_dir(spark, "messages-conform")
     bad = kept(checked.filter(~F.col("ok")), f"{out}/quarantine")
     message_append(checked.filter(F.col("ok")), f"{out}/messages",
-                   load_id_for(table_path(root, "messages"), "conform"))
+                   "conformed-" + capture_id(spark, table_path(root, "messages")))
     good = read_message_store(spark, f"{out}/messages").withColumns(
         {"ok": F.lit(True), "problem": F.lit(None).cast("string")})
     columns = ["seq", "ok", "problem", "received_at", "channel_idx", "sender_timestamp", "path_len", "txt_type"]
@@ -133,27 +128,35 @@ def event_route(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Captured message events to stored, enriched rows appended to the monthly store.
+    """Captured message events to stored, enriched rows added to the monthly store.
 
-    The load id is derived from the capture path, so running the job again on
-    the same captures replaces its own partitions instead of adding copies.
+    A store grows with every capture, also if all are delivered through one path;
+    running the job again on the same capture adds nothing.  Returns what the
+    capture's load holds.
     """
     use_utc(spark)
-    rows = ingest.message_ingest(read_table(spark, root, "message_events"),
-                                 read_table(spark, root, "channel_slots"),
-                                 read_table(spark, root, "contacts"))
     store = store or new_work_dir(spark, "message-store")
-    load_id = load_id_for(table_path(root, "message_events"))
-    message_append(rows, store, load_id)
-    return read_message_store(spark, store).filter(F.col("load_id") == load_id).select(*MESSAGE_COLUMNS)
+    return _load_received(spark, root, store).select(*MESSAGE_COLUMNS)
+
+
+def _load_received(spark: SparkSession, root: str, store: str) -> DataFrame:
+    events = read_table(spark, root, "message_events")
+    rows = ingest.message_ingest(events, read_table(spark, root, "channel_slots"), read_table(spark, root, "contacts"))
+    capture = capture_id(spark, table_path(root, "message_events"))
+    return load_messages(rows, store, "received", capture, events.select("received_at"))
+
+
+def _load_sent(spark: SparkSession, root: str, store: str, rows: DataFrame) -> DataFrame:
+    capture = capture_id(spark, table_path(root, "outbound_sends"))
+    return load_messages(rows.filter(F.col("outcome") == "stored"), store, "sent", capture,
+                         read_table(spark, root, "outbound_sends", ["sent_at"]))
 
 
 def outbound_rows(sends: DataFrame, slots: DataFrame) -> DataFrame:
     """Sent channel messages with their outcome and, when stored, the message row."""
     channel = strip_ws(F.col("channel"))
     message = strip_ws(F.col("message"))
-    resolved = channel_resolve(sends.withColumn("_ch", channel), channel_list(slots), "_ch",
-                               strip_slot_names=False)
+    resolved = channel_resolve(sends.withColumn("_ch", channel), channel_list(slots), "_ch")
     outcome = (F.when(is_blank(F.col("channel")), F.lit("blank_channel"))
                 .when(is_blank(F.col("message")), F.lit("blank_message"))
                 .when(~F.col("found"), F.lit("unknown_channel"))
@@ -187,8 +190,7 @@ def outbound_message_record(spark: SparkSession, root: str, store: str | None =
     rows = kept(outbound_rows(read_table(spark, root, "outbound_sends"), read_table(spark, root, "channel_slots")),
                 new_work_dir(spark, "send-outcomes"))
     store = store or new_work_dir(spark, "message-store")
-    message_append(rows.filter(F.col("outcome") == "stored"), store,
-                   load_id_for(table_path(root, "outbound_sends")))
+    _load_sent(spark, root, store, rows)
     return rows.select("seq", "gateway_id", "outcome", "received_at", "msg_type", "channel_idx",
                        "channel_name", "sender_timestamp", "sender_name", "path_len", "snr", "text",
                        "txt_type")
@@ -198,16 +200,13 @@ def message_history_merge(spark: SparkSession, root: str, store: str | None = No
     """Received and sent messages as one history, read back from the monthly store they share.
 
     Both kinds number their rows apart, so each is stored under loads of its
-    own, whose ids begin with the kind.  A rerun replaces its earlier loads.
+    own, whose ids begin with the kind.  A rerun adds nothing.
     """
     use_utc(spark)
-    slots = read_table(spark, root, "channel_slots")
-    received = ingest.message_ingest(read_table(spark, root, "message_events"), slots,
-                                     read_table(spark, root, "contacts"))
-    sent = outbound_rows(read_table(spark, root, "outbound_sends"), slots).filter(F.col("outcome") == "stored")
     store = store or new_work_dir(spark, "message-history")
-    message_append(received, store, "received-" + load_id_for(table_path(root, "message_events")))
-    message_append(sent, store, "sent-" + load_id_for(table_path(root, "outbound_sends")))
+    _load_received(spark, root, store)
+    _load_sent(spark, root, store, outbound_rows(read_table(spark, root, "outbound_sends"),
+                                                 read_table(spark, root, "channel_slots")))
     history = read_message_store(spark, store).withColumn("source", F.substring_index("load_id", "-", 1))
     order = [F.col("received_at").desc(), (F.col("source") == "sent").desc(), F.col("seq").desc()]
     return latest_per_key(history, ops.IDENTITY, order).select("source", *MESSAGE_COLUMNS)
@@ -432,7 +431,7 @@ _ISO_RECEIVED = ("strftime(received_at, '%Y-%m-%dT%H:%M:%S') || CASE WHEN micros
 PUBLISHED_FEED_SQL = f"""
 SELECT seq, gateway_id, CAST(json_object('type', 'new_message', 'data', json_object(
          'msg_type', msg_type, 'channel_idx', channel_idx, 'channel_name', channel_name,
-         'sender_name', sender_name, 'text', text, 'path_len', path_len, 'snr', CAST(snr AS DOUBLE),
+         'sender_name', sender_name, 'text', text, 'sender_timestamp', sender_timestamp, 'snr', CAST(snr AS DOUBLE),
          'received_at', {_ISO_RECEIVED})) AS VARCHAR) AS event
 FROM messages
 """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 
 from meshlake.operators import telemetry as tm
 from meshlake.session import new_work_dir, use_utc
-from meshlake.sources.tables import (TELEMETRY_COLUMNS, kept, month_key, read_table, read_telemetry_store,
-                                     table_path, telemetry_append, write_new)
+from meshlake.sources.captures import read_sensor_captures
+from meshlake.sources.loads import capture_id, load_readings
+from meshlake.sources.tables import TELEMETRY_COLUMNS, kept, month_key, read_table, table_path, write_new
 
 UTC = timezone.utc
 HISTORY_KEYS = ["battery_voltage", "temperature_c"]
@@ -60,18 +60,30 @@ def sensor_extract(spark: SparkSession, root: str) -> DataFrame:
     return tm.sensor_extract(tm.sensor_responses(_read(spark, root, "device_responses")))
 
 
+def sensor_capture_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed readings of every sensor response captured as a JSON document, whatever its payload's form."""
+    use_utc(spark)
+    captures = read_sensor_captures(spark, folder)
+    return captures.select("seq", F.coalesce(F.size("lpp"), F.lit(0)).alias("entries"),
+                           *[c.alias(k) for k, c in tm.sensor_values().items()])
+
+
 def collect_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     return (_read(spark, root, "repeaters"), _read(spark, root, "contacts"),
             _read(spark, root, "request_attempts"), _read(spark, root, "device_responses"))
 
 
 def telemetry_collect(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """One collection run over the captured requests and responses, appended to a telemetry store."""
+    """One collection run over the captured requests and responses, added to a telemetry store.
+
+    A store grows with every capture, also if all are delivered through one path;
+    running the job again on the same capture adds nothing.
+    """
     rows = tm.telemetry_collect(*collect_inputs(spark, root))
     store = store or new_work_dir(spark, "telemetry-store")
-    load_id = "load-" + hashlib.sha256(table_path(root, "device_responses").encode()).hexdigest()[:16]
-    telemetry_append(rows, store, load_id)
-    return read_telemetry_store(spark, store).filter(F.col("load_id") == load_id).select(*TELEMETRY_COLUMNS)
+    capture = capture_id(spark, table_path(root, "device_responses"), table_path(root, "request_attempts"))
+    times = _read(spark, root, "device_responses", ["received_at"])
+    return load_readings(rows, store, "collected", capture, times).select(*TELEMETRY_COLUMNS)
 
 
 def live_telemetry_report(spark: SparkSession, root: str, name: str | None = None,
@@ -310,10 +322,11 @@ nx AS (SELECT st.request_id, st.repeater_id, st.repeater_name, st.response_at, s
        FROM st LEFT JOIN pr t ON t.repeater_id = st.repeater_id AND t.kind = 'TELEMETRY'
                               AND t.first_sent BETWEEN st.response_at AND st.response_at + INTERVAL 60 SECOND
        GROUP BY ALL),
-one AS (SELECT * FROM nx QUALIFY row_number() OVER (PARTITION BY repeater_id, response_at ORDER BY request_id) = 1),
+one AS (SELECT *, date_trunc('millisecond', response_at) AS recorded_at FROM nx
+        QUALIFY row_number() OVER (PARTITION BY repeater_id, recorded_at ORDER BY request_id) = 1),
 b AS (SELECT seq, battery FROM ({STATUS_REPORTS_SQL})),
 sn AS ({SENSOR_READINGS_SQL}),
-w AS (SELECT one.repeater_id, one.repeater_name, one.response_at AS recorded_at,
+w AS (SELECT one.repeater_id, one.repeater_name, one.recorded_at,
              b.battery.v AS battery_voltage, b.battery.percentage AS battery_percentage,
              sn.temperature_c, sn.humidity_pct, sn.pressure_hpa
       FROM one LEFT JOIN b ON b.seq = one.response_seq LEFT JOIN sn ON sn.seq = one.nxt.s)

@@ -2,10 +2,11 @@
 
 Both streams read capture files with an explicit schema and call the batch
 operators inside ``foreachBatch``.  Each micro-batch writes its rows under its
-own ``load_id`` (the batch id), whose folder is rewritten as a whole, so a batch
-that is replayed after a failure replaces its earlier output instead of adding
-copies; the checkpoint records which files were consumed, so a restart neither
-loses nor repeats input.  Channel slots, contacts and the repeater registry
+own ``load_id`` (the checkpoint's id and the batch's), whose folder is rewritten
+as a whole, so a batch that is replayed after a failure replaces its earlier
+output instead of adding copies; the checkpoint records which files were
+consumed, so a restart neither loses nor repeats input.  A new checkpoint on an
+old store begins loads of its own and leaves the earlier ones alone.  Channel slots, contacts and the repeater registry
 are read afresh for every batch, as a radio's names change between polls.
 A capture file always holds whole polls, so a poll is never split across
 micro-batches.
@@ -21,6 +22,7 @@ from meshlake.operators.ingest import message_ingest
 from meshlake.operators.ordering import latest_per_key
 from meshlake.operators.telemetry import telemetry_collect
 from meshlake.session import new_work_dir, use_utc
+from meshlake.sources.loads import MESSAGE_KEY
 from meshlake.sources.tables import (MESSAGE_COLUMNS, SCHEMAS, TELEMETRY_COLUMNS, message_append,
                                      read_message_store, read_table, read_telemetry_store,
                                      telemetry_append)
@@ -37,6 +39,12 @@ def capture_stream(spark: SparkSession, folder: str, table: str, max_files: int
     return reader.parquet(f"{folder}/{table}*.parquet")
 
 
+def _batch_load(spark: SparkSession, kind: str, checkpoint: str, batch_id: int) -> str:
+    """The load id of a micro-batch; the id in the checkpoint's metadata stays through restarts."""
+    stream = spark.read.schema("id string").json(f"{checkpoint}/metadata").first().id
+    return f"{kind}-{stream}-{batch_id:010d}"
+
+
 def _trigger(writer, interval: str | None):
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
 
@@ -53,22 +61,22 @@ def start_message_ingest(spark: SparkSession, capture_folder: str, dims_root: st
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         slots = read_table(spark, dims_root, "channel_slots")
         contacts = read_table(spark, dims_root, "contacts")
-        message_append(message_ingest(batch, slots, contacts), store, f"batch-{batch_id:010d}")
+        load_id = _batch_load(spark, "received", checkpoint, batch_id)
+        message_append(message_ingest(batch, slots, contacts), store, load_id)
 
     writer = events.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, interval).start()
 
 
 def read_ingested_messages(spark: SparkSession, store: str) -> DataFrame:
-    """Stored messages, one row per ``seq`` of a producer even if a replay reached two batches.
+    """Stored messages, one row per event even if a replay reached two batches or checkpoints.
 
-    Producers that share a store, such as ingest and recorded sends, number their rows apart:
-    the batches of the stream are one producer, every other load is one of its own.
-    The copy from the latest load wins, so the choice does not depend on
-    which task happens to see a row first.
+    Kinds of rows that share a store, such as received and sent ones, number their rows apart;
+    load ids begin with the kind.  The copy from the greatest load id wins, so the choice does
+    not depend on which task happens to see a row first.
     """
-    stored = read_message_store(spark, store).withColumn("producer", F.regexp_replace("load_id", r"^batch-\d+$", "batch"))
-    latest = latest_per_key(stored, ["producer", "seq"], [F.col("load_id").desc()])
+    stored = read_message_store(spark, store).withColumn("kind", F.substring_index("load_id", "-", 1))
+    latest = latest_per_key(stored, ["kind", *MESSAGE_KEY], [F.col("load_id").desc()])
     return latest.select(*MESSAGE_COLUMNS)
 
 
@@ -106,7 +114,7 @@ def start_telemetry_ingest(spark: SparkSession, capture_folder: str, dims_root:
         resp = batch.filter(F.col("source") == "response").select("response.*")
         rows = telemetry_collect(read_table(spark, dims_root, "repeaters"), read_table(spark, dims_root, "contacts"),
                                  att, resp)
-        telemetry_append(rows, store, f"batch-{batch_id:010d}")
+        telemetry_append(rows, store, _batch_load(spark, "collected", checkpoint, batch_id))
 
     writer = merged.writeStream.foreachBatch(collect_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, interval).start()

@@ -53,10 +53,11 @@ def test_feed_events_parse_back_to_the_row(spark, sf001):
         e = events[row.seq]
         assert e["type"] == "new_message"
         d = e["data"]
-        assert set(d) == {"msg_type", "channel_idx", "channel_name", "sender_name", "text", "path_len", "snr",
+        assert set(d) == {"msg_type", "channel_idx", "channel_name", "sender_name", "text", "sender_timestamp", "snr",
                           "received_at"}
-        assert (d["msg_type"], d["channel_idx"], d["channel_name"], d["sender_name"], d["text"], d["path_len"]) == \
-            (row.msg_type, row.channel_idx, row.channel_name, row.sender_name, row.text, row.path_len)
+        assert (d["msg_type"], d["channel_idx"], d["channel_name"], d["sender_name"], d["text"]) == \
+            (row.msg_type, row.channel_idx, row.channel_name, row.sender_name, row.text)
+        assert d["sender_timestamp"] == row.sender_timestamp
         assert d["snr"] == row.snr
         stamp = row.received_at.isoformat() + "+00:00"
         assert d["received_at"] == stamp

@@ -1,5 +1,7 @@
 """Rules of single operators on small rows built here, odd ones included."""
 
+import json
+import random
 from datetime import datetime, timezone
 
 import pytest
@@ -27,36 +29,30 @@ def sensors(spark, entries_list):
     return [tuple(r)[1:] for r in out.orderBy("seq").collect()]
 
 
-def test_sensor_first_parseable_value_and_rounding(spark):
-    # Made-up sensor payloads, some deliberately malformed, for the test.
-    got = sensors(spark, [
-        [(4, "barometer", "987.25"), (7, "temperature", "-3.4"), (9, "humidity", "41.5")],
-        [(3, "humidity", "88.0")],
-        None,
-        [],
-        [(5, "gps", '{"lat": 47.1, "lon": 8.5}'), (6, "barometer", "1003.0")],
-        [(2, "humidity", "12.5"), (8, "temperature", "6.5"), (1, "humidity", "77.0")],
-        [(1, "barometer", "1020.98765")],
-        [(3, '{"name": "humidity"}', "55.25")],
-        [(1, "temperature", '"bad"'), (2, "temperature", '"19.5"')],
-        [(1, "temperature", "2.675")],
-        [(1, "Temperature", "5.0")],
-        [(1, "temperature", "true"), (2, "humidity", "NaN")],
-        [(1, "temperature", None), (2, "temperature", '{"v": 3}'), (3, "temperature", "0.125")],
-    ])
-    assert got[0] == (-3.4, 41.5, 987.25)
-    assert got[1] == (None, 88.0, None)
-    assert got[2] == (None, None, None)
-    assert got[3] == (None, None, None)
-    assert got[4] == (None, None, 1003.0)
-    assert got[5] == (6.5, 12.5, None)
-    assert got[6] == (None, None, 1020.99)
-    assert got[7] == (None, 55.25, None)
-    assert got[8][0] == 19.5
-    assert got[9][0] == 2.67
-    assert got[10] == (None, None, None)
-    assert got[11][0] == 1.0 and got[11][1] != got[11][1]
-    assert got[12][0] == 0.12
+def plain_reading(entries, kind):
+    """The first entry of a type that holds a number, by Python's own JSON and number rules."""
+    for _, name, value in entries or []:
+        if name is not None and name.startswith("{"):
+            name = json.loads(name).get("name")
+        try:
+            decoded = json.loads(value)
+            if name == kind and not isinstance(decoded, list | dict):
+                return round(float(decoded), 2)
+        except (TypeError, ValueError):
+            continue
+    return None
+
+
+def test_sensor_readings_equal_plain_rules(spark):
+    """Random lists of made-up entries, many of them deliberately malformed."""
+    draw = random.Random(11)
+    names = ["temperature", "humidity", "barometer", "Humidity", "voltage", "", None, '{"name": "barometer"}', '{"id": 4}']
+    values = ["0", "-17.125", "2.675", "1e3", '"8.5"', '" 7 "', '"7,5"', '""', "true", "false", "null", "[5]", '{"x": 5}',
+              "NaN", "-Infinity", '"nan"', "5 m", "", None]
+    lists = [[(k, draw.choice(names), draw.choice(values)) for k in range(draw.randint(0, 6))] for _ in range(400)]
+    expected = [tuple(plain_reading(entries, kind) for kind in SENSOR_TYPES.values()) for entries in [*lists, None]]
+    assert repr(sensors(spark, [*lists, None])) == repr(expected)
+    assert sum(value is not None for row in expected for value in row) > 150
 
 
 @pytest.mark.parametrize("mv,pct", [(0, 0.0), (3100, 0.0), (3200, 0.0), (3700, 50.0), (4000, 80.0),

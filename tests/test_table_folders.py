@@ -30,7 +30,7 @@ def test_stream_over_folder_equals_single_file(spark, folders, run):
 def test_producers_share_a_store(spark, tmp_path):
     rows = spark.read.schema(SCHEMAS["messages"]).parquet(f"{data_dir('sf0.001')}/messages.parquet").limit(40).cache()
     store = str(tmp_path / "store")
-    for load in ("batch-0000000000", "batch-0000000001", "load-sends"):
+    for load in ("received-a-0000000000", "received-a-0000000001", "received-b", "sent-a"):
         message_append(rows, store, load)
     assert ingest.read_ingested_messages(spark, store).count() == 2 * rows.count()
 
