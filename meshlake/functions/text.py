@@ -118,6 +118,11 @@ def bytes_hex(b: Column) -> Column:
     return F.lower(F.hex(b))
 
 
+def all_zero_secret(hex_text: Column) -> Column:
+    """True for null, empty or all-zero bytes given as hex digits."""
+    return F.coalesce(hex_text.rlike(r"\A(00)*\z"), F.lit(True))
+
+
 def all_zero_bytes(b: Column) -> Column:
     """True for null, empty or all-zero binary values."""
-    return F.coalesce(F.hex(b).rlike(r"\A(00)*\z"), F.lit(True))
+    return all_zero_secret(F.hex(b))

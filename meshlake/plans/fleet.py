@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meshlake.operators import fleet
-from meshlake.plans.messages import LATEST_MESSAGE_COPIES_SQL
+from meshlake.plans.messages import LATEST_MESSAGE_COPIES_SQL, LISTED_CHANNELS_SQL
 from meshlake.session import use_utc
 from meshlake.sources.tables import read_table
 
@@ -30,6 +32,25 @@ def battery_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
     return fleet.battery_trend_monthly(read_table(use_utc(spark), root, "repeater_telemetry"))
 
 
+AVAILABILITY_AS_OF = datetime(2026, 3, 1, tzinfo=timezone.utc)
+
+
+def repeater_availability_monthly(spark: SparkSession, root: str, as_of: datetime = AVAILABILITY_AS_OF) -> DataFrame:
+    """Share of the due collections that every repeater answered per month."""
+    return fleet.repeater_availability_monthly(read_table(use_utc(spark), root, "repeaters"),
+                                               read_table(spark, root, "repeater_telemetry"), as_of)
+
+
+def repeater_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Packets, airtime and restarts of every repeater per day."""
+    return fleet.repeater_traffic_daily(read_table(use_utc(spark), root, "device_responses"))
+
+
+def message_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many gateways heard each channel message, and which heard it first."""
+    return fleet.message_reach(read_table(use_utc(spark), root, "message_events"), read_table(spark, root, "channel_slots"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names, UTC session).
 
@@ -72,3 +93,64 @@ SELECT repeater_id, CAST(m AS DATE) AS month, readings, last_at, round(slope, 6)
        CASE WHEN round(slope, 6) < -0.001 THEN greatest((mean + slope * ahead - 3.2) / -slope, 0) END AS days_left
 FROM l
 """
+
+AVAILABILITY_SQL = """
+WITH v AS (SELECT * FROM repeaters WHERE created_at < TIMESTAMPTZ '2026-03-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY id, created_at ORDER BY seq DESC) = 1),
+h AS (SELECT id, enabled, created_at AS a, coalesce(lead(created_at) OVER (PARTITION BY id ORDER BY created_at),
+                                                    TIMESTAMPTZ '2026-03-01 00:00:00+00') AS b FROM v),
+e AS (SELECT id, a, b, unnest(generate_series(date_trunc('month', a), b, INTERVAL 1 MONTH)) AS m FROM h WHERE enabled),
+t AS (SELECT id, m, greatest(a, m) AS a, least(b, m + INTERVAL 1 MONTH) AS b FROM e WHERE m < b),
+r AS (SELECT DISTINCT repeater_id AS id, recorded_at FROM repeater_telemetry WHERE metric_key = 'battery_voltage'),
+n AS (SELECT t.id, t.m, count(*) AS n FROM t JOIN r ON r.id = t.id AND r.recorded_at >= t.a AND r.recorded_at < t.b
+      GROUP BY 1, 2),
+s AS (SELECT id, m, CAST(sum(epoch_us(b) - epoch_us(a)) // 1000000 AS BIGINT) AS secs FROM t GROUP BY 1, 2)
+SELECT s.id, CAST(s.m AS DATE) AS month, secs AS enabled_seconds, coalesce(n, 0) AS readings,
+       CASE WHEN secs > 0 THEN coalesce(n, 0) * 600.0 / secs END AS availability
+FROM s LEFT JOIN n ON n.id = s.id AND n.m = s.m
+"""
+
+
+def _grown(counter: str) -> str:
+    """A common table with the increases of one counter per repeater and day."""
+    return f"""{counter}_i AS (
+  SELECT p, received_at, up, status.{counter} AS c, lag(status.{counter}) OVER w AS c0,
+         epoch_us(received_at) - lag(epoch_us(received_at)) OVER w AS passed
+  FROM s WHERE status.{counter} IS NOT NULL WINDOW w AS (PARTITION BY p ORDER BY received_at, seq)),
+{counter}_d AS (
+  SELECT p, CAST(received_at AS DATE) AS day,
+         sum(CASE WHEN c0 IS NULL THEN 0 WHEN c < c0 OR coalesce(up * 1000000 < passed, false) THEN c ELSE c - c0 END)
+           AS n FROM {counter}_i GROUP BY 1, 2)"""
+
+
+TRAFFIC_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (seq) seq, received_at, lower(pubkey_prefix) AS p, status.uptime AS up, status
+           FROM device_responses WHERE kind = 'STATUS' AND pubkey_prefix <> ''),
+r AS (SELECT p, received_at, up, epoch_us(received_at)
+               - lag(epoch_us(received_at)) OVER (PARTITION BY p ORDER BY received_at, seq) AS passed FROM s),
+d AS (SELECT p, CAST(received_at AS DATE) AS day, count(*) AS responses,
+             count(*) FILTER (WHERE up * 1000000 < passed) AS restarts FROM r GROUP BY 1, 2),
+{", ".join(_grown(c) for c in fleet.COUNTERS)}
+SELECT d.p AS pubkey_prefix, d.day, responses, restarts,
+       {", ".join(f"CAST(coalesce({c}_d.n, 0) AS BIGINT) AS {name}" for c, name in fleet.COUNTERS.items())}
+FROM d {" ".join(f"LEFT JOIN {c}_d ON {c}_d.p = d.p AND {c}_d.day = d.day" for c in fleet.COUNTERS)}
+"""
+
+HEARD_MESSAGES_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (seq) * FROM message_events),
+p AS (SELECT *, min(CASE WHEN type IN ('NO_MORE_MSGS', 'ERROR') THEN seq END)
+                  OVER (PARTITION BY gateway_id, poll_id) AS stop FROM e),
+c AS (SELECT gateway_id, channel_idx, arg_max(secret_hex, slot) AS secret, arg_max(name, slot) AS name
+      FROM ({LISTED_CHANNELS_SQL}) GROUP BY 1, 2)
+SELECT p.seq, p.gateway_id, p.received_at, p.path_len, c.secret, c.name, coalesce(p.text, '') AS text,
+       coalesce(p.sender_timestamp, 0) AS sender_timestamp
+FROM p JOIN c ON c.gateway_id = p.gateway_id AND c.channel_idx = p.channel_idx
+WHERE p.type = 'CHANNEL_MSG_RECV' AND (p.stop IS NULL OR p.seq < p.stop) AND NOT regexp_matches(c.secret, '^(00)*$')
+"""
+
+MESSAGE_REACH_SQL = f"""
+SELECT arg_min(seq, (received_at, seq)) AS first_seq, arg_min(gateway_id, (received_at, seq)) AS first_gateway_id,
+       min(received_at) AS first_at, arg_min(name, (received_at, seq)) AS channel_name, sender_timestamp, text,
+       count(DISTINCT gateway_id) AS gateways, count(*) AS copies, min(path_len) AS min_hops
+FROM ({HEARD_MESSAGES_SQL}) GROUP BY secret, sender_timestamp, text
+"""

@@ -7,11 +7,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshlake.functions.text import to_millis
 from meshlake.operators import telemetry as tm
+from meshlake.operators.ordering import latest_per_key
 from meshlake.session import new_work_dir, use_utc
 from meshlake.sources.captures import read_sensor_captures
-from meshlake.sources.loads import capture_id, load_readings
-from meshlake.sources.tables import TELEMETRY_COLUMNS, kept, month_key, read_table, table_path, write_new
+from meshlake.sources.loads import READING_KEY, capture_id, load_readings
+from meshlake.sources.tables import (TELEMETRY_COLUMNS, kept, month_key, read_table, read_telemetry_store, table_path,
+                                     write_new)
 
 UTC = timezone.utc
 HISTORY_KEYS = ["battery_voltage", "temperature_c"]
@@ -86,6 +89,26 @@ def telemetry_collect(spark: SparkSession, root: str, store: str | None = None)
     return load_readings(rows, store, "collected", capture, times).select(*TELEMETRY_COLUMNS)
 
 
+def telemetry_history_merge(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Stored telemetry and the readings found in captured responses as one history, read back from one store.
+
+    Both kinds are loads of their own, so no collection replaces or repeats
+    earlier readings.  Where both hold a value for the same repeater, metric and
+    millisecond, the stored one stays, and of several stored ones the last by
+    ``seq``.
+    """
+    telemetry = _read(spark, root, "repeater_telemetry")
+    stored = latest_per_key(telemetry.withColumn("recorded_at", to_millis(F.col("recorded_at"))), READING_KEY,
+                            [F.col("seq").desc()])
+    store = store or new_work_dir(spark, "telemetry-history")
+    load_readings(stored, store, "stored", capture_id(spark, table_path(root, "repeater_telemetry")),
+                  telemetry.select("recorded_at"))
+    telemetry_collect(spark, root, store)
+    history = read_telemetry_store(spark, store).withColumn("source", F.substring_index("load_id", "-", 1))
+    kept_rows = latest_per_key(history, READING_KEY, [F.col("source").desc(), F.col("load_id").desc()])
+    return kept_rows.select("repeater_id", "recorded_at", "metric_key", "source", "repeater_name", "metric_value")
+
+
 def live_telemetry_report(spark: SparkSession, root: str, name: str | None = None,
                           public_key: str | None = None) -> DataFrame:
     """Live report for every answered status request: contact, nested status and sensors.
@@ -348,3 +371,13 @@ p AS (SELECT metric_key,
       FROM h GROUP BY 1)
 SELECT k.metric_key, coalesce(p.points, []) AS points FROM k LEFT JOIN p USING (metric_key)
 """
+
+MERGED_TELEMETRY_SQL = f"""
+WITH h AS (
+  SELECT repeater_id, date_trunc('millisecond', recorded_at) AS recorded_at, metric_key, 'stored' AS source,
+         repeater_name, metric_value, seq FROM repeater_telemetry
+  UNION ALL
+  SELECT repeater_id, recorded_at, metric_key, 'collected', repeater_name, metric_value, 0 FROM ({COLLECTED_METRICS_SQL}))
+SELECT repeater_id, recorded_at, metric_key, source, repeater_name, metric_value FROM h
+QUALIFY row_number() OVER (PARTITION BY repeater_id, recorded_at, metric_key ORDER BY source DESC, seq DESC) = 1
+"""

@@ -7,6 +7,7 @@ import pytest
 from meshlake.operators import fleet
 from meshlake.plans import fleet as P
 from meshlake.plans import messages as M
+from meshlake.plans import telemetry as T
 from tests.oracle import assert_same
 
 CASES = [
@@ -14,6 +15,10 @@ CASES = [
     (P.poll_drain_health, P.POLL_HEALTH_SQL),
     (P.telemetry_gap_report, P.TELEMETRY_GAPS_SQL),
     (P.battery_trend_monthly, P.BATTERY_TREND_SQL),
+    (P.repeater_availability_monthly, P.AVAILABILITY_SQL),
+    (P.repeater_traffic_daily, P.TRAFFIC_SQL),
+    (P.message_reach, P.MESSAGE_REACH_SQL),
+    (T.telemetry_history_merge, T.MERGED_TELEMETRY_SQL),
     (M.message_history_merge, M.MERGED_HISTORY_SQL),
 ]
 
