@@ -90,15 +90,28 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def _loaded(packed: bytes, pattern: str) -> ByteBpe:
+def _loaded(packed: bytes) -> dict[bytes, int]:
     lines = (line.split() for line in packed.splitlines())
-    return ByteBpe({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
 def _packed(ranks: dict[bytes, int]) -> bytes:
     return b"\n".join(base64.b64encode(token) + b" %d" % rank for token, rank in ranks.items())
 
 
+def _encoded(packed: bytes, pattern: str, texts: Iterator[pa.Array]) -> Iterator[tuple[ByteBpe, list[np.ndarray]]]:
+    """The token ids of each batch of texts, with the encoder."""
+    bpe = ByteBpe(_loaded(packed), pattern)
+    codes = ChunkCodes(bpe.encode, [len(bpe.tokens.get(k, b"")) for k in range(max(bpe.tokens) + 1)])
+    for batch in texts:
+        yield bpe, codes.ids(batch.to_pylist())
+
+
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]).astype(np.int32))
+
+
 def encode_column(text: str | Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
     """Array of the token ids of a text column; null and empty texts have none.
 
@@ -108,12 +121,8 @@ def encode_column(text: str | Column, ranks: dict[bytes, int], pattern: str = SP
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(packed, pattern)
-        codes = ChunkCodes(bpe.encode, [len(bpe.tokens.get(k, b"")) for k in range(max(bpe.tokens) + 1)])
-        for batch in batches:
-            ids = codes.ids(batch.to_pylist())
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]).astype(np.int32))
+        for _, ids in _encoded(packed, pattern, batches):
+            yield _lists(ids)
 
     return encode(text)
 
@@ -124,10 +133,11 @@ def decode_column(ids: str | Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(packed, SPLIT_PATTERN)
+        # Decoding needs no model, only the token of each rank.
+        token = {rank: token for token, rank in _loaded(packed).items()}.__getitem__
         for batch in batches:
             ids, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
-            rows = (bpe.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:]))
+            rows = (b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends, ends[1:]))
             valid = batch.is_valid().to_pylist()
             yield pa.array([row if ok else None for row, ok in zip(rows, valid)], pa.binary())
 
@@ -137,13 +147,23 @@ def decode_column(ids: str | Column, ranks: dict[bytes, int]) -> Column:
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to.
 
-    ``keep_ids`` adds the ids themselves.
+    ``keep_ids`` adds the ids themselves. One worker encodes and decodes, so that a task holds the
+    vocabulary once.
     """
-    encoded = docs.select("doc_id", encode_column("text", ranks).alias("ids"))
-    return encoded.select(
+    packed = _packed(ranks)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for bpe, ids in _encoded(packed, SPLIT_PATTERN, batches):
+            decoded = pa.array([bpe.decode(row.tolist()) for row in ids], pa.binary())
+            yield pa.StructArray.from_arrays([_lists(ids), decoded], ["ids", "decoded"])
+
+    coded = docs.select("doc_id", there_and_back("text").alias("coded"))
+    ids = F.col("coded.ids")
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decode_column("ids", ranks), 256).alias("decoded_sha256"),
-        *(["ids"] if keep_ids else []),
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids, ","), 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded"), 256).alias("decoded_sha256"),
+        *([ids.alias("ids")] if keep_ids else []),
     )

@@ -8,24 +8,32 @@ the set bits, so any token is read without decoding those before it.
 
 from __future__ import annotations
 
+import gc
+import json
 import os
 import struct
+import sys
 import zlib
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meshlake.llm.chunks import ChunkCodes
+from meshlake.llm.chunks import LATIN, ChunkCodes
+from meshlake.llm.piece_bpe import SPLIT_PATTERN
 
 #: Positions between two entries of the rank directory.
 STEP = 512
 #: Tokens in a row of a file, except for longer documents.
 SEGMENT = 1_000_000
+#: Chunks of text that a worker remembers.
+CHUNKS_MOST = 600_000
 
 _BITS = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 
@@ -84,17 +92,64 @@ class Codes:
         return out
 
 
-def _segments(tokenizer: str, end_id: int, segment: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class LibraryEncoder:
+    """The tokenizers library with each different pre-token of a Latin text encoded once.
+
+    The library spends most of its time on splitting. For the usual byte-level splitter, Latin
+    texts are therefore split here, by the same pattern; all others are left to the library whole,
+    as it may know other letters than Python's expressions do. Strings of special tokens are
+    ordinary text.
+    """
+
+    def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
-        library = Tokenizer.from_str(tokenizer)
-        library.encode_special_tokens = True
-        lengths = np.zeros(library.get_vocab_size(), np.int64)
-        for token, k in library.get_vocab().items():
-            lengths[k] = len(token)  # a character of the vocabulary is a byte
-        codes = ChunkCodes(
-            lambda part: [e.ids for e in library.encode_batch_fast(part, add_special_tokens=False)], lengths
+        self.whole, self.parts = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+        for library in (self.whole, self.parts):
+            library.encode_special_tokens = True
+        splitter = json.loads(tokenizer)["pre_tokenizer"] or {}
+        self.usual = (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        self.parts.pre_tokenizer = None
+        self.split = regex.compile(SPLIT_PATTERN)
+        # Byte-level vocabularies write visible Latin-1 characters as they are and the other bytes in order from 256 on.
+        visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        hidden = sorted(set(range(256)) - set(visible))
+        self.written = {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+        self.lengths = np.zeros(self.whole.get_vocab_size(), np.int64)
+        for token, k in self.whole.get_vocab().items():
+            self.lengths[k] = len(token)  # a character of the vocabulary is a byte
+
+    def _latin(self, text: str) -> np.ndarray:
+        found = self.split.findall(text)
+        parts = list(set(found))
+        raw = [part.encode() for part in parts]
+        (codes,) = self.parts.encode_batch_fast(
+            [[part.decode("latin-1").translate(self.written) for part in raw]], is_pretokenized=True, add_special_tokens=False
         )
+        ids = np.array(codes.ids, "<i4")
+        ends = 4 * (np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(part) for part in raw])) + 1)
+        packed = ids.tobytes()
+        known = {part: packed[a:b] for part, a, b in zip(parts, [0, *ends.tolist()], ends.tolist())}
+        return np.frombuffer(b"".join(map(known.__getitem__, found)), "<i4")
+
+    def __call__(self, texts: list[str]) -> list:
+        if len(texts) == 1 and texts[0] and self.usual and LATIN.fullmatch(texts[0]):
+            return [self._latin(texts[0])]
+        return [e.ids for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _worker_codes(tokenizer: str) -> ChunkCodes:
+    """The tokenizer and its chunks, kept for all tasks that one Python worker runs in turn."""
+    name = "meshlake_token_codes"
+    kept = sys.modules.setdefault(name, ModuleType(name)).__dict__
+    if kept.get("tokenizer") != tokenizer:
+        encoder = LibraryEncoder(tokenizer)
+        kept.update(tokenizer=tokenizer, codes=ChunkCodes(encoder, encoder.lengths, CHUNKS_MOST))
+    return kept["codes"]
+
+
+def _segments(tokenizer: str, end_id: int, segment: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = _worker_codes(tokenizer)
         part, number = TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
 
@@ -106,8 +161,11 @@ def _segments(tokenizer: str, end_id: int, segment: int):
             })
 
         for batch in batches:
+            gc.disable()  # Nothing here refers to itself, and looking through so many lists takes long.
             known = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
-            for doc_id, found in zip(known, codes.ids(batch["text"].tolist())):
+            texts = codes.ids(batch["text"].tolist())
+            gc.enable()
+            for doc_id, found in zip(known, texts):
                 doc_ids.append(doc_id)
                 ids.append(np.append(found, end_id))
                 size += len(ids[-1])
