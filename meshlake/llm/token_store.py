@@ -121,12 +121,14 @@ class LibraryEncoder:
     def _latin(self, text: str) -> np.ndarray:
         found = self.split.findall(text)
         parts = list(set(found))
-        raw = [part.encode() for part in parts]
+        sizes = np.cumsum([len(part) if part.isascii() else len(part.encode()) for part in parts])
+        written = "".join(parts).encode().decode("latin-1").translate(self.written)
+        cuts = [0, *sizes.tolist()]
         (codes,) = self.parts.encode_batch_fast(
-            [[part.decode("latin-1").translate(self.written) for part in raw]], is_pretokenized=True, add_special_tokens=False
+            [[written[a:b] for a, b in zip(cuts, cuts[1:])]], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(codes.ids, "<i4")
-        ends = 4 * (np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(part) for part in raw])) + 1)
+        ends = 4 * (np.searchsorted(np.cumsum(self.lengths[ids]), sizes) + 1)
         packed = ids.tobytes()
         known = {part: packed[a:b] for part, a, b in zip(parts, [0, *ends.tolist()], ends.tolist())}
         return np.frombuffer(b"".join(map(known.__getitem__, found)), "<i4")
@@ -198,12 +200,13 @@ def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.itertuples():
             codes, ends = Codes(row.codes), [0, *row.ends]
+            ids = codes.slice(0, len(codes)).astype("<u4").data.cast("B")
             spans = list(zip(ends, ends[1:]))
             yield pd.DataFrame({
                 "doc_id": pd.array(row.doc_ids, "Int64") if None in row.doc_ids else row.doc_ids,
                 "start": [row.start + a for a, _ in spans],
                 "n_tokens": [b - a for a, b in spans],
-                "ids_crc32": [zlib.crc32(codes.slice(a, b).astype("<u4").tobytes()) for a, b in spans],
+                "ids_crc32": [zlib.crc32(ids[4 * a : 4 * b]) for a, b in spans],
             })
 
 
