@@ -14,16 +14,17 @@ whole events with the same ``seq``; those are dropped first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshlake.functions.text import sender_split, to_millis
 from meshlake.operators.channels import channel_list
 from meshlake.operators.contacts import contact_prefix_index
-from meshlake.operators.ordering import with_group_position
 from meshlake.sources.tables import MESSAGE_COLUMNS
 
 DRAIN_CAP = 200
+# Event numbers in a slice of a poll.
+POLL_SLICE = 65_536
 STOP_TYPES = ["NO_MORE_MSGS", "ERROR"]
 ROUTES = {"CHANNEL_MSG_RECV": "CHAN", "CONTACT_MSG_RECV": "PRIV"}
 
@@ -67,16 +68,23 @@ def event_route(events: DataFrame, max_drain: int = DRAIN_CAP) -> DataFrame:
     """Route each event of a poll: CHAN, PRIV, ignored, or after_stop; flag deferred ones.
 
     ``position`` numbers the events of a (gateway, poll) in seq order from 1;
-    ``deferred`` is true past ``max_drain``.  Positions come from a global
-    rank rather than a window per poll, so even a poll holding a large share
-    of all events is spread over many tasks; the first stop marker of each
-    poll comes from the same partially aggregated pass.
+    ``deferred`` is true past ``max_drain``.  A poll is numbered in slices of
+    its event numbers, each starting from the count of the slices before it, so
+    even a poll with a large share of all events is spread over many tasks.
     """
-    ev = distinct_events(events)
-    routed = with_group_position(ev, ["gateway_id", "poll_id"], [F.col("seq").asc()], extra=[_first_stop()])
-    return (routed.withColumn("route", _route())
-                  .withColumn("deferred", F.col("position") > max_drain)
-                  .drop("_stop"))
+    poll = ["gateway_id", "poll_id"]
+    ev = distinct_events(events).withColumn("_slice", F.floor(F.col("seq") / POLL_SLICE))
+    slices = ev.groupBy(*poll, "_slice").agg(F.count(F.lit(1)).alias("_events"), _first_stop())
+    whole = Window.partitionBy(*poll)
+    earlier = F.sum("_events").over(whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    slices = slices.select(*poll, "_slice", F.coalesce(earlier, F.lit(0)).alias("_before"),
+                           F.min("_stop").over(whole).alias("_stop"))
+    in_slice = F.row_number().over(Window.partitionBy(*poll, "_slice").orderBy("seq"))
+    return (ev.withColumn("_number", in_slice).join(slices, [*poll, "_slice"])
+              .withColumn("position", (F.col("_before") + F.col("_number")).cast("int"))
+              .withColumn("route", _route())
+              .withColumn("deferred", F.col("position") > max_drain)
+              .drop("_stop", "_slice", "_before", "_number"))
 
 
 def _common(df: DataFrame) -> dict:

@@ -60,20 +60,3 @@ def ranked_partitions(df: DataFrame, order: list[Column]) -> DataFrame:
 def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Rank a result already bounded by a limit (a page or a top-k)."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def with_group_position(df: DataFrame, keys: list[str], order: list[Column], name: str = "position",
-                        extra: list[Column] | None = None) -> DataFrame:
-    """Add the 1-based position of each row within its group of ``keys`` in ``order``.
-
-    Unlike ``row_number`` over a window partitioned by the keys, no group is
-    ever processed by one task: the rows get a global rank in (keys, order),
-    which range partitioning spreads over many tasks even for one huge group,
-    and each group's first rank comes from a partially aggregated ``min``.
-    ``extra`` aggregates (named) over each group are joined back as well.
-    """
-    ranked = with_rank(df, [*[F.col(k).asc() for k in keys], *order], name="_g")
-    starts = ranked.groupBy(*keys).agg(F.min("_g").alias("_g0"), *(extra or []))
-    return (ranked.join(starts, keys)
-                  .withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
-                  .drop("_g", "_g0"))

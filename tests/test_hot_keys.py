@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from meshlake.operators import ingest, messages as mo
-from meshlake.operators.ordering import with_group_position, with_rank
+from meshlake.operators.ordering import with_rank
 from meshlake.sources.tables import SCHEMAS
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -26,7 +26,8 @@ def hot_poll_events(spark, hot=6000, cold_polls=40):
     return spark.createDataFrame(rows, SCHEMAS["message_events"]).repartition(16)
 
 
-def test_positions_in_a_poll_spread_over_many_partitions(spark):
+def test_positions_in_a_poll_spread_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "POLL_SLICE", 1000)
     events = hot_poll_events(spark)
     routed = ingest.event_route(events)
     hot = routed.filter(F.col("poll_id") == 1)
@@ -45,9 +46,6 @@ def test_rank_is_dense_and_ordered_across_partitions(spark):
     ranked = with_rank(df, [F.col("k").asc()]).collect()
     assert sorted(r["rank"] for r in ranked) == list(range(1, 20001))
     assert all(r["rank"] == r.k + 1 for r in ranked)
-    pos = with_group_position(df.withColumn("g", F.when(F.col("k") < 15000, 0).otherwise(1 + F.col("k") % 7)),
-                              ["g"], [F.col("k").asc()]).filter("g = 0").collect()
-    assert all(r.position == r.k + 1 for r in pos)
 
 
 def test_hot_identity_dedup_keeps_latest_copy(spark):
