@@ -7,17 +7,24 @@ committed, never again.
 
 Bursts group a gateway's feed into sessions that close after more than one
 second of silence (event time, ``received_at``), cut into bursts of at most 100
-messages.  The stream keeps open sessions in checkpointed state and emits a
-session when the watermark passes it; rows behind the watermark are not
-grouped twice.  When a finite run stops, the sessions still open are flushed
-with the same rule in batch form, because no later row will close them.
+messages.  The stream numbers each row when the watermark passes it and keeps
+only where the open session stands in checkpointed state.  Rows that arrive
+behind the watermark are left out.  When a finite run stops, the rows that still
+wait for the watermark are numbered from that state, because no later row will
+come before them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meshlake.operators.messages import feed_event
 from meshlake.operators.ordering import ranked_partitions
@@ -28,9 +35,20 @@ GAP = "1 second"
 GAP_MICROS = 1_000_000
 BURST = 100
 DEFAULT_DELAY = "10 minutes"
+_NUMBERED = "seq long, received long, session long, burst_no int, burst long, position int, gateway_id long"
+_SESSION = "start long, burst_start long, last long, rows long, times array<bigint>, seqs array<bigint>"
 BURST_COLUMNS = ["seq", "gateway_id", "received_at", "session_start", "burst_no", "burst_start", "position"]
 
 
+class Session(NamedTuple):
+    """Where an open session stands; times are microseconds since 1970."""
+
+    start: int
+    burst_start: int
+    last: int
+    rows: int
+
+
 def message_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS["messages"]).parquet(f"{folder}/messages*.parquet")
 
@@ -65,12 +83,73 @@ def _bursts_of(rows: DataFrame) -> DataFrame:
         F.pmod(F.col("_i"), F.lit(BURST)).cast("int").alias("position"))
 
 
+def number_rows(session: Session | None, times: np.ndarray, seqs: np.ndarray) -> tuple[pd.DataFrame, Session]:
+    """Bursts of rows that follow an open session (None for the first rows), and the session after them."""
+    order = np.lexsort((seqs, times))
+    times, seqs, at = times[order], seqs[order], np.arange(len(times))
+    opens = np.diff(times, prepend=session.last if session else times[0] - GAP_MICROS - 1) > GAP_MICROS
+    first = np.maximum.accumulate(np.where(opens, at, -1))
+    held = session or Session(0, 0, 0, 0)
+    count = np.where(first < 0, held.rows + at, at - first)
+    # The first row of a burst can be an earlier one, whose time the session has kept.
+    burst = at - count % BURST
+    rows = pd.DataFrame({
+        "seq": seqs, "received": times, "session": np.where(first < 0, held.start, times[first]),
+        "burst_no": count // BURST, "burst": np.where(burst < 0, held.burst_start, times[np.maximum(burst, 0)]), "position": count % BURST})
+    return rows, Session(*(int(x) for x in (rows["session"].iloc[-1], rows["burst"].iloc[-1], times[-1], count[-1] + 1)))
+
+
+def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Number a gateway's rows up to the watermark; later ones wait, as others may still come before them."""
+    *numbers, times, seqs = state.get if state.exists else (None,) * 4 + ([], [])
+    session = Session(*numbers) if numbers[0] is not None else None
+    new = [] if state.hasTimedOut else list(batches)
+    times = np.concatenate([np.array(times, np.int64), *(b["received"] for b in new)]).astype(np.int64)
+    seqs = np.concatenate([np.array(seqs, np.int64), *(b["seq"] for b in new)]).astype(np.int64)
+    mark = state.getCurrentWatermarkMs() * 1000
+    due = times <= mark
+    if due.any():
+        rows, session = number_rows(session, times[due], seqs[due])
+        yield rows.assign(gateway_id=key[0])
+    times, seqs = times[~due], seqs[~due]
+    if not len(times) and (session is None or session.last + GAP_MICROS < mark):
+        state.remove()
+        return
+    state.update((*(session or (None,) * 4), times.tolist(), seqs.tolist()))
+    state.setTimeoutTimestamp((int(times.min()) if len(times) else session.last + GAP_MICROS) // 1000 + 1)
+
+
+def _burst_columns(rows: DataFrame) -> DataFrame:
+    times = {"received_at": "received", "session_start": "session", "burst_start": "burst"}
+    return rows.withColumns({name: F.timestamp_micros(c) for name, c in times.items()}).select(*BURST_COLUMNS)
+
+
 def debounce_stream(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Streaming bursts: session windows per gateway behind an event-time watermark."""
-    sessions = (messages.withWatermark("received_at", delay)
-                .groupBy("gateway_id", F.session_window("received_at", GAP).alias("_s"))
-                .agg(F.array_sort(F.collect_list(F.struct("received_at", "seq"))).alias("_rows")))
-    return _bursts_of(sessions.select("gateway_id", F.col("_s.start").alias("session_start"), "_rows"))
+    """Streaming bursts per gateway behind an event-time watermark.
+
+    A row comes out as soon as the watermark passes it, also while its session
+    is open.  The state holds the session's start, last time and length, and
+    the rows of the last ``delay``, however long a session lasts.
+    """
+    rows = messages.withWatermark("received_at", delay).select(
+        "gateway_id", "seq", "received_at", F.unix_micros("received_at").alias("received"))
+    return _burst_columns(rows.groupBy("gateway_id").applyInPandasWithState(
+        _advance, _NUMBERED, _SESSION, "append", GroupStateTimeout.EventTimeTimeout))
+
+
+def waiting_bursts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Bursts of the rows that a stopped stream still holds, going on from its open sessions."""
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for gateway_id, start, burst_start, last, rows, times, seqs in batch.itertuples(index=False):
+                session = None if pd.isna(start) else Session(*map(int, (start, burst_start, last, rows)))
+                if len(times):
+                    yield number_rows(session, np.asarray(times), np.asarray(seqs))[0].assign(gateway_id=gateway_id)
+
+    held = spark.read.format("statestore").load(checkpoint).select("key.gateway_id", "value.groupState.*")
+    # Times as whole microseconds since 1970 lie well within what a double holds exactly.
+    return _burst_columns(held.mapInPandas(finish, _NUMBERED))
 
 
 def debounce_batch(messages: DataFrame) -> DataFrame:
@@ -78,9 +157,8 @@ def debounce_batch(messages: DataFrame) -> DataFrame:
 
     A session starts where the gap to the gateway's previous row exceeds one
     second; a gap of exactly one second stays in the session.  Sessions are
-    found with a window per gateway, so this form is meant for bounded sets:
-    the rows still open when a finite stream run ends (at most the watermark
-    delay of traffic per gateway).  Whole histories use ``debounce_history``.
+    found with a window per gateway, so this form is meant for bounded sets.
+    Whole histories use ``debounce_history``.
     """
     order = Window.partitionBy("gateway_id").orderBy("received_at", "seq")
     gap = F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(order))
@@ -103,16 +181,12 @@ def start_feed_debounce(spark: SparkSession, folder: str, sink: str, checkpoint:
 
 
 def feed_debounce_stream(spark: SparkSession, root: str, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Bursts of every gateway's feed: the stream's closed sessions plus the flushed open ones."""
+    """Bursts of every gateway's feed: those the stream put out, and the rows that wait at its end."""
     use_utc(spark)
     work = new_work_dir(spark, "feed-debounce")
     start_feed_debounce(spark, root, f"{work}/sink", f"{work}/checkpoint", delay).awaitTermination()
-    emitted = spark.read.parquet(f"{work}/sink").select(*BURST_COLUMNS)
-    messages = read_table(spark, root, "messages", ["seq", "gateway_id", "received_at"])
-    open_rows = messages.join(emitted.select("seq"), "seq", "left_anti")
-    flushed = debounce_batch(open_rows)
-    flushed.write.mode("errorifexists").parquet(f"{work}/flushed")
-    return emitted.unionByName(spark.read.parquet(f"{work}/flushed").select(*BURST_COLUMNS))
+    waiting_bursts(spark, f"{work}/checkpoint").write.parquet(f"{work}/waiting")
+    return spark.read.parquet(f"{work}/sink").unionByName(spark.read.parquet(f"{work}/waiting"))
 
 
 # Reference SQL (DuckDB) of the final bursts over the whole message table.
