@@ -18,10 +18,11 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Quotes hold a ">" only around a whole value; elsewhere they are ordinary characters.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|noscript|template|svg|iframe|select|button|object|canvas|audio|video)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(/?)([a-z][a-z0-9]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>"
     r"|<[/a-z!?][^>]*(?:>|\Z)",
     re.I | re.S,
 )
@@ -35,7 +36,7 @@ INLINE = frozenset(
 OUTSIDE = frozenset("nav footer header menu dialog".split())
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
-_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s>\"']+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s>\"'][^\s>]*))", re.I)
 #: Classes, ids and roles of parts whose articles aren't the page's either.
 _SIDE = frozenset(
     "ad ads advert adverts advertisement advertisements advertising sponsor sponsors sponsored promo promos "
@@ -49,8 +50,23 @@ _FRAME = frozenset(
 _HINTS = frozenset(
     "banner sidebar notice alert popup modal subscribe signup login search share social masthead disclaimer".split()
 )
-#: Words from which on an unlinked block is judged as text in spite of such a name.
-LONG = 20
+#: Parts of longer names that mark readers' comments, and those of names that only tell of them.
+_COMMENTS = frozenset("comment comments disqus".split())
+_TELLING = frozenset("open closed enabled disabled count link no has with without".split())
+
+
+def _marks(names: set[str]) -> tuple[bool, bool]:
+    """Whether class names, ids and roles surely mark a part beside the article, and whether they may."""
+    if not names.isdisjoint(_SIDE):
+        return True, False
+    joined = [set(re.split("[-_]+", name)) for name in names]
+    joined = [parts for parts in joined if parts.isdisjoint(_TELLING)]
+    comments = any(not parts.isdisjoint(_COMMENTS) for parts in joined)
+    return comments, not names.isdisjoint(_HINTS) or any(not parts.isdisjoint(_SIDE) for parts in joined)
+
+
+def _named(attributes: str) -> set[str]:
+    return {n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
 
 
 class Part(NamedTuple):
@@ -73,16 +89,16 @@ class Block:
 
 def _inside(around: Part, name: str, attributes: str, number: int) -> Part:
     """The element ``name``, the page's ``number``-th, within ``around``."""
-    names = set()
-    if attributes and name not in ("html", "body"):
-        names = {n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
-    if around.side or name == "aside" or not names.isdisjoint(_SIDE):
+    names = _named(attributes) if attributes and name not in ("html", "body") else set()
+    # An article's longer names tell its topic or settings.
+    side, hint = _marks(names) if name not in ("article", "main") else (not names.isdisjoint(_SIDE), False)
+    if around.side or name == "aside" or side:
         return Part(name, -1, True)
     if name in ("article", "main"):
         return Part(name, 1, False, around.article or number)
     if not names.isdisjoint(_FRAME) or (name in OUTSIDE and not (name == "header" and around.place > 0)):
         return Part(name, -1)
-    hinted = name == "form" or not names.isdisjoint(_HINTS)
+    hinted = name == "form" or hint
     return around._replace(name=name, hints=(*around.hints, number) if hinted else around.hints)
 
 
@@ -98,7 +114,7 @@ def _settle(found: list[Block], parts: list[Part]) -> None:
     articles: Counter = Counter()
     unmarked = 0.0
     for block, part, n in zip(found, parts, plain):
-        if not small.isdisjoint(part.hints) and (block.words < LONG or block.linked > 0.3):
+        if not small.isdisjoint(part.hints):
             block.place = -1
         elif block.place > 0:
             articles[part.article] += n
@@ -122,6 +138,7 @@ def blocks(html: str | None) -> list[Block]:
     opened: list[Part] = []
     parts_of: list[Part] = []  # for each block found
     linking, last, number, html = False, 0, 0, html or ""
+    hidden, depth = "", 0  # an advert within a line, and how many tags of its name are open
 
     def close() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -134,7 +151,7 @@ def blocks(html: str | None) -> list[Block]:
         links.clear()
 
     for tag in _TAG.finditer(html):
-        if tag.start() > last:
+        if tag.start() > last and not hidden:
             parts.append(html[last : tag.start()])
             if linking:
                 links.append(parts[-1])
@@ -143,6 +160,11 @@ def blocks(html: str | None) -> list[Block]:
         if not name:
             continue
         if name in INLINE:
+            if name == hidden:
+                depth += -1 if tag[2] else 1
+                hidden = hidden if depth else ""
+            elif not hidden and tag[4] and not tag[2] and name not in ("img", "wbr") and _marks(_named(tag[4]))[0]:
+                hidden, depth = name, 1
             if name == "a":
                 linking = not tag[2]
             elif name == "br":
@@ -151,6 +173,7 @@ def blocks(html: str | None) -> list[Block]:
         close()
         linking = False
         if tag[2]:
+            hidden = ""
             for at in range(len(opened) - 1, -1, -1):
                 if opened[at].name == name:
                     del opened[at:]
@@ -163,7 +186,7 @@ def blocks(html: str | None) -> list[Block]:
         number += 1
         if not tag[4].endswith("/") and name not in ("hr", "meta", "link", "input", "base", "col"):
             opened.append(_inside(opened[-1] if opened else Part(), name, tag[4], number))
-    if last < len(html):
+    if last < len(html) and not hidden:
         parts.append(html[last:])
     close()
     _settle(found, parts_of)

@@ -202,6 +202,38 @@ def read_page(html):
     return [b.text for b in html_text.main_blocks(html_text.blocks(html), tree)]
 
 
+LINES = [" ".join(f"{word}{k}" for k in range(25)) for word in ("river", "valley", "harbour")]
+OTHER = " ".join(f"other{k}" for k in range(25))
+
+
+@pytest.mark.parametrize("part", [
+    "<div class=notice>{}</div>", "<form action='/x'><p>{}</p></form>", '<div class="ad-slot">{}</div>',
+    '<ol class="comment-list"><li>{}<li>{}<li>{}<li>{}</ol>', '<div id="disqus_thread"><p>{}</p></div>',
+    '<section class="user-comments"><p>{}</p></section>', "<div class=sidebar><p>{}</p></div>"])
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_long_parts_beside_the_story_are_left_out(around, part):
+    page = "<{0}><p>{1}</p><p>{2}</p>{4}<p>{3}</p></{0}>".format(around, *LINES, part.replace("{}", OTHER))
+    assert read_page(page) == LINES
+    outside = "<{0}><p>{1}</p><p>{2}</p><p>{3}</p></{0}>{4}".format(around, *LINES, part.replace("{}", OTHER))
+    assert read_page(outside) == LINES
+
+
+def test_adverts_within_a_line_are_left_out():
+    page = "<article><p>One <span class=ad>buy <span>now</span> here</span>two</p><p>three</p></article>"
+    assert read_page(page) == ["One two", "three"]
+
+
+def test_quotes_in_unquoted_attributes_are_ordinary():
+    page = f"<article><p title=it's>{LINES[0]}</p><p data-x='a>b' class=\"c>d\">Tom's {LINES[1]}</p></article>"
+    assert read_page(page) == [LINES[0], f"Tom's {LINES[1]}"]
+
+
+def test_names_that_only_tell_of_comments_or_adverts_keep_the_story():
+    page = '<div class="comments-open has-ads"><article class="post tag-ads comments-closed"><p>{}</p></article></div>'
+    assert read_page(page.format(LINES[0])) == [LINES[0]]
+
+
+
 STORY = " ".join(["word"] * 60)
 
 
