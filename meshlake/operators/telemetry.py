@@ -294,8 +294,7 @@ def history_rows(telemetry: DataFrame, repeater_ids: DataFrame, keys: list[str],
                  end: datetime) -> DataFrame:
     """Rows of the given repeaters for a key list and an inclusive time range; duplicates kept.
 
-    ``repeater_ids`` is a DataFrame with one ``repeater_id`` column (usually
-    one row, so its broadcast is bounded).  The key list and the bounds reach
+    ``repeater_ids`` is a DataFrame with a ``repeater_id`` column, of any size.  The key list and the bounds reach
     the Parquet scan; on a monthly store (with a ``ym`` column) the bounds
     also prune months, which Spark does not derive from the timestamp filter.
     """
@@ -303,7 +302,7 @@ def history_rows(telemetry: DataFrame, repeater_ids: DataFrame, keys: list[str],
         telemetry = telemetry.filter(F.col("ym").between(month_key(F.lit(start)), month_key(F.lit(end))))
     return (telemetry.filter(F.col("metric_key").isin(*keys) &
                              F.col("recorded_at").between(F.lit(start), F.lit(end)))
-                     .join(F.broadcast(repeater_ids.select("repeater_id")), "repeater_id", "left_semi"))
+                     .join(repeater_ids.select("repeater_id"), "repeater_id", "left_semi"))
 
 
 def telemetry_history(telemetry: DataFrame, repeater_ids: DataFrame, keys: list[str], start: datetime,
