@@ -57,17 +57,18 @@ def channel_resolve(requests: DataFrame, channels: DataFrame, name_col: str = "c
     Names are compared without leading '#' and ignoring case.  Surrounding white
     space is removed from the requested name only; in a slot's name it counts.  ``requests``
     needs ``seq``, ``gateway_id`` and ``name_col``; the result adds ``found``,
-    ``channel_idx`` and ``channel_name``.
+    ``channel_idx``, ``channel_name`` and ``secret_hex``.
     """
     by_key = (channels.withColumn("_key", F.lower(drop_leading_hashes(F.col("name"))))
                       .groupBy("gateway_id", "_key")
-                      .agg(F.min_by(F.struct("channel_idx", "name"), F.col("slot")).alias("_hit")))
+                      .agg(F.min_by(F.struct("channel_idx", "name", "secret_hex"), F.col("slot")).alias("_hit")))
     req = requests.withColumn("_key", F.when(~is_blank(F.col(name_col)),
                                              send_channel_key(F.col(name_col))))
     out = req.join(by_key, ["gateway_id", "_key"], "left")
     return (out.withColumn("found", F.col("_hit").isNotNull())
                .withColumn("channel_idx", F.col("_hit.channel_idx"))
                .withColumn("channel_name", F.col("_hit.name"))
+               .withColumn("secret_hex", F.col("_hit.secret_hex"))
                .drop("_key", "_hit"))
 
 

@@ -9,8 +9,9 @@ compare every search with every contact of a gateway:
 * key-prefix search: each contact key is expanded into its prefixes, and the
   search key is looked up among them;
 * name search: each contact name is expanded into its substrings of one to
-  four characters; a search joins on its own first (up to four) characters
-  and the candidates are then checked with ``contains``.
+  four characters, which answer short searches at once.  A longer search is
+  compared only with the names that have the rarest of its four-character
+  parts, so many names with one beginning do no harm.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meshlake.functions.text import strip_ws
+from meshlake.functions.text import is_blank, strip_ws
 
 GRAM = 4
 
@@ -28,12 +29,16 @@ def contact_rows(contacts: DataFrame) -> DataFrame:
     return contacts
 
 
+def contact_key() -> F.Column:
+    """A contact's public key, or its id where it has none."""
+    return F.when(F.coalesce("public_key", F.lit("")) != "", F.col("public_key")).otherwise(F.col("contact_id"))
+
+
 def contact_directory(contacts: DataFrame) -> DataFrame:
     """One numbered row per contact with display defaults and location."""
     c = contact_rows(contacts)
     has_loc = F.col("adv_lat").isNotNull() & F.col("adv_lon").isNotNull()
-    key = F.when(F.coalesce(F.col("public_key"), F.lit("")) != "", F.col("public_key")) \
-           .otherwise(F.col("contact_id"))
+    key = contact_key()
     return c.select(
         "gateway_id", "position",
         F.row_number().over(Window.partitionBy("gateway_id").orderBy("position")).cast("int").alias("number"),
@@ -75,21 +80,11 @@ def contact_prefix_collisions(contacts: DataFrame) -> DataFrame:
                           F.transform("_named", lambda x: x["n"]).alias("names"), "chosen"))
 
 
-def _gram_of_length(k: int):
-    return lambda i: F.struct(F.lit(k).alias("glen"), F.substring(F.col("lname"), i, k).alias("gram"))
-
-
-def _name_grams(contacts: DataFrame) -> DataFrame:
-    """(gateway_id, position, lname, glen, gram): every substring of 1..4 characters."""
-    c = (contact_rows(contacts)
-         .filter(F.coalesce(F.col("adv_name"), F.lit("")) != "")
-         .select("gateway_id", "position", F.lower(F.col("adv_name")).alias("lname")))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("lname"), F.lit(1)))
-    grams = F.array_distinct(F.flatten(F.array(*[
-        F.transform(starts, _gram_of_length(k)) for k in range(1, GRAM + 1)])))
-    return (c.select("gateway_id", "position", "lname", F.explode(grams).alias("g"))
-             .select("gateway_id", "position", "lname", "g.glen", "g.gram")
-             .filter(F.length("gram") == F.col("glen")))
+def _substrings(text, length: int) -> F.Column:
+    """All distinct substrings of a length; none if the text is shorter."""
+    last = F.length(text) - length + 1
+    return F.when(last > 0, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.substring(text, i, length)))).otherwise(F.array())
 
 
 def first_by_name(searches: DataFrame, contacts: DataFrame, text_col: str) -> DataFrame:
@@ -98,16 +93,25 @@ def first_by_name(searches: DataFrame, contacts: DataFrame, text_col: str) -> Da
     Case is ignored; contacts with an empty name never match.  The text must
     be non-empty (others get null).
     """
+    place = ["gateway_id", "_gram"]
+    names = (contact_rows(contacts).filter(F.col("adv_name") != "")
+             .groupBy("gateway_id", F.lower("adv_name").alias("_name")).agg(F.min("position").alias("position")))
+    parts = F.flatten(F.array(*(_substrings(F.col("_name"), k) for k in range(1, GRAM + 1))))
+    grams = names.withColumn("_gram", F.explode(parts))
+    known = grams.groupBy(*place).agg(F.count(F.lit(1)).alias("_names"), F.min("position").alias("_first"))
+
     s = searches.withColumn("_t", F.lower(F.col(text_col)))
-    s = s.withColumn("_glen", F.least(F.length("_t"), F.lit(GRAM))) \
-         .withColumn("_gram", F.substring("_t", 1, GRAM))
-    keys = s.filter(F.length("_t") > 0).select("gateway_id", "_t", "_glen", "_gram").distinct()
-    grams = _name_grams(contacts)
-    hits = (keys.join(grams, (keys.gateway_id == grams.gateway_id) & (keys._glen == grams.glen) &
-                      (keys._gram == grams.gram))
-                .filter(F.col("lname").contains(F.col("_t")))
-                .groupBy(keys.gateway_id, "_t").agg(F.min("position").alias("position")))
-    return s.join(hits, ["gateway_id", "_t"], "left").drop("_t", "_glen", "_gram")
+    text = F.col("_t")
+    own = F.when(F.length(text) > GRAM, _substrings(text, GRAM)).otherwise(F.array(text))
+    looked_up = s.filter(text != "").select("gateway_id", "_t").distinct().withColumn("_gram", F.explode(own))
+    # A text with a part that no name has counts as found nowhere: that part is its rarest.
+    rarest = (looked_up.join(known, place, "left").groupBy("gateway_id", "_t")
+              .agg(F.min(F.struct(F.coalesce("_names", F.lit(0)).alias("names"), "_gram", "_first")).alias("_rarest"))
+              .filter("_rarest.names > 0").select("gateway_id", "_t", "_rarest._gram", "_rarest._first"))
+    short = rarest.filter(F.length(text) <= GRAM).select("gateway_id", "_t", F.col("_first").alias("position"))
+    long = (rarest.filter(F.length(text) > GRAM).drop("_first").join(grams, place)
+            .filter(F.col("_name").contains(text)).groupBy("gateway_id", "_t").agg(F.min("position").alias("position")))
+    return s.join(short.unionByName(long), ["gateway_id", "_t"], "left").drop("_t")
 
 
 def first_by_key_prefix(searches: DataFrame, contacts: DataFrame, key_col: str) -> DataFrame:
@@ -169,3 +173,24 @@ def contact_resolve(targets: DataFrame, contacts: DataFrame) -> DataFrame:
     return (t.withColumn("outcome", outcome)
              .withColumn("position", F.coalesce(by_name, by_key))
              .drop("_name", "_key", "_by_name", "_by_key", "_key_search"))
+
+
+def node_map(contacts: DataFrame) -> DataFrame:
+    """Every node of the mesh once, from the contact lists of all gateways.
+
+    Keys are compared ignoring case.  Name and place come each from the newest contact that has
+    one; the best gateway is the one that hears the node with the greatest signal-to-noise ratio.
+    """
+    # Struct fields compare in turn, and null is the least of all.
+    lowest_first = [-F.col("gateway_id"), -F.col("position")]
+    newest = F.struct("last_seen", *lowest_first)
+    has_place = F.col("adv_lat").isNotNull() & F.col("adv_lon").isNotNull()
+    heard = F.col("snr").isNotNull() & ~F.isnan("snr")
+    nodes = (contact_rows(contacts).withColumn("node_key", F.lower(contact_key())).filter("node_key <> ''")
+             .groupBy("node_key").agg(
+                 F.max_by("adv_name", F.when(~is_blank(F.col("adv_name")), newest)).alias("name"),
+                 F.max_by(F.struct("adv_lat", "adv_lon"), F.when(has_place, newest)).alias("_place"),
+                 F.count_distinct("gateway_id").alias("gateways"), F.max("last_seen").alias("last_seen"),
+                 F.max_by("gateway_id", F.when(heard, F.struct("snr", *lowest_first))).alias("best_gateway_id")))
+    return nodes.select("node_key", "name", F.col("_place.adv_lat").alias("lat"), F.col("_place.adv_lon").alias("lon"),
+                        "gateways", "last_seen", "best_gateway_id")

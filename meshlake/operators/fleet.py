@@ -27,6 +27,8 @@ EMPTY_VOLTS, FALLING_VOLTS_PER_DAY = 3.2, -0.001
 DAY_MICROS = 86_400_000_000
 #: Event numbers in a slice of a gateway's polls.
 POLL_SLICE = 1_000_000
+#: A send may take this long, so its message can carry an earlier time than the log of sends.
+SEND_SECONDS = 10
 
 
 def with_previous(df: DataFrame, key: str, order: str, value: str, part: Column) -> DataFrame:
@@ -217,3 +219,30 @@ def message_reach(events: DataFrame, slots: DataFrame) -> DataFrame:
         F.col("first.seq").alias("first_seq"), F.col("first.gateway_id").alias("first_gateway_id"),
         F.col("first.received_at").alias("first_at"), F.col("first.channel_name").alias("channel_name"),
         "sender_timestamp", "text", "gateways", "copies", F.col("min_hops").cast("int").alias("min_hops"))
+
+
+def sent_message_reach(sent: DataFrame, events: DataFrame, slots: DataFrame) -> DataFrame:
+    """How many other gateways heard each message sent from the dashboard, when first, over how few hops.
+
+    ``sent`` holds the stored sends with the secret of their channel.  What a gateway heard belongs
+    to the earliest send with the same channel secret and text that another gateway made at most
+    ten seconds later.
+    """
+    message = ["secret_hex", "text", "sender_timestamp"]
+    heard = heard_channel_messages(events, slots).groupBy(*message, "gateway_id").agg(
+        F.min("received_at").alias("heard_at"), F.min("path_len").alias("hops"))
+    said = sent.select("seq", F.col("gateway_id").alias("_from"), "secret_hex", F.col("sender_timestamp").alias("_second"),
+                       F.concat("sender_name", F.lit(": "), "text").alias("text"))
+    # Of equal messages sent within a second, an event can only belong to the first or,
+    # if it comes from that one's gateway, to the first of another gateway.
+    second = ["secret_hex", "text", "_second"]
+    firsts = (said.groupBy(*second, "_from").agg(F.min("seq").alias("seq"))
+              .withColumn("_order", F.row_number().over(Window.partitionBy(*second).orderBy("seq"))).filter("_order <= 2")
+              .withColumn("sender_timestamp", F.explode(F.sequence(F.col("_second") - SEND_SECONDS, F.col("_second")))))
+    matched = (heard.join(firsts, message).filter(F.col("gateway_id") != F.col("_from"))
+               .groupBy(*message, "gateway_id")
+               .agg(F.min(F.struct("_second", "seq")).alias("_send"), F.min("heard_at").alias("heard_at"), F.min("hops").alias("hops")))
+    reach = matched.groupBy(F.col("_send.seq").alias("seq")).agg(
+        F.count_distinct("gateway_id").alias("heard_by"), F.min("heard_at").alias("first_heard_at"), F.min("hops").alias("min_hops"))
+    return sent.select("seq", "gateway_id").join(reach, "seq", "left").select(
+        "seq", "gateway_id", F.coalesce("heard_by", F.lit(0)).cast("long").alias("heard_by"), "first_heard_at", "min_hops")

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshlake.operators.registry import latest_versions
 
 SESSION_DAYS = 7
+#: Request numbers in a slice of the login log.
+LOGIN_SLICE = 1_000_000
 
 
 def users_current(users: DataFrame) -> DataFrame:
@@ -103,3 +105,28 @@ def active_sessions_per_user(tokens: DataFrame, users: DataFrame, as_of: datetim
         F.count(F.lit(1)).alias("sessions"), F.max("expires_at").alias("latest_expiry"))
     return (_active_emails(users).join(per_user, "email", "left")
             .select("email", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"), "latest_expiry"))
+
+
+def login_failure_runs(requests: DataFrame, users: DataFrame, slice_size: int = LOGIN_SLICE) -> DataFrame:
+    """Series of failed logins of one email without a success between them, in log order.
+
+    A run is told by the success before it.  That success is looked for in slices of the log, each
+    of which takes over the last one of the slices before, so an email that is attacked all the
+    time is spread over many tasks.  Logins without an email are left out.
+    """
+    succeeded = (F.col("class") == "active") & F.coalesce("password_ok", F.lit(False))
+    logins = account_class(requests, users).filter(F.col("email").isNotNull()).select(
+        "email", "seq", "requested_at", F.when(succeeded, F.col("seq")).alias("_success"),
+        F.floor(F.col("seq") / slice_size).alias("_slice"))
+    email = Window.partitionBy("email")
+    slices = logins.groupBy("email", "_slice").agg(F.max("_success").alias("_last")).select(
+        "email", "_slice", F.max("_last").over(email).alias("_newest"),
+        F.max("_last").over(email.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    here = F.max("_success").over(Window.partitionBy("email", "_slice").orderBy("seq"))
+    failed = (logins.withColumn("_before", here).filter(F.col("_success").isNull()).join(slices, ["email", "_slice"])
+              .withColumn("_before", F.coalesce("_before", "_carried")))
+    return failed.groupBy("email", "_before").agg(
+        F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("failures"),
+        F.min_by("requested_at", "seq").alias("started_at"), F.max_by("requested_at", "seq").alias("ended_at"),
+        F.coalesce(F.max("_newest") > F.max("seq"), F.lit(False)).alias("broken_by_success"),
+    ).select("first_seq", "email", "failures", "started_at", "ended_at", "broken_by_success")

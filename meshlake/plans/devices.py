@@ -105,6 +105,11 @@ def contact_prefix_collisions(spark: SparkSession, root: str) -> DataFrame:
     return co.contact_prefix_collisions(_read(spark, root, "contacts"))
 
 
+def node_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every node of the mesh once, with its newest name and place and the gateway that hears it best."""
+    return co.node_map(_read(spark, root, "contacts"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names, UTC session).
 
@@ -222,3 +227,16 @@ SELECT s.gateway_id, s.slot, s.failed,
        CASE WHEN ch.ns IS NOT NULL THEN ch.ns ELSE lower(hex(s.channel_secret)) END AS secret_hex
 FROM channel_slots s LEFT JOIN ch USING (gateway_id, slot)
 """
+
+_BLANK_NAME = f"coalesce({sql_strip('adv_name')}, '') = ''"
+
+NODE_MAP_SQL = f"""
+WITH c AS (SELECT *, lower(CASE WHEN coalesce(public_key, '') <> '' THEN public_key ELSE contact_id END) AS k,
+                  row_number() OVER (ORDER BY last_seen NULLS FIRST, gateway_id DESC, position DESC) AS age FROM contacts)
+SELECT k AS node_key, arg_max(adv_name, age) FILTER (WHERE NOT {_BLANK_NAME}) AS name,
+       arg_max(adv_lat, age) FILTER (WHERE adv_lat IS NOT NULL AND adv_lon IS NOT NULL) AS lat,
+       arg_max(adv_lon, age) FILTER (WHERE adv_lat IS NOT NULL AND adv_lon IS NOT NULL) AS lon,
+       count(DISTINCT gateway_id) AS gateways, max(last_seen) AS last_seen,
+       arg_max(gateway_id, (snr, -gateway_id)) FILTER (WHERE snr IS NOT NULL AND NOT isnan(snr)) AS best_gateway_id
+FROM c WHERE k <> '' GROUP BY 1
+"""

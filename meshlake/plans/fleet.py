@@ -6,8 +6,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meshlake.operators import fleet
-from meshlake.plans.messages import LATEST_MESSAGE_COPIES_SQL, LISTED_CHANNELS_SQL
+from meshlake.operators import faults, fleet
+from meshlake.plans.messages import (LATEST_MESSAGE_COPIES_SQL, LISTED_CHANNELS_SQL, OUTBOUND_RECORDS_SQL, outbound_rows,
+                                     sql_strip)
+from meshlake.plans.registries import CURRENT_REPEATERS_SQL
+from meshlake.plans.telemetry import CORRELATED_REQUESTS_SQL
 from meshlake.session import use_utc
 from meshlake.sources.tables import read_table
 
@@ -51,6 +54,19 @@ def message_reach(spark: SparkSession, root: str) -> DataFrame:
     return fleet.message_reach(read_table(use_utc(spark), root, "message_events"), read_table(spark, root, "channel_slots"))
 
 
+def sent_message_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many other gateways heard each message sent from the dashboard."""
+    slots = read_table(use_utc(spark), root, "channel_slots")
+    sent = outbound_rows(read_table(spark, root, "outbound_sends"), slots).filter("outcome = 'stored'")
+    return fleet.sent_message_reach(sent, read_table(spark, root, "message_events"), slots)
+
+
+def repeater_fault_report(spark: SparkSession, root: str) -> DataFrame:
+    """Why each monitored repeater delivers no data at present, and since when."""
+    return faults.repeater_fault_report(*(read_table(use_utc(spark), root, table) for table in (
+        "repeaters", "contacts", "request_attempts", "device_responses")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names, UTC session).
 
@@ -154,3 +170,43 @@ SELECT arg_min(seq, (received_at, seq)) AS first_seq, arg_min(gateway_id, (recei
        count(DISTINCT gateway_id) AS gateways, count(*) AS copies, min(path_len) AS min_hops
 FROM ({HEARD_MESSAGES_SQL}) GROUP BY secret, sender_timestamp, text
 """
+
+SENT_REACH_SQL = f"""
+WITH s AS (SELECT o.seq, o.gateway_id, o.sender_timestamp AS second, o.sender_name || ': ' || o.text AS said,
+                  arg_min(c.secret_hex, c.slot) AS secret
+           FROM ({OUTBOUND_RECORDS_SQL}) o JOIN outbound_sends x USING (seq)
+           JOIN ({LISTED_CHANNELS_SQL}) c ON c.gateway_id = o.gateway_id
+                AND lower(ltrim(c.name, '#')) = lower(ltrim({sql_strip("x.channel")}, '#'))
+           WHERE o.outcome = 'stored' GROUP BY 1, 2, 3, 4),
+h AS ({HEARD_MESSAGES_SQL}),
+b AS (SELECT h.seq AS event, arg_min(s.seq, (s.second, s.seq)) AS seq
+      FROM h JOIN s ON s.secret = h.secret AND s.said = h.text AND s.gateway_id <> h.gateway_id
+                   AND s.second - h.sender_timestamp BETWEEN 0 AND 10 GROUP BY 1)
+SELECT s.seq, s.gateway_id, count(DISTINCT h.gateway_id) AS heard_by, min(h.received_at) AS first_heard_at,
+       min(h.path_len) AS min_hops
+FROM s LEFT JOIN b ON b.seq = s.seq LEFT JOIN h ON h.seq = b.event GROUP BY 1, 2
+"""
+
+FAULTS_SQL = f"""
+WITH r AS (SELECT *, lower(coalesce(public_key, '')) AS k FROM ({CURRENT_REPEATERS_SQL}) WHERE enabled),
+a AS (SELECT request_id, lower(coalesce(min(public_key), '')) AS k, min(sent_at) AS sent FROM request_attempts GROUP BY 1),
+q AS (SELECT r.id, c.*, a.sent FROM ({CORRELATED_REQUESTS_SQL}) c JOIN a USING (request_id)
+      JOIN r ON r.gateway_id = c.gateway_id AND r.k = a.k),
+n AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY sent, request_id) AS i FROM q WHERE kind = 'STATUS'),
+g AS (SELECT id, coalesce(max(i) FILTER (WHERE answered), 0) AS good FROM n GROUP BY 1),
+f AS (SELECT g.id, count(*) FILTER (WHERE i > good) AS failed, min(sent) FILTER (WHERE i > good) AS since,
+             max(response_at) FILTER (WHERE i = good) AS answer_at FROM g JOIN n USING (id) GROUP BY 1),
+t AS (SELECT f.id, arg_min(q.answered, (q.sent, q.request_id)) AS sensors
+      FROM f JOIN q ON q.id = f.id AND q.kind = 'TELEMETRY'
+                   AND q.sent BETWEEN f.answer_at AND f.answer_at + INTERVAL 60 SECOND GROUP BY 1)
+SELECT r.id, r.name, r.gateway_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM contacts c WHERE c.gateway_id = r.gateway_id AND starts_with(lower(c.public_key), r.k))
+              THEN 'no_contact'
+            WHEN f.id IS NULL THEN 'never_asked'
+            WHEN f.failed > 0 AND EXISTS (SELECT 1 FROM device_responses d WHERE d.kind = 'STATUS' AND d.gateway_id = r.gateway_id
+                                          AND (r.k = '' OR d.pubkey_prefix = substr(r.k, 1, 12)) AND d.received_at >= f.since)
+              THEN 'too_late'
+            WHEN f.failed > 0 THEN 'no_answer' WHEN t.sensors IS NOT TRUE THEN 'no_sensors' END AS fault,
+       coalesce(f.failed, 0) AS failed_requests, f.since AS failing_since, f.answer_at AS last_answer_at
+FROM r LEFT JOIN f USING (id) LEFT JOIN t USING (id)
+"""

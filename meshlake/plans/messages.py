@@ -13,11 +13,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshlake.operators import ingest, messages as ops
+from meshlake.operators import ingest, messages as ops, search
 from meshlake.operators.channels import channel_list, channel_resolve
 from meshlake.operators.ordering import latest_per_key
 from meshlake.functions.text import is_blank, strip_ws, to_millis
 from meshlake.session import new_work_dir, use_utc
+from meshlake.sources.dumps import read_message_dumps
 from meshlake.sources.loads import capture_id, load_messages
 from meshlake.sources.tables import (MESSAGE_COLUMNS, kept, message_append, read_message_store, read_table,
                                      table_path)
@@ -153,7 +154,7 @@ def _load_sent(spark: SparkSession, root: str, store: str, rows: DataFrame) -> D
 
 
 def outbound_rows(sends: DataFrame, slots: DataFrame) -> DataFrame:
-    """Sent channel messages with their outcome and, when stored, the message row."""
+    """Sent channel messages with their outcome and, when stored, the message row and channel secret."""
     channel = strip_ws(F.col("channel"))
     message = strip_ws(F.col("message"))
     resolved = channel_resolve(sends.withColumn("_ch", channel), channel_list(slots), "_ch")
@@ -181,14 +182,15 @@ def outbound_rows(sends: DataFrame, slots: DataFrame) -> DataFrame:
         keep(F.lit(0.0)).cast("float").alias("snr"),
         keep(message).alias("text"),
         keep(F.lit(0)).cast("int").alias("txt_type"),
-        keep(F.lit("")).alias("signature"))
+        keep(F.lit("")).alias("signature"),
+        keep(F.col("secret_hex")).alias("secret_hex"))
 
 
 def outbound_message_record(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Record sent channel messages: store accepted ones, report every send's outcome."""
     use_utc(spark)
-    rows = kept(outbound_rows(read_table(spark, root, "outbound_sends"), read_table(spark, root, "channel_slots")),
-                new_work_dir(spark, "send-outcomes"))
+    rows = outbound_rows(read_table(spark, root, "outbound_sends"), read_table(spark, root, "channel_slots"))
+    rows = kept(rows.drop("secret_hex"), new_work_dir(spark, "send-outcomes"))
     store = store or new_work_dir(spark, "message-store")
     _load_sent(spark, root, store, rows)
     return rows.select("seq", "gateway_id", "outcome", "received_at", "msg_type", "channel_idx",
@@ -196,6 +198,28 @@ def outbound_message_record(spark: SparkSession, root: str, store: str | None =
                        "txt_type")
 
 
+def message_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write the word index of the channel history; returns each word with all its messages.
+
+    Files are sorted by word, so a search reads only the parts that can hold it.
+    """
+    index = search.message_postings(_messages(spark, root)).sortWithinPartitions("word", "gateway_id", "channel_name")
+    return search.whole_postings(kept(index, new_work_dir(spark, "message-words")))
+
+
+def message_dump_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load text dumps of message databases into the monthly store; damaged lines go to a quarantine folder.
+
+    Loading the same dumps again adds nothing.  Returns what the load holds.
+    """
+    out = new_work_dir(spark, "message-dumps")
+    lines = read_message_dumps(use_utc(spark), folder)
+    kept(lines.filter("NOT ok").select("gateway_id", "line"), f"{out}/quarantine")
+    sound = lines.filter("ok")
+    return load_messages(sound, store or f"{out}/messages", "dump", capture_id(spark, folder),
+                         sound.select("received_at")).select(*MESSAGE_COLUMNS)
+
+
 def message_history_merge(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Received and sent messages as one history, read back from the monthly store they share.
 
@@ -437,3 +461,10 @@ FROM messages
 """
 
 FEED_EVENTS_SQL = f"SELECT seq, event FROM ({PUBLISHED_FEED_SQL})"
+
+MESSAGE_WORDS_SQL = f"""
+WITH w AS (SELECT gateway_id, channel_name, seq,
+                  unnest(list_distinct(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{M}}\\p{{N}}]+'))) AS word
+           FROM ({LATEST_MESSAGE_COPIES_SQL}) WHERE channel_name <> '')
+SELECT gateway_id, channel_name, word, count(*) AS messages, list(seq ORDER BY seq) AS seqs FROM w GROUP BY 1, 2, 3
+"""

@@ -164,6 +164,11 @@ def version_logs_conform(spark: SparkSession, root: str, as_of: datetime = SESSI
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def login_failure_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of failed logins per account, and whether a success ended them."""
+    return ss.login_failure_runs(_read(spark, root, "api_requests"), _read(spark, root, "users"))
+
+
 def users_current(spark: SparkSession, root: str) -> DataFrame:
     """Current version of every user."""
     return ss.users_current(_read(spark, root, "users"))
@@ -517,3 +522,13 @@ SELECT b.seq, b.route, b.outcome,
        CASE WHEN b.route = 'repeater_add' THEN CASE WHEN b.outcome = 'created' THEN {_NEW_ID} END ELSE b.id END AS id
 FROM ({BATCH_CHANGE_OUTCOMES_SQL}) b JOIN ({_REQUESTS}) q USING (seq)
 """
+
+LOGIN_FAILURE_RUNS_SQL = f"""
+WITH l AS (SELECT r.seq, r.email, r.requested_at, a.class = 'active' AND r.password_ok IS TRUE AS good
+           FROM api_requests r JOIN ({LOGIN_ACCOUNTS_SQL}) a USING (seq) WHERE r.email IS NOT NULL),
+n AS (SELECT *, count(*) FILTER (WHERE good) OVER (PARTITION BY email ORDER BY seq) AS run,
+             count(*) FILTER (WHERE good) OVER (PARTITION BY email) AS successes FROM l)
+SELECT min(seq) AS first_seq, email, count(*) AS failures, arg_min(requested_at, seq) AS started_at,
+       arg_max(requested_at, seq) AS ended_at, run < successes AS broken_by_success
+FROM n WHERE NOT good GROUP BY email, run, successes
+"""

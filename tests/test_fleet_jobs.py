@@ -5,8 +5,10 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from meshlake.operators import fleet
+from meshlake.plans import devices as D
 from meshlake.plans import fleet as P
 from meshlake.plans import messages as M
+from meshlake.plans import registries as R
 from meshlake.plans import telemetry as T
 from tests.oracle import assert_same
 
@@ -18,6 +20,11 @@ CASES = [
     (P.repeater_availability_monthly, P.AVAILABILITY_SQL),
     (P.repeater_traffic_daily, P.TRAFFIC_SQL),
     (P.message_reach, P.MESSAGE_REACH_SQL),
+    (P.sent_message_reach, P.SENT_REACH_SQL),
+    (P.repeater_fault_report, P.FAULTS_SQL),
+    (D.node_map, D.NODE_MAP_SQL),
+    (R.login_failure_runs, R.LOGIN_FAILURE_RUNS_SQL),
+    (M.message_search_index, M.MESSAGE_WORDS_SQL),
     (T.telemetry_history_merge, T.MERGED_TELEMETRY_SQL),
     (M.message_history_merge, M.MERGED_HISTORY_SQL),
 ]
