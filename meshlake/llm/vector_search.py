@@ -3,7 +3,7 @@
 Vectors are cut in two halves with a codebook each; a cell of the index is a pair of
 centroids. For a query, the inner products with the centroids of both halves are sorted, and a
 heap walks the pairs by falling sum until the cells passed hold enough vectors. Those are
-scored in full.
+scored in full. How many are enough is measured on the sample that the codebooks are fitted to.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from meshlake.session import new_work_dir
 #: Vectors that the codebooks are fitted to, and rounds of fitting.
 SAMPLE_MOST, ROUNDS = 20_000, 12
 #: Vectors in a cell on average; the codebooks grow with the table up to this many centroids.
-PER_CELL, CENTROIDS_MOST = 32, 256
-#: Share of the different vectors that a query is scored against, and how many at least. Vectors
-#: without clusters need about two thirds of them for nine in ten true neighbours; clustered ones far fewer.
-VISITED_SHARE, VISITED_LEAST = 0.65, 2_500
+PER_CELL, CENTROIDS_MOST = 8, 256
+#: Share of the true neighbours to find, and queries of the sample that it is measured with. Vectors
+#: without clusters need about half the table scored for it; clustered ones far less.
+RECALL, MEASURED = 0.95, 200
 #: Vectors of one part of the index in a task.
 BLOCK = 8_192
 
@@ -46,6 +46,20 @@ def _nearest(half: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres**2).sum(1) - 2 * half @ centres.T, axis=1)
 
 
+def share_to_visit(x: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int, recall: float) -> float:
+    """Share of the vectors that the walk has to pass to find so many of the ``k`` nearest, measured on ``x``."""
+    if recall >= 1 or len(x) <= k + 1:
+        return 1.0
+    asked = np.unique(np.linspace(0, len(x) - 1, MEASURED).astype(int))
+    scores, cut = x[asked] @ x.T, books[0].shape[1]
+    scores[np.arange(len(asked)), asked] = -np.inf
+    near = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    sums = (x[asked, :cut] @ books[0].T)[:, _nearest(x[:, :cut], books[0])]
+    sums += (x[asked, cut:] @ books[1].T)[:, _nearest(x[:, cut:], books[1])]
+    passed = [len(x) - np.searchsorted(np.sort(row), row[found]) for row, found in zip(sums, near)]
+    return float(np.quantile(np.concatenate(passed) / len(x), recall))
+
+
 def walk(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enough: int) -> list[tuple[int, int]]:
     """Pairs (i, j) by falling ``first[i] + second[j]`` until their ``sizes`` add up to ``enough``."""
     a, b = np.argsort(-first, kind="stable"), np.argsort(-second, kind="stable")
@@ -126,13 +140,14 @@ def _rank(k: int):
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = VISITED_SHARE, per_cell: int = PER_CELL
+    vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = RECALL, per_cell: int = PER_CELL
 ) -> DataFrame:
     """The ``k`` vectors of largest inner product for every query, its own id left out.
 
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, equal scores by smaller id. The
-    cells visited are a good guess, the scores are exact. Vectors that are null, zero, of
+    cells visited hold about ``recall`` of the true neighbours (all of them for 1, which scores every
+    vector), and the scores are exact. Vectors that are null, zero, of
     another length than most, or hold null or non-finite numbers take no part. Of copies of a
     vector only the ``k + 1`` smallest ids can be in a result, so only they are compared.
     """
@@ -161,6 +176,7 @@ def nearest_vectors(
     centroids = int(min(CENTROIDS_MOST, max(1, (n / per_cell) ** 0.5)))
     cut = x.shape[1] // 2
     books = (_codebook(x[:, :cut], centroids, 1), _codebook(x[:, cut:], centroids, 2))
+    enough = max(k + 1, int(np.ceil(share_to_visit(x, books, k, recall) * n)))
     index = rows.mapInPandas(_assign(books), "vec_id long, vector array<float>, copy int, i int, j int")
     index.write.parquet(f"{work}/index")
     index = spark.read.parquet(f"{work}/index")
@@ -172,14 +188,16 @@ def nearest_vectors(
     index = index.join(F.broadcast(parts), "i").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
     index = index.groupBy("i", "part").agg(F.collect_list(F.struct("vec_id", "j", "vector")).alias("rows"))
     probes = usable(queries).where(F.size("vector") == lengths["n"]).mapInPandas(
-        _probes(books, sizes, max(VISITED_LEAST, int(share * n))), "query_id long, query array<float>, i int, cells array<int>"
+        _probes(books, sizes, enough), "query_id long, query array<float>, i int, cells array<int>"
     )
     # Queries of a part in groups of bounded size, so that no task holds all of them.
     group = F.pmod(F.xxhash64("query_id"), F.lit(max(1, n // BLOCK)))
     probes = probes.groupBy("i", group.alias("group")).agg(
         F.collect_list(F.struct("query_id", "query", "cells")).alias("asked")
     )
-    found = index.join(probes, "i").select(
+    # Each part of a first centroid's vectors meets its queries in a task of its own.
+    probes = probes.join(F.broadcast(parts), "i").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    found = index.join(probes, ["i", "part"]).select(
         F.col("rows.vec_id").alias("vec_ids"), F.col("rows.j").alias("js"), F.col("rows.vector").alias("vectors"),
         F.col("asked.query_id").alias("query_ids"), F.col("asked.query").alias("queries"),
         F.col("asked.cells").alias("visited"),

@@ -326,10 +326,28 @@ def test_nearest_vectors(spark):
     rows += [(900, None, "x"), (901, [0.0] * 8, "x"), (902, [float("nan")] * 8, "x"), (903, [1.0, None] * 4, "x"), (904, [1.0], "x")]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score string")
     got = collections.defaultdict(list)
-    for r in vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=5).orderBy("query_id", "rank").collect():
+    for r in vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=5, recall=1).orderBy("query_id", "rank").collect():
         got[r.query_id].append(r.vec_id)
     for q in range(0, 360, 20):
         scores = (x.astype(float) * x[q]).sum(1)
         assert got[q] == [k for k in np.lexsort((np.arange(360), -scores)) if k != q][:5]
     assert set(got) == set(range(0, 360, 20))
     assert vector_search.nearest_vectors(vectors.limit(0), vectors).isEmpty()
+
+
+@pytest.mark.parametrize("spread, most", [(0.3, 0.2), (100.0, 0.8)], ids=["clusters", "no clusters"])
+def test_index_finds_nine_in_ten_neighbours(spark, spread, most):
+    draw = np.random.default_rng(6)
+    x = (draw.normal(size=(50, 16))[draw.integers(50, size=4000)] + spread * draw.normal(size=(4000, 16))).astype(np.float32)
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = collections.defaultdict(set)
+    for r in vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0")).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(0, 4000, 20):
+        scores = x.astype(float) @ x[q]
+        scores[q] = -np.inf
+        hits += len(found[q] & set(np.argsort(-scores)[:20].tolist()))
+    assert {len(ids) for ids in found.values()} == {20} and hits >= 0.9 * 20 * 200
+    books = tuple(vector_search._codebook(half.astype(float), 22, 1) for half in np.split(x, 2, axis=1))
+    assert vector_search.share_to_visit(x.astype(float), books, 20, 0.95) < most
