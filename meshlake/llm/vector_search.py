@@ -21,7 +21,7 @@ from meshlake.session import new_work_dir
 #: Vectors that the codebooks are fitted to, and rounds of fitting.
 SAMPLE_MOST, ROUNDS = 20_000, 12
 #: Vectors in a cell on average; the codebooks grow with the table up to this many centroids.
-PER_CELL, CENTROIDS_MOST = 8, 256
+PER_CELL, CENTROIDS_MOST = 32, 256
 #: Share of the true neighbours to find, and queries of the sample that it is measured with. Vectors
 #: without clusters need about half the table scored for it; clustered ones far less.
 RECALL, MEASURED = 0.95, 200
@@ -119,11 +119,13 @@ def best_of(ids, cells, x, query_ids, queries, visited, k: int) -> Iterator[pd.D
         rough[np.asarray(query_ids[at : at + 256])[:, None] == ids[None, :]] = -np.inf
         least = np.partition(rough, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(q), -np.inf)
         margin = 1e-9 * (1 + np.abs(x).max() * np.abs(q).sum(1))
+        found = []
         for query_id, query, row, low in zip(query_ids[at : at + 256], q, rough, least - margin):
             near = np.flatnonzero((row >= low) & (row > -np.inf))
             scores = (x[near] * query).sum(1)
             best = np.lexsort((ids[near], -scores))[:k]
-            yield pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]})
+            found.append((np.full(len(best), query_id), ids[near][best], scores[best]))
+        yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 def _rank(k: int):
