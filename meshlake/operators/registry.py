@@ -157,10 +157,10 @@ def _outcomes(judged: DataFrame) -> DataFrame:
     outcome = (F.when(is_add, add).when(is_patch, patch)
                 .when(F.col("route") == "repeater_delete", delete).otherwise(toggle))
     return (judged.withColumn("outcome", outcome)
-                  .withColumn("id", F.when(is_add, F.when(outcome == "created", _new_id())).otherwise(F.col("_rid"))))
+                  .withColumn("id", F.when(is_add, F.when(outcome == "created", new_repeater_id())).otherwise(F.col("_rid"))))
 
 
-def _new_id() -> Column:
+def new_repeater_id() -> Column:
     """Id of the repeater that an add request creates: the same whenever the request is replayed."""
     return derived_uuid(F.lit("repeater"), F.col("seq"), F.unix_micros("requested_at"), F.col("_key"))
 
@@ -170,7 +170,7 @@ def versions_before(repeaters: DataFrame, requests: DataFrame) -> DataFrame:
 
     A rerun of requests is judged against it as the first run was.
     """
-    own_id = F.when(F.col("route") == "repeater_add", _new_id()).otherwise(F.col("_rid"))
+    own_id = F.when(F.col("route") == "repeater_add", new_repeater_id()).otherwise(F.col("_rid"))
     own = repeater_requests(requests).select(own_id.alias("id"), F.col("requested_at").alias("created_at"))
     return repeaters.join(own, ["id", "created_at"], "left_anti")
 
@@ -285,64 +285,3 @@ def repeater_changes_apply(requests: DataFrame, repeaters: DataFrame) -> tuple[D
     ``apply_judged``.
     """
     return apply_judged(judge_changes(requests, repeaters), repeaters)
-
-
-def _touched(pending: DataFrame, current: DataFrame) -> DataFrame:
-    """(seq, resource) pairs: the repeater ids and public keys each pending request reads or changes.
-
-    A patch or delete also touches the key its repeater holds now, which it may free.
-    """
-    cur = current.select(F.col("id").alias("_rid"), F.col("public_key").alias("_held_key"))
-    p = pending.join(cur, "_rid", "left")
-    ids = F.when(F.col("route") != "repeater_add", F.concat(F.lit("id:"), F.col("_rid")))
-    new_key = F.when(F.col("route").isin("repeater_add", "repeater_patch") & F.col("_key").isNotNull(),
-                     F.concat(F.lit("key:"), F.col("_key")))
-    old_key = F.when(F.col("route").isin("repeater_patch", "repeater_delete") & F.col("_held_key").isNotNull(),
-                     F.concat(F.lit("key:"), F.col("_held_key")))
-    return (p.select("seq", F.explode(F.array_compact(F.array(ids, new_key, old_key))).alias("_res"))
-             .distinct())
-
-
-def repeater_change_replay(requests: DataFrame, repeaters: DataFrame,
-                           max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Replay repeater requests one at a time in seq order; returns (outcomes, final log).
-
-    Each request is judged against the state left by all earlier ones.  The
-    replay runs in rounds: a round applies every pending request that is the
-    earliest pending request for each repeater id and key it touches.  Those
-    requests touch disjoint state, so applying them together gives the same
-    result as applying them one by one, and the earliest pending request is
-    always among them, so every round makes progress.  Requests that fail
-    validation do not depend on state and are decided at once.  State and the
-    pending set are checkpointed to the shared folder after each round, which
-    keeps lineage short and makes each round restartable.
-
-    The number of rounds is the longest chain of requests that share an id or
-    a key; a key contested by many requests costs one round per request.
-    """
-    reqs = repeater_requests(requests).withColumn("rule", validation_rule())
-    invalid = reqs.filter(F.col("rule").isNotNull()).select(
-        "seq", "route", F.col("rule").alias("outcome"),
-        F.when(F.col("route") != "repeater_add", F.col("_rid")).alias("id"))
-    pending = reqs.filter(F.col("rule").isNull()).drop("rule").checkpoint()
-    log = repeaters.select(*REPEATER_COLUMNS).checkpoint()
-    decided = [invalid]
-    rounds = 0
-    while not pending.isEmpty():
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"replay did not finish within {max_rounds} rounds")
-        touched = _touched(pending, repeaters_current(log))
-        first = touched.groupBy("_res").agg(F.min("seq").alias("_first"))
-        blocked = (touched.join(first, "_res").filter(F.col("seq") != F.col("_first"))
-                          .select("seq").distinct())
-        ready = requests.join(pending.select("seq").join(blocked, "seq", "left_anti"), "seq", "left_semi")
-        judged = judge_changes(ready, log).checkpoint()
-        outcomes, log = apply_judged(judged, log)
-        decided.append(outcomes)
-        log = log.checkpoint()
-        pending = pending.join(judged.select("seq"), "seq", "left_anti").checkpoint()
-    result = decided[0]
-    for part in decided[1:]:
-        result = result.unionByName(part)
-    return result, log

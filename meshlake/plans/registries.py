@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshlake.operators import registry as rg
+from meshlake.operators import registry as rg, replay
 from meshlake.operators import sessions as ss
 from meshlake.operators.registry import REPEATER_COLUMNS
 from meshlake.plans.messages import sql_strip
@@ -130,7 +130,7 @@ def repeater_changes_apply(spark: SparkSession, root: str) -> DataFrame:
 def repeater_change_replay(spark: SparkSession, root: str) -> DataFrame:
     """Replay the whole repeater change history one request at a time; writes the final log."""
     shared_dir(spark)
-    outcomes, log = rg.repeater_change_replay(_read(spark, root, "api_requests"), _read(spark, root, "repeaters"))
+    outcomes, log = replay.repeater_change_replay(_read(spark, root, "api_requests"), _read(spark, root, "repeaters"))
     out = new_work_dir(spark, "repeater-replay")
     write_new(log, f"{out}/repeaters")
     write_new(outcomes, f"{out}/outcomes")

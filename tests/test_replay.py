@@ -1,9 +1,10 @@
 """The sequential repeater replay against a one-request-at-a-time Python replay."""
 
+import random
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from meshlake.operators import registry as rg
+from meshlake.operators.replay import repeater_change_replay
 from meshlake.sources.tables import SCHEMAS, read_table
 
 UTC = timezone.utc
@@ -100,7 +101,7 @@ def brute_force_replay(log_rows, requests):
 def test_replay_matches_brute_force_on_request_log(spark, sf001):
     requests = read_table(spark, sf001, "api_requests")
     repeaters = read_table(spark, sf001, "repeaters")
-    outcomes, _ = rg.repeater_change_replay(requests, repeaters)
+    outcomes, _ = repeater_change_replay(requests, repeaters)
     got = {r.seq: r.outcome for r in outcomes.collect()}
     want = brute_force_replay(repeaters.collect(), requests.collect())
     assert got == want
@@ -129,9 +130,31 @@ def test_replay_on_hand_built_rows(spark):
     full = [(seq, datetime(2026, 1, 2, 0, 0, seq, tzinfo=UTC), route, 1, rid, name, key, pw, None, None, None)
             for seq, route, rid, name, key, pw in rows]
     requests = spark.createDataFrame(full, SCHEMAS["api_requests"])
-    outcomes, final_log = rg.repeater_change_replay(requests, log)
+    outcomes, final_log = repeater_change_replay(requests, log)
     got = {r.seq: r.outcome for r in outcomes.collect()}
     assert got == brute_force_replay(log.collect(), requests.collect())
     assert got == {10: "conflict", 11: "deleted", 12: "updated", 13: "conflict", 14: "created",
                    15: "not_found", 16: "bad_id", 17: "blank_name", 19: "conflict"}
     assert final_log.filter(f"id = '{b}'").count() == 0
+
+
+def test_replay_of_long_chains(spark):
+    # Made-up requests: five repeaters and three keys that all contest, and one left alone.
+    chance = random.Random(8)
+    start = datetime(2026, 1, 1, tzinfo=UTC)
+    ids = [str(uuid.UUID(int=k)) for k in range(7)]
+    log = spark.createDataFrame([(k, i, 1, "n", f"key {k}", "", True, start + timedelta(minutes=k)) for k, i in enumerate(ids[:6])],
+                                SCHEMAS["repeaters"])
+    routes = ["repeater_patch"] * 6 + ["repeater_add", "repeater_enable", "repeater_disable", "repeater_delete"]
+    rows = [(k, start + timedelta(seconds=chance.randrange(600)), chance.choice(routes), 1, chance.choice(ids[:5] + ids[6:]),
+             chance.choice(["a", None]), f"key {chance.randrange(8)}", chance.choice(["p", "", None]), None, None, None)
+            for k in range(400)]
+    requests = spark.createDataFrame(rows, SCHEMAS["api_requests"])
+    outcomes, final_log = repeater_change_replay(requests, log)
+    got = {r.seq: r.outcome for r in outcomes.collect()}
+    assert got == brute_force_replay(log.collect(), requests.collect())
+    assert {"created", "updated", "conflict", "deleted", "not_found", "done"} <= set(got.values())
+    kept = final_log.collect()
+    assert ids[5] in {r.id for r in kept} and None not in {r.created_at for r in kept}
+    written = {r.seq for r in kept if r.seq > 5}
+    assert written <= {5 + k for k, outcome in got.items() if outcome in ("created", "updated", "done")}
