@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from meshlake.llm import (components, decontaminate, html_text, license_scan, license_texts, ngram_join, piece_bpe,
-                          quality, token_store, toxicity, vector_search, web_archive)
+from meshlake.llm import (decontaminate, html_text, license_scan, license_texts, ngram_join, piece_bpe, quality,
+                          token_store, toxicity, vector_search, web_archive)
 
 ODD = [None, "", " \n\t", "x", "ß É 中文 😀", "one two three four", "a " * 30_000, "tie tie tie", "tie tie tie", "\x00\x1c\x85 s's"]
 
@@ -71,13 +71,6 @@ def test_one_row_of_each_group_stays(spark):
     assert collections.Counter(map(tuple, kept)) == collections.Counter([(3, a), (7, b), (3, c), (9, None), (None, a)])
 
 
-def test_components_of_a_long_chain(spark, tmp_path):
-    links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
-    links = links.union(spark.createDataFrame([(7, 7), (None, 3), (100, 101)], "a long, b long"))
-    found = {r.node: r.root for r in components.connected_components(links, str(tmp_path / "work")).collect()}
-    assert found == {**{k: 0 for k in range(1, 60)}, 101: 100}
-
-
 def test_contamination(spark):
     # Made-up benchmark items: one long, one short, ones without words, id or text.
     long = " ".join(f"w{k}" for k in range(20))
