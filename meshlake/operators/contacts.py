@@ -6,8 +6,8 @@ sender index takes the *last* one for a shared key prefix.
 The two substring searches are written as equi-joins so that they never
 compare every search with every contact of a gateway:
 
-* key-prefix search: each contact key is expanded into its prefixes, and the
-  search key is looked up among them;
+* key-prefix search: each contact key is cut to the lengths that search keys
+  have, and the search key is looked up among these prefixes;
 * name search: each contact name is expanded into its substrings of one to
   four characters, which answer short searches at once.  A longer search is
   compared only with the names that have the rarest of its four-character
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshlake.functions.text import is_blank, strip_ws
+from meshlake.operators.joins import multiplied
 
 GRAM = 4
 
@@ -117,21 +118,18 @@ def first_by_name(searches: DataFrame, contacts: DataFrame, text_col: str) -> Da
 def first_by_key_prefix(searches: DataFrame, contacts: DataFrame, key_col: str) -> DataFrame:
     """Adds ``position``: lowest-position contact whose public key starts with the key, ignoring case.
 
-    Contact keys are expanded into their prefixes up to the longest search
-    key (a scalar subquery), so the expansion stays linear in the key length.
+    Contact keys are cut only to the lengths that search keys have (a scalar
+    subquery), so searches for whole keys make one row per contact.
     """
-    longest = searches.select(F.coalesce(F.max(F.length(F.col(key_col))), F.lit(0))).scalar()
-    c = (contact_rows(contacts)
-         .filter(F.col("public_key").isNotNull())
-         .select("gateway_id", "position", F.lower(F.col("public_key")).alias("_lk"))
-         .withColumn("_n", F.least(F.length("_lk"), longest)))
-    prefixes = c.select("gateway_id", "position", F.explode(
-        F.transform(F.sequence(F.lit(0), F.col("_n")), lambda n: F.substring(F.col("_lk"), 1, n))
-    ).alias("_p"))
-    # substring(s, 1, 0) is '', so the empty prefix is included as well.
-    first = prefixes.groupBy("gateway_id", "_p").agg(F.min("position").alias("position"))
+    lengths = searches.select(F.collect_set(F.length(F.lower(F.col(key_col))))).scalar()
+    prefixes = (contact_rows(contacts)
+                .filter(F.col("public_key").isNotNull())
+                .select("gateway_id", "position", F.lower(F.col("public_key")).alias("_lk"), lengths.alias("_lengths"))
+                .withColumn("_n", F.explode("_lengths")).filter(F.col("_n") <= F.length("_lk")))
+    first = (prefixes.groupBy("gateway_id", F.substring(F.col("_lk"), F.lit(1), F.col("_n")).alias("_p"))
+             .agg(F.min("position").alias("position")))
     s = searches.withColumn("_p", F.lower(F.col(key_col)))
-    return s.join(first, ["gateway_id", "_p"], "left").drop("_p")
+    return s.join(multiplied(first), ["gateway_id", "_p"], "left").drop("_p")
 
 
 def name_searches(contacts: DataFrame) -> DataFrame:
