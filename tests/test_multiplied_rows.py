@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from meshlake.operators import contacts
+from meshlake.operators import contacts, telemetry
 from tests.test_fleet_rules import table
 from tests.test_mesh_reports import contact
 
@@ -33,3 +33,9 @@ def test_key_searches_of_several_lengths(spark, stored):
     assert {(r.gateway_id, r.public_key): r.position for r in found.collect()} == {
         (1, "ab12"): 2, (1, "aB"): 1, (1, "ab12cdef"): None, (1, ""): 1, (1, None): None, (2, "AB12CD"): 0, (2, "ab9"): None}
     assert joins_on(found, "_p") == {"SortMergeJoin"}
+
+
+def test_live_report_shuffles_key_prefixes(stored):
+    report = telemetry.live_telemetry_report(stored("contacts", [contact(1, 0, "ab12")]), stored("request_attempts", []),
+                                             stored("device_responses", []))
+    assert joins_on(report, "_p") == {"SortMergeJoin"}
