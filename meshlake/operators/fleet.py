@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meshlake.functions.text import all_zero_secret
 from meshlake.operators.channels import channel_list
 from meshlake.operators.ingest import DRAIN_CAP, STOP_TYPES, distinct_events, drained_messages
+from meshlake.operators.joins import multiplied
 from meshlake.operators.messages import messages_dedup
 from meshlake.operators.ordering import latest_per_key
 from meshlake.sources.tables import month_key
@@ -239,7 +240,7 @@ def sent_message_reach(sent: DataFrame, events: DataFrame, slots: DataFrame) ->
     firsts = (said.groupBy(*second, "_from").agg(F.min("seq").alias("seq"))
               .withColumn("_order", F.row_number().over(Window.partitionBy(*second).orderBy("seq"))).filter("_order <= 2")
               .withColumn("sender_timestamp", F.explode(F.sequence(F.col("_second") - SEND_SECONDS, F.col("_second")))))
-    matched = (heard.join(firsts, message).filter(F.col("gateway_id") != F.col("_from"))
+    matched = (heard.join(multiplied(firsts), message).filter(F.col("gateway_id") != F.col("_from"))
                .groupBy(*message, "gateway_id")
                .agg(F.min(F.struct("_second", "seq")).alias("_send"), F.min("heard_at").alias("heard_at"), F.min("hops").alias("hops")))
     reach = matched.groupBy(F.col("_send.seq").alias("seq")).agg(

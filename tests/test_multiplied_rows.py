@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from meshlake.operators import contacts, telemetry
+from meshlake.operators import contacts, fleet, telemetry
 from tests.test_fleet_rules import table
 from tests.test_mesh_reports import contact
 
@@ -39,3 +39,10 @@ def test_live_report_shuffles_key_prefixes(stored):
     report = telemetry.live_telemetry_report(stored("contacts", [contact(1, 0, "ab12")]), stored("request_attempts", []),
                                              stored("device_responses", []))
     assert joins_on(report, "_p") == {"SortMergeJoin"}
+
+
+def test_sent_messages_are_shuffled_with_their_seconds(spark, stored, tmp_path):
+    spark.createDataFrame([(1, 1, "73" * 16, 100, "Ann", "hi")], "seq long, gateway_id long, secret_hex string, "
+                          "sender_timestamp long, sender_name string, text string").write.parquet(f"{tmp_path}/sent")
+    reach = fleet.sent_message_reach(spark.read.parquet(f"{tmp_path}/sent"), stored("message_events", []), stored("channel_slots", []))
+    assert joins_on(reach, "sender_timestamp") == {"SortMergeJoin"}
