@@ -106,11 +106,11 @@ def first_by_name(searches: DataFrame, contacts: DataFrame, text_col: str) -> Da
     own = F.when(F.length(text) > GRAM, _substrings(text, GRAM)).otherwise(F.array(text))
     looked_up = s.filter(text != "").select("gateway_id", "_t").distinct().withColumn("_gram", F.explode(own))
     # A text with a part that no name has counts as found nowhere: that part is its rarest.
-    rarest = (looked_up.join(known, place, "left").groupBy("gateway_id", "_t")
+    rarest = (looked_up.join(multiplied(known), place, "left").groupBy("gateway_id", "_t")
               .agg(F.min(F.struct(F.coalesce("_names", F.lit(0)).alias("names"), "_gram", "_first")).alias("_rarest"))
               .filter("_rarest.names > 0").select("gateway_id", "_t", "_rarest._gram", "_rarest._first"))
     short = rarest.filter(F.length(text) <= GRAM).select("gateway_id", "_t", F.col("_first").alias("position"))
-    long = (rarest.filter(F.length(text) > GRAM).drop("_first").join(grams, place)
+    long = (rarest.filter(F.length(text) > GRAM).drop("_first").join(multiplied(grams), place)
             .filter(F.col("_name").contains(text)).groupBy("gateway_id", "_t").agg(F.min("position").alias("position")))
     return s.join(short.unionByName(long), ["gateway_id", "_t"], "left").drop("_t")
 

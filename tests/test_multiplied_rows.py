@@ -46,3 +46,10 @@ def test_sent_messages_are_shuffled_with_their_seconds(spark, stored, tmp_path):
                           "sender_timestamp long, sender_name string, text string").write.parquet(f"{tmp_path}/sent")
     reach = fleet.sent_message_reach(spark.read.parquet(f"{tmp_path}/sent"), stored("message_events", []), stored("channel_slots", []))
     assert joins_on(reach, "sender_timestamp") == {"SortMergeJoin"}
+
+
+def test_name_searches_shuffle_parts_of_names(stored):
+    listed = stored("contacts", [contact(1, 0, "ab12", "Hill repeater")])
+    found = contacts.contact_resolve(stored("repeaters", [dict(id="a", gateway_id=1, name="repeater")]), listed)
+    assert [(r.outcome, r.position) for r in found.collect()] == [("by_name", 0)]
+    assert joins_on(found, "_gram") == {"SortMergeJoin"}
