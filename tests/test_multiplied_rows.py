@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from meshlake.operators import contacts, fleet, telemetry
+from meshlake.operators import contacts, faults, fleet, telemetry
 from tests.test_fleet_rules import table
 from tests.test_mesh_reports import contact
 
@@ -53,3 +53,9 @@ def test_name_searches_shuffle_parts_of_names(stored):
     found = contacts.contact_resolve(stored("repeaters", [dict(id="a", gateway_id=1, name="repeater")]), listed)
     assert [(r.outcome, r.position) for r in found.collect()] == [("by_name", 0)]
     assert joins_on(found, "_gram") == {"SortMergeJoin"}
+
+
+def test_fault_report_shuffles_key_prefixes(stored):
+    report = faults.repeater_fault_report(stored("repeaters", []), stored("contacts", [contact(1, 0, "ab12")]),
+                                          stored("request_attempts", []), stored("device_responses", []))
+    assert joins_on(report, "_p") == {"SortMergeJoin"}
