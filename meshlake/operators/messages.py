@@ -13,6 +13,7 @@ shuffle.
 from __future__ import annotations
 
 from datetime import datetime
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -173,17 +174,20 @@ def identity_collisions(messages: DataFrame) -> DataFrame:
 
 
 def approx_distinct_senders(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct senders per gateway, channel name and month.
+    """HyperLogLog estimate of distinct senders per gateway, channel name and month.
 
-    Channel rows count non-empty sender names, direct rows non-empty key prefixes.
+    Channel rows count non-empty sender names, direct rows non-empty key prefixes.  A sketch
+    grows with its senders up to the size that ``rsd``, the relative standard deviation, needs,
+    and a task holds few sketches at once, however many channels and months there are.
     """
+    size = min(max(ceil(2 * log2(1.04 / rsd)), 4), 21)
     w = messages_dedup(messages)
     sender = (F.when((F.col("msg_type") == "PRIV") & (F.col("sender_pubkey_prefix") != ""),
                      F.concat(F.lit("k:"), F.col("sender_pubkey_prefix")))
                .when((F.col("msg_type") != "PRIV") & (F.col("sender_name") != ""),
                      F.concat(F.lit("n:"), F.col("sender_name"))))
     return (w.groupBy("gateway_id", "channel_name", month_key(F.col("received_at")).alias("ym"))
-             .agg(F.approx_count_distinct(sender, rsd).alias("senders")))
+             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(sender, size)).alias("senders")))
 
 
 def direct_sender_activity(messages: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import math
 
+from meshlake.operators.messages import approx_distinct_senders
 from meshlake.plans import messages as M
 from meshlake.plans import telemetry as T
 from meshlake.sources.tables import read_table
@@ -18,6 +19,16 @@ FROM w GROUP BY 1, 2, 3
 """
 
 
+def test_few_senders_are_counted_exactly(spark):
+    # A sketch of few senders is small and lists them.
+    rows = spark.range(200_000).selectExpr(
+        "id AS seq", "id % 100 AS gateway_id", "timestamp '2026-01-01' AS received_at", "'CHAN' AS msg_type", "0 AS channel_idx",
+        "'c' AS channel_name", "id AS sender_timestamp", "'' AS sender_pubkey_prefix", "'hi' AS text",
+        "concat('node ', (id DIV 100) % (10 * (id % 100) + 1)) AS sender_name")
+    found = {r.gateway_id: r.senders for r in approx_distinct_senders(rows).collect()}
+    assert found == {g: 10 * g + 1 for g in range(100)}
+
+
 def test_approx_distinct_senders_within_bound(spark, sf001, duck001):
     got = {(r.gateway_id, r.channel_name, r.ym): r.senders for r in M.approx_distinct_senders(spark, sf001).collect()}
     want = {(g, c, ym): n for g, c, ym, n in duck001.execute(EXACT_SENDERS_SQL).fetchall()}
