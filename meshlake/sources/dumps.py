@@ -25,7 +25,7 @@ def _unescaped(field: Column) -> Column:
         for written, character in ESCAPES.items():
             part = F.replace(part, F.lit(written), F.lit(character))
         return part
-    return F.array_join(F.transform(F.split(field, r"\\\\"), replaced), "\\")
+    return F.when(field.contains("\\"), F.array_join(F.transform(F.split(field, r"\\\\"), replaced), "\\")).otherwise(field)
 
 
 def _value(field: Column, kind: T.DataType) -> Column:
@@ -48,6 +48,8 @@ def read_message_dumps(spark: SparkSession, folder: str) -> DataFrame:
     raw = {f.name: F.get("_fields", F.lit(k)) for k, f in enumerate(DUMPED)}
     rows = lines.withColumns({f.name: F.when(raw[f.name] != NULL, _value(raw[f.name], f.dataType)) for f in DUMPED})
     sound = F.col("gateway_id").isNotNull() & (F.size("_fields") == len(DUMPED))
-    for name, field in raw.items():
-        sound = sound & (F.col(name).isNotNull() | (field == NULL))
+    for f in DUMPED:
+        # Any text is sound, so that damaged lines are found without reading texts.
+        value = raw[f.name] if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        sound = sound & (value.isNotNull() | (raw[f.name] == NULL))
     return rows.withColumn("ok", F.coalesce(sound, F.lit(False))).drop("_fields")

@@ -44,8 +44,10 @@ def _stored(read: Callable[[SparkSession, str], DataFrame], spark: SparkSession,
 
 def _unknown(rows: DataFrame, stored: DataFrame | None, load_id: str, keys: list[str], times: DataFrame) -> DataFrame:
     """Rows that no other load of the kind holds; only the months of ``times`` are looked at."""
+    if stored is None:
+        return rows
     first, last = times.agg(*(month_key(f(times.columns[0])) for f in (F.min, F.max))).first()
-    if stored is None or first is None:
+    if first is None:
         return rows
     kind = load_id.split("-")[0]
     others = stored.filter(F.col("ym").between(first, last) & F.col("load_id").startswith(f"{kind}-")
