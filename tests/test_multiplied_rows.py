@@ -41,6 +41,20 @@ def test_live_report_shuffles_key_prefixes(stored):
     assert joins_on(report, "_p") == {"SortMergeJoin"}
 
 
+def test_live_report_shuffles_requests_responses_and_contacts(stored):
+    report = telemetry.live_telemetry_report(stored("contacts", [contact(1, 0, "ab12")]), stored("request_attempts", []),
+                                             stored("device_responses", []))
+    for column in ("bucket", "request_id", "response_seq", "_sensor_seq", "position"):
+        assert joins_on(report, column) == {"SortMergeJoin"}, column
+
+
+def test_collected_readings_are_shuffled(stored):
+    readings = telemetry.collected_readings(stored("repeaters", []), stored("contacts", []), stored("request_attempts", []),
+                                            stored("device_responses", []))
+    for column in ("bucket", "request_id", "response_seq", "_sensor_seq"):
+        assert joins_on(readings, column) == {"SortMergeJoin"}, column
+
+
 def test_sent_messages_are_shuffled_with_their_seconds(spark, stored, tmp_path):
     spark.createDataFrame([(1, 1, "73" * 16, 100, "Ann", "hi")], "seq long, gateway_id long, secret_hex string, "
                           "sender_timestamp long, sender_name string, text string").write.parquet(f"{tmp_path}/sent")
