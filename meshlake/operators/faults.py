@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshlake.operators.contacts import first_by_key_prefix, key_prefix
+from meshlake.operators.joins import multiplied, shuffled
 from meshlake.operators.registry import repeaters_current
 from meshlake.operators.telemetry import ANY_SENDER, SENSOR_WINDOW_SECONDS, response_correlate
 
@@ -42,14 +43,14 @@ def repeater_fault_report(repeaters: DataFrame, contacts: DataFrame, attempts: D
     enabled = repeaters_current(repeaters).filter("enabled").withColumn("_key", F.lower(F.coalesce("public_key", F.lit(""))))
     enabled = first_by_key_prefix(enabled, contacts, "_key")
     requests = response_correlate(attempts, responses).withColumn("_key", F.lower(F.coalesce("public_key", F.lit(""))))
-    state = _request_state(requests.join(enabled.select(*device), device, "left_semi"))
+    state = _request_state(requests.join(shuffled(enabled.select(*device)), device, "left_semi"))
     # A repeater without a key takes answers from any sender, as its requests do.
     latest = (responses.filter(F.col("kind") == "STATUS")
               .select("gateway_id", "received_at", F.explode(F.array("pubkey_prefix", F.lit(ANY_SENDER))).alias("_sender"))
               .groupBy("gateway_id", "_sender").agg(F.max("received_at").alias("_latest")))
     found = (enabled.join(state, device, "left")
              .withColumn("_sender", F.when(F.col("_key") == "", F.lit(ANY_SENDER)).otherwise(key_prefix(F.col("_key"))))
-             .join(latest, ["gateway_id", "_sender"], "left"))
+             .join(multiplied(latest), ["gateway_id", "_sender"], "left"))
     failing = F.col("failed_requests") > 0
     fault = (F.when(F.col("position").isNull(), "no_contact")
               .when(F.coalesce("_asked", F.lit(0)) == 0, "never_asked")

@@ -73,3 +73,10 @@ def test_fault_report_shuffles_key_prefixes(stored):
     report = faults.repeater_fault_report(stored("repeaters", []), stored("contacts", [contact(1, 0, "ab12")]),
                                           stored("request_attempts", []), stored("device_responses", []))
     assert joins_on(report, "_p") == {"SortMergeJoin"}
+
+
+def test_fault_report_shuffles_requests_and_responses(stored):
+    report = faults.repeater_fault_report(stored("repeaters", []), stored("contacts", [contact(1, 0, "ab12")]),
+                                          stored("request_attempts", []), stored("device_responses", []))
+    for column in ("bucket", "request_id", "_sender"):
+        assert joins_on(report, column) == {"SortMergeJoin"}, column
